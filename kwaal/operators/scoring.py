@@ -26,8 +26,10 @@ import logging
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kwaal.operators.reports import WORDVEC, active_reports
 from kwaal.session import BROADCAST_LIMIT_BYTES, row_count_at_most
@@ -163,13 +165,10 @@ def _vector_side(tokens: DataFrame, vectors: DataFrame, snap: TopicSnapshot) ->
     cut = vectors.join(words, "word", "left_semi")
     cols = [F.col("word"), F.col("vector")]
     for i, rep in enumerate(snap.reports):
-        seed = F.array(*[F.lit(float(x)) for x in rep.seed_mean])
-        dot = F.aggregate(
-            F.zip_with("vector", seed, lambda a, b: a.cast("double") * b),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
+        terms = _balanced_sum(
+            [f"CAST(vector[{d}] AS DOUBLE) * {float(x)!r}D" for d, x in enumerate(rep.seed_mean)]
         )
-        cols.append(dot.alias(f"_dot{i}"))
+        cols.append(F.expr(f"{terms} AS _dot{i}"))
     side = cut.select(*cols)
     row_bytes = 64 + 4 * max(snap.dim, 1) + 8 * len(snap.reports)
     max_rows = max(1, BROADCAST_LIMIT_BYTES // row_bytes)
@@ -201,18 +200,28 @@ def message_vector_stats(
         F.count("vector").alias("n"),
         F.sort_array(F.collect_list(F.when(known, F.struct("pos", "word")))).alias("_sw"),
     ]
-    aggs += [F.sum(f"_dot{i}").alias(f"_dot{i}") for i in range(len(snap.reports))]
-    aggs += [F.sum(F.col("vector")[d].cast("double")).alias(f"_s{d}") for d in range(snap.dim)]
+    aggs += [F.expr(f"sum(_dot{i}) AS _dot{i}") for i in range(len(snap.reports))]
+    aggs += [F.expr(f"sum(CAST(vector[{d}] AS DOUBLE)) AS _s{d}") for d in range(snap.dim)]
     stats = joined.groupBy(*keys).agg(*aggs)
     return stats.withColumn("scored_words", F.transform("_sw", lambda x: x["word"])).drop("_sw")
 
 
+def _balanced_sum(terms: list[str]) -> str:
+    """``a + b + ...`` as a balanced tree, so generated code stays shallow."""
+    if not terms:
+        return "0D"
+    if len(terms) == 1:
+        return terms[0]
+    mid = len(terms) // 2
+    return f"({_balanced_sum(terms[:mid])} + {_balanced_sum(terms[mid:])})"
+
+
 def _norm(dim: int) -> Column:
-    total = None
-    for d in range(dim):
-        term = F.coalesce(F.col(f"_s{d}"), F.lit(0.0)) * F.coalesce(F.col(f"_s{d}"), F.lit(0.0))
-        total = term if total is None else total + term
-    return F.sqrt(total) if total is not None else F.lit(0.0)
+    """Euclidean norm of the per-message vector sum, as one SQL expression."""
+    if dim == 0:
+        return F.lit(0.0)
+    terms = _balanced_sum([f"coalesce(_s{d}, 0D) * coalesce(_s{d}, 0D)" for d in range(dim)])
+    return F.expr(f"sqrt({terms})")
 
 
 def cosine_columns(snap: TopicSnapshot) -> list[tuple[str, Column]]:
@@ -242,6 +251,98 @@ def weight_comments(score: Column, type_col: Column, weight: float = COMMENT_WEI
     return F.when(type_col == F.lit("comment"), score * F.lit(weight)).otherwise(score)
 
 
+# Largest vocabulary cut (words x dimensions x 8 bytes) scored in place.
+IN_PLACE_VOCAB_BYTES = 256 * 1024 * 1024
+
+
+def _vocabulary_cut(msgs: DataFrame, vectors: DataFrame, words_col: str) -> DataFrame:
+    """Vectors of the words that occur in ``msgs`` (semi join on distinct words)."""
+    words = msgs.select(F.explode(words_col).alias("word")).distinct()
+    return vectors.join(words, "word", "left_semi")
+
+
+def _in_place_scorer(vocab_bc, snap: TopicSnapshot, keys, words_col, type_col, k, weight, with_cosine):
+    """Per-partition scorer over Arrow batches; self-contained so that it pickles by value."""
+    seed = [list(r.seed_mean) for r in snap.reports]
+    seed_norms = [r.norm for r in snap.reports]
+    rids = [r.report_id for r in snap.reports]
+    dim = snap.dim
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        index, mat = vocab_bc.value
+        S = np.asarray(seed, dtype=np.float64).reshape(len(seed), dim).T
+        VS = mat @ S if len(mat) else np.zeros((0, len(rids)))
+        snorm = np.asarray(seed_norms, dtype=np.float64)
+        for pdf in batches:
+            m = len(pdf)
+            if m == 0:
+                continue
+            toks = [list(t) if t is not None else [] for t in pdf[words_col]]
+            lens = np.fromiter((len(t) for t in toks), dtype=np.int64, count=m)
+            flat = pd.Series([w for t in toks for w in t], dtype=object)
+            idx = flat.map(index).to_numpy(dtype=np.float64, na_value=np.nan)
+            known = ~np.isnan(idx)
+            owner = np.repeat(np.arange(m), lens)
+            kidx = idx[known].astype(np.int64)
+            n = np.bincount(owner[known], minlength=m)
+            sums = np.zeros((m, dim))
+            dots = np.zeros((m, len(rids)))
+            if len(kidx):
+                # Known tokens are in message order: sum contiguous segments.
+                nz = np.nonzero(n)[0]
+                starts = np.concatenate(([0], np.cumsum(n[nz])[:-1]))
+                sums[nz] = np.add.reduceat(mat[kidx], starts, axis=0)
+                dots[nz] = np.add.reduceat(VS[kidx], starts, axis=0)
+            norm = np.sqrt((sums * sums).sum(axis=1))
+            denom = norm[:, None] * snorm[None, :]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cos = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
+            kn = k * n[:, None].astype(np.float64)
+            score = np.where(n[:, None] > 0, cos * kn / (kn + 1.0), 0.0)
+            comment = (pdf[type_col] == "comment").fillna(False).to_numpy(dtype=bool)
+            score = np.where(comment[:, None], score * weight, score)
+            flat_known = flat[known].tolist()
+            scored = []
+            pos = 0
+            for cnt in n:
+                scored.append(flat_known[pos:pos + cnt])
+                pos += cnt
+            out = {c: np.repeat(pdf[c].to_numpy(), len(rids)) for c in keys}
+            out["n"] = np.repeat(n.astype(np.int32), len(rids))
+            out["scored_words"] = [w for w in scored for _ in rids]
+            out["report_id"] = rids * m
+            out["score"] = score.reshape(-1)
+            if with_cosine:
+                out["cosine"] = cos.reshape(-1)
+            yield pd.DataFrame(out)
+
+    return run
+
+
+def _score_in_place(msgs, snap, vectors, group, words_col, type_col, k, weight, with_cosine, cut_rows):
+    spark = msgs.sparkSession
+    words = [r["word"] for r in cut_rows]
+    mat = np.asarray([r["vector"] for r in cut_rows], dtype=np.float64).reshape(len(words), snap.dim)
+    vocab_bc = spark.sparkContext.broadcast(({w: i for i, w in enumerate(words)}, mat))
+    fields = [msgs.schema[c] for c in group]
+    schema = T.StructType(
+        fields
+        + [
+            T.StructField("n", T.IntegerType()),
+            T.StructField("scored_words", T.ArrayType(T.StringType())),
+            T.StructField("report_id", T.StringType()),
+            T.StructField("score", T.DoubleType()),
+        ]
+        + ([T.StructField("cosine", T.DoubleType())] if with_cosine else [])
+    )
+    cols = list(dict.fromkeys(group + [words_col]))
+    run = _in_place_scorer(vocab_bc, snap, group, words_col, type_col, k, weight, with_cosine)
+    return msgs.select(*cols).mapInPandas(run, schema)
+
+
 def score_messages(
     msgs: DataFrame,
     snap: TopicSnapshot,
@@ -260,6 +361,23 @@ def score_messages(
     still get a row, with score 0.
     """
     group = list(dict.fromkeys(keys + [type_col]))
+    if not snap.reports:
+        cols = [
+            F.lit(None).cast("int").alias("n"),
+            F.lit(None).cast("array<string>").alias("scored_words"),
+            F.lit(None).cast("string").alias("report_id"),
+            F.lit(None).cast("double").alias("score"),
+        ]
+        if with_cosine:
+            cols.append(F.lit(None).cast("double").alias("cosine"))
+        return msgs.select(*group, *cols).limit(0)
+    if snap.reports:
+        cut = _vocabulary_cut(msgs, vectors, words_col)
+        max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
+        if row_count_at_most(cut, max_rows) is not None:
+            return _score_in_place(
+                msgs, snap, vectors, group, words_col, type_col, k, comment_weight, with_cosine, cut.collect()
+            )
     stats = message_vector_stats(msgs, group, vectors, snap, words_col)
     stats = stats.withColumn("_norm", _norm(snap.dim))
     results = []
@@ -271,7 +389,7 @@ def score_messages(
         results.append(F.struct(*fields))
     cols = [*[F.col(c) for c in group], "n", "scored_words"]
     if not results:
-        schema = "report_id string, score double" + (", cosine double" if with_cosine else "")
+        schema = "struct<report_id:string,score:double" + (",cosine:double>" if with_cosine else ">")
         return stats.select(*cols, F.lit(None).cast(schema).alias("_r")).filter(F.lit(False)).select(
             *group, "n", "scored_words", "_r.*"
         )
@@ -305,5 +423,5 @@ def message_mean_vectors(
     """Mean vector (double) over each message's known tokens; none without known tokens."""
     bare = TopicSnapshot([], snap.dim)
     stats = message_vector_stats(msgs, keys, vectors, bare, words_col).filter(F.col("n") > 0)
-    mean = F.array(*[F.col(f"_s{d}") / F.col("n") for d in range(snap.dim)])
+    mean = F.expr("array(" + ", ".join(f"_s{d} / n" for d in range(snap.dim)) + ")")
     return stats.select(*keys, mean.alias("mean"))

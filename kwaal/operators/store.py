@@ -265,4 +265,7 @@ def read_store(spark, path: str) -> DataFrame:
     """Read a snapshot written by :func:`write_store` (nested documents)."""
     from kwaal.schemas import MESSAGE
 
-    return spark.read.schema(MESSAGE.add("day", "date")).parquet(path).drop("day")
+    from pyspark.sql import types as T
+
+    schema = T.StructType(MESSAGE.fields + [T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(path).drop("day")

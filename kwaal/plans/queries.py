@@ -568,3 +568,244 @@ def all_sources_to_store(spark: SparkSession, d: str) -> DataFrame:
         EXAMPLE_SECRET,
     )
     return _finish_import(spark, res, "all_sources")
+
+
+# --- extended JSON import and export ----------------------------------------
+
+
+def read_extended_json(spark: SparkSession, d: str) -> DataFrame:
+    """Legacy extended-JSON lines parsed into the message schema; rejects quarantined."""
+    from kwaal.sources import extended_json as ej
+
+    ok, rejected = ej.read_extended_json(table(spark, d, "store_export_lines"))
+    rejected.write.parquet(work_dir(spark, "quarantine", "store_export"))
+    return ok
+
+
+def store_bulk_import(spark: SparkSession, d: str) -> DataFrame:
+    """The store after merging a legacy extended-JSON export into it by url."""
+    from kwaal.sources import extended_json as ej
+
+    ok, rejected = ej.read_extended_json(table(spark, d, "store_export_lines"))
+    base = work_dir(spark, "import", "bulk")
+    rejected.write.parquet(f"{base}/quarantine")
+    incoming = store.incoming_rows(
+        ok.withColumn("_order", ingest.arrival_order(1, None, F.col("source_file"), F.col("line_no")))
+    )
+    merged = store.merge_store(store.stored_rows(table(spark, d, "stored_messages")).unionByName(incoming))
+    store.write_store(merged, f"{base}/store")
+    return store.flatten_messages(store.read_store(spark, f"{base}/store")).select(*STORE_COLUMNS)
+
+
+def store_bulk_export(spark: SparkSession, d: str) -> DataFrame:
+    """The whole store as extended-JSON lines, written as one folder of text files."""
+    from kwaal.sources import extended_json as ej
+
+    flat = _stored_flat(spark, d)
+    path = work_dir(spark, "export", "store")
+    ej.write_extended_json(flat, path)
+    return ej.to_extended_json(flat)
+
+
+# --- corpus and word vectors ------------------------------------------------
+
+
+def _articles(spark: SparkSession, d: str) -> DataFrame:
+    from kwaal.operators.corpus import wiki_article_tokens
+
+    return wiki_article_tokens(table(spark, d, "wiki_pages"))
+
+
+def wiki_article_tokens(spark: SparkSession, d: str) -> DataFrame:
+    """One lower-case token list per main-namespace wiki article."""
+    return _articles(spark, d)
+
+
+def build_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """Words seen at least ten times in the article corpus."""
+    from kwaal.operators.corpus import build_vocabulary as vocab
+
+    return vocab(_articles(spark, d), 10)
+
+
+def corpus_dictionary(spark: SparkSession, d: str) -> DataFrame:
+    """Dictionary words with their document frequency."""
+    from kwaal.operators.corpus import corpus_dictionary as dictionary
+
+    return dictionary(_articles(spark, d), 20, 0.1, 100_000)
+
+
+def corpus_tfidf(spark: SparkSession, d: str) -> DataFrame:
+    """Unit-length TF-IDF weights of dictionary words per article."""
+    from kwaal.operators.corpus import corpus_dictionary as dictionary
+    from kwaal.operators.corpus import corpus_tfidf as tfidf
+
+    docs = _articles(spark, d)
+    return tfidf(docs, dictionary(docs, 20, 0.1, 100_000))
+
+
+def wiki_to_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Word vectors trained on the wiki dump, saved as the vectors table scoring reads."""
+    from kwaal.plans.models import wiki_to_vectors as train
+
+    return train(spark, table(spark, d, "wiki_pages"), model_dir(spark, d))
+
+
+def score_with_trained_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Stored messages scored with vectors trained on the wiki dump."""
+    from kwaal.plans.models import wiki_to_vectors as train
+
+    vectors = train(spark, table(spark, d, "wiki_pages"), model_dir(spark, d))
+    snap = scoring.load_topic_snapshot(table(spark, d, "reports"), vectors)
+    return scoring.score_messages(_stored_words(spark, d), snap, vectors, ["_id"]).select(
+        "_id", "report_id", "score", "scored_words"
+    )
+
+
+def model_dir(spark: SparkSession, d: str) -> str:
+    """Fixed model folder for a data folder, so a second run reuses the trained vectors."""
+    import hashlib
+
+    from kwaal.session import checkpoint_base
+
+    tag = hashlib.sha256(d.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_base(spark).rstrip('/')}/kwaal/models/{tag}"
+
+
+# --- file round trips ---------------------------------------------------------
+
+
+def csv_export_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Export rows written as semicolon CSV files and read back by the export schema."""
+    from kwaal.sources.export_csv import read_csv_export, write_csv_export
+
+    root = work_dir(spark, "files", "csv")
+    write_csv_export(table(spark, d, "export_rows"), root)
+    return read_csv_export(spark, root)
+
+
+def archive_file_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Archive lines written as gzip JSON-lines files and read back as numbered raw lines."""
+    root = work_dir(spark, "files", "archive")
+    arc.write_tweet_archive(table(spark, d, "archive_lines"), root)
+    return arc.read_tweet_archive(spark, root)
+
+
+def wiki_dump_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Wiki pages written as a bz2 MediaWiki XML dump and read back as pages."""
+    from kwaal.sources.wiki import read_wiki_dump, write_wiki_dump
+
+    root = work_dir(spark, "files", "wiki")
+    write_wiki_dump(table(spark, d, "wiki_pages"), root)
+    return read_wiki_dump(spark, root).select(
+        "id", "ns", "title", F.col("revision.text._VALUE").alias("text")
+    )
+
+
+def vectors_text_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Word vectors saved in word2vec text format and loaded back."""
+    from kwaal.sources.vectors_text import read_vectors_text, write_vectors_text
+
+    root = work_dir(spark, "files", "vectors")
+    write_vectors_text(table(spark, d, "vectors"), root)
+    return read_vectors_text(spark, root)
+
+
+# --- user steps ---------------------------------------------------------------
+
+
+def apply_stage_job(spark: SparkSession, d: str) -> DataFrame:
+    """A user step run over every stored message (flat form); None drops the message."""
+    from kwaal.plans.prepare import apply_stage
+
+    def keep_worded_messages(msg: dict) -> dict | None:
+        """Example user step: drop messages without tokens, mark the rest as reviewed."""
+        words = msg.get("message_words")
+        if words is None or len(words) == 0:
+            return None
+        out = dict(msg)
+        out["source"] = "reviewed"
+        return out
+
+    flat = _stored_flat(spark, d).select(
+        "url", "_id", "message", "author", "date", "type", "source", "source_import", "lang", "message_words"
+    )
+    return apply_stage(flat, keep_worded_messages)
+
+
+# --- DuckDB statements of some results, over the tables as views ------------
+
+# Every tenth line of each archive file.
+SAMPLE_EVERY_NTH_SQL = """
+SELECT source_file, line_no, line FROM archive_lines WHERE line_no % 10 = 0
+"""
+
+# Export rows that carry text.
+DROP_EMPTY_TEXT_SQL = """
+SELECT source_file, row_no, bericht_tekst FROM export_rows
+WHERE bericht_tekst IS NOT NULL AND length(bericht_tekst) > 0
+"""
+
+# Stored messages dated in the second half of January 2017 (UTC).
+MESSAGES_BY_DATE_SQL = """
+SELECT _id, metadata.url AS url, metadata.date AS date FROM stored_messages
+WHERE metadata.date >= TIMESTAMPTZ '2017-01-15 00:00:00+00'
+  AND metadata.date < TIMESTAMPTZ '2017-02-01 00:00:00+00'
+"""
+
+# Last arrival of each incoming write batch.
+LATEST_MESSAGE_SQL = """
+SELECT batch_id, max(arrival) AS arrival, arg_max(metadata.url, arrival) AS url,
+       arg_max(message, arrival) AS message
+FROM scored_batches GROUP BY batch_id
+"""
+
+# Stored messages whose url arrives in the incoming batches.
+MESSAGES_BY_URL_SQL = """
+SELECT _id, metadata.url AS url, message FROM stored_messages
+WHERE metadata.url IN (SELECT metadata.url FROM scored_batches)
+"""
+
+# Stored results flattened, one row per message and result.
+REPORT_RESULTS_LONG_SQL = """
+SELECT _id, metadata.url AS url, metadata.date AS date, r.id AS report_id, r.score AS score,
+       CAST(len(r.scored_words) AS INTEGER) AS n_scored_words, r.polarity AS polarity,
+       r.subjectivity AS subjectivity
+FROM (SELECT _id, metadata, unnest(reports) AS r FROM stored_messages)
+"""
+
+# Per UTC day: stored messages and those scoring >= 0.5 for the topic report.
+DAILY_TOPIC_SHARE_SQL = """
+WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
+m AS (
+  SELECT CAST(timezone('UTC', metadata.date) AS DATE) AS day,
+         coalesce(len(list_filter(reports, r -> r.id = (SELECT id FROM rid) AND r.score >= 0.5)) > 0, false) AS hit
+  FROM stored_messages WHERE metadata.date IS NOT NULL
+)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE hit) AS hits,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM m GROUP BY day
+"""
+
+# The twenty stored messages scoring highest for the topic report.
+TOP_K_BY_SCORE_SQL = """
+WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
+b AS (
+  SELECT metadata.url AS url,
+         list_max(list_transform(list_filter(reports, r -> r.id = (SELECT id FROM rid) AND r.score IS NOT NULL), r -> r.score)) AS score
+  FROM stored_messages
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, url ASC) AS INTEGER) AS rank, url, score
+FROM b WHERE score IS NOT NULL ORDER BY score DESC, url ASC LIMIT 20
+"""
+
+ORACLE_SQL = {
+    "sample_every_nth": SAMPLE_EVERY_NTH_SQL,
+    "drop_empty_text": DROP_EMPTY_TEXT_SQL,
+    "messages_by_date": MESSAGES_BY_DATE_SQL,
+    "latest_message": LATEST_MESSAGE_SQL,
+    "messages_by_url": MESSAGES_BY_URL_SQL,
+    "report_results_long": REPORT_RESULTS_LONG_SQL,
+    "daily_topic_share": DAILY_TOPIC_SHARE_SQL,
+    "top_k_by_score": TOP_K_BY_SCORE_SQL,
+}

@@ -18,20 +18,31 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 2_000_000
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write snapshots and batch outputs here. The setting is read from the
-    session; it must name storage that every executor can reach.
+    When it is unset on a local-mode session (one machine, so local disk is
+    shared by every task) a fresh temporary folder is set; on a cluster an
+    unset folder is an error, since machine-local folders are not shared.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at shared storage "
-            "(for example an HDFS or object-store folder) before running store jobs"
-        )
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="kwaal-"))
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: point it at shared storage "
+        "(for example an HDFS or object-store folder) before running store jobs"
+    )
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one job's outputs."""
+    base = checkpoint_base(spark).rstrip("/")
     tail = "/".join(p.strip("/") for p in parts if p)
-    return f"{base.rstrip('/')}/kwaal/{tail}/{uuid.uuid4().hex}" if tail else f"{base.rstrip('/')}/kwaal/{uuid.uuid4().hex}"
+    return "/".join(x for x in (base, "kwaal", tail, uuid.uuid4().hex) if x)
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:

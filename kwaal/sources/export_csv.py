@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kwaal.schemas import EXPORT_CSV, EXPORT_ROW_COLUMNS
 from kwaal.sources.files import _relative_name, number_lines
@@ -39,7 +40,7 @@ def read_csv_export(
     reader = spark.read.format("csv").options(**_CSV_OPTIONS).option("enforceSchema", "false")
     schema = EXPORT_CSV
     if _has_partition_column(spark, paths):
-        schema = EXPORT_CSV.add("source_file", "string")
+        schema = T.StructType(EXPORT_CSV.fields + [T.StructField("source_file", T.StringType())])
     raw = reader.schema(schema).load(paths)
     raw = raw.withColumn("_file", F.col("_metadata.file_path"))
     numbered = number_lines(raw, "_file")

@@ -34,16 +34,16 @@ def _relative_name(path_col, root: str | None):
     ).otherwise(path_col)
 
 
-def number_lines(df: DataFrame, file_col: str = "_file") -> DataFrame:
+def number_lines(df: DataFrame, file_col: str = "_file", split_col: str | None = None) -> DataFrame:
     """Add ``line_no``: the 0-based position of each row within its file.
 
     ``df`` must come straight from a file scan (row order within a split is
-    file order) and carry the file path in ``file_col``.
+    file order) and carry the file path in ``file_col``; the split's start
+    offset is read from the scan metadata, or from ``split_col`` when given.
     """
     spark = df.sparkSession
-    tagged = df.withColumn("_split", F.col("_metadata.file_block_start")).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
+    split = F.col(split_col) if split_col else F.col("_metadata.file_block_start")
+    tagged = df.withColumn("_split", split).withColumn("_rid", F.monotonically_increasing_id())
     splits = tagged.groupBy(file_col, "_split").agg(
         F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_rows")
     )
