@@ -273,8 +273,9 @@ def _in_place_scorer(vocab_bc, snap: TopicSnapshot, keys, words_col, type_col, k
         import pandas as pd
 
         index, mat = vocab_bc.value
-        S = np.asarray(seed, dtype=np.float64).reshape(len(seed), dim).T
-        VS = mat @ S if len(mat) else np.zeros((0, len(rids)))
+        # Row-wise products and sums only (no matrix product), so a message's
+        # score never depends on which other messages share its batch.
+        S = np.asarray(seed, dtype=np.float64).reshape(len(seed), dim)
         snorm = np.asarray(seed_norms, dtype=np.float64)
         for pdf in batches:
             m = len(pdf)
@@ -295,7 +296,8 @@ def _in_place_scorer(vocab_bc, snap: TopicSnapshot, keys, words_col, type_col, k
                 nz = np.nonzero(n)[0]
                 starts = np.concatenate(([0], np.cumsum(n[nz])[:-1]))
                 sums[nz] = np.add.reduceat(mat[kidx], starts, axis=0)
-                dots[nz] = np.add.reduceat(VS[kidx], starts, axis=0)
+                for r in range(len(rids)):
+                    dots[:, r] = (sums * S[r]).sum(axis=1)
             norm = np.sqrt((sums * sums).sum(axis=1))
             denom = norm[:, None] * snorm[None, :]
             with np.errstate(divide="ignore", invalid="ignore"):

@@ -779,8 +779,8 @@ DAILY_TOPIC_SHARE_SQL = """
 WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
 m AS (
   SELECT CAST(timezone('UTC', metadata.date) AS DATE) AS day,
-         coalesce(len(list_filter(reports, r -> r.id = (SELECT id FROM rid) AND r.score >= 0.5)) > 0, false) AS hit
-  FROM stored_messages WHERE metadata.date IS NOT NULL
+         coalesce(len(list_filter(reports, lambda r: r.id = rid.id AND r.score >= 0.5)) > 0, false) AS hit
+  FROM stored_messages, rid WHERE metadata.date IS NOT NULL
 )
 SELECT day, count(*) AS messages, count(*) FILTER (WHERE hit) AS hits,
        count(*) FILTER (WHERE hit) / count(*) AS share
@@ -792,8 +792,8 @@ TOP_K_BY_SCORE_SQL = """
 WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
 b AS (
   SELECT metadata.url AS url,
-         list_max(list_transform(list_filter(reports, r -> r.id = (SELECT id FROM rid) AND r.score IS NOT NULL), r -> r.score)) AS score
-  FROM stored_messages
+         list_max(list_transform(list_filter(reports, lambda r: r.id = rid.id AND r.score IS NOT NULL), lambda r: r.score)) AS score
+  FROM stored_messages, rid
 )
 SELECT CAST(row_number() OVER (ORDER BY score DESC, url ASC) AS INTEGER) AS rank, url, score
 FROM b WHERE score IS NOT NULL ORDER BY score DESC, url ASC LIMIT 20

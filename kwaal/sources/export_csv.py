@@ -24,6 +24,8 @@ _CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -90,5 +92,7 @@ def write_csv_export(rows: DataFrame, root: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(root)
     )
