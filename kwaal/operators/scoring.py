@@ -185,7 +185,7 @@ def message_vector_stats(
 ) -> DataFrame:
     """Per message (grouped by ``keys``): n, scored_words, dot sums and vector sums."""
     tokens = msgs.select(*keys, F.posexplode_outer(words_col).alias("pos", "word"))
-    side, small = _vector_side(tokens, vectors, snap)
+    side, small = _vector_side(tokens, usable_vectors(vectors, snap.dim), snap)
     if small:
         joined = tokens.join(F.broadcast(side), "word", "left")
     else:
@@ -255,10 +255,15 @@ def weight_comments(score: Column, type_col: Column, weight: float = COMMENT_WEI
 IN_PLACE_VOCAB_BYTES = 256 * 1024 * 1024
 
 
-def _vocabulary_cut(msgs: DataFrame, vectors: DataFrame, words_col: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, dim: int) -> DataFrame:
+    """Vectors of the model's dimension; a null or malformed vector counts as none."""
+    return vectors.filter(F.col("vector").isNotNull() & (F.size("vector") == dim))
+
+
+def _vocabulary_cut(msgs: DataFrame, vectors: DataFrame, words_col: str, dim: int) -> DataFrame:
     """Vectors of the words that occur in ``msgs`` (semi join on distinct words)."""
     words = msgs.select(F.explode(words_col).alias("word")).distinct()
-    return vectors.join(words, "word", "left_semi")
+    return usable_vectors(vectors, dim).join(words, "word", "left_semi")
 
 
 def _in_place_scorer(vocab_bc, snap: TopicSnapshot, keys, words_col, type_col, k, weight, with_cosine):
@@ -374,7 +379,7 @@ def score_messages(
             cols.append(F.lit(None).cast("double").alias("cosine"))
         return msgs.select(*group, *cols).limit(0)
     if snap.reports:
-        cut = _vocabulary_cut(msgs, vectors, words_col)
+        cut = _vocabulary_cut(msgs, vectors, words_col, snap.dim)
         max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
         if row_count_at_most(cut, max_rows) is not None:
             return _score_in_place(
