@@ -37,7 +37,7 @@ def _check_secret(secret: str | None) -> bytes:
 
 
 def blake2b_hex(name: str, secret: str) -> str:
-    """Digest of one name; the reference implementation the UDFs vectorise."""
+    """Digest of one name, computed directly (the UDFs compute the same per batch)."""
     person = _check_secret(secret)
     return hashlib.blake2b(
         name.encode("utf-8"), digest_size=DIGEST_BYTES, person=person
