@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwaal.schemas import ARCHIVE_TWEET
 from kwaal.sources.files import read_text_lines, write_text_files
 
 ARCHIVE_GLOB = "*.jsonl.gz"
@@ -38,28 +37,75 @@ def is_json_object(line: Column) -> Column:
     return F.json_object_keys(line).isNotNull() & F.rtrim(line).endswith("}")
 
 
+# Raw capture of one line: the user object is kept as JSON text so that its
+# keys can be checked without parsing the whole line again.
+_RAW = "id bigint, text string, lang string, timestamp_ms string, user string"
+
+
+def _scan(lines: DataFrame) -> DataFrame:
+    """Each line parsed once: its top-level keys and the raw tweet fields.
+
+    The parsed row passes through ``inline`` (a generator), which filters on
+    the parsed columns cannot be pushed below; otherwise the optimizer would
+    inline the JSON parsing into every filter and parse each line again.
+    """
+    t = F.from_json(F.col("line"), _RAW)
+    parsed = F.struct(
+        *[F.col(c) for c in lines.columns],
+        F.json_object_keys(F.col("line")).alias("_keys"),
+        t.alias("_t"),
+        F.json_object_keys(t["user"]).alias("_ukeys"),
+        F.from_json(t["user"], "name string")["name"].alias("_uname"),
+    )
+    return lines.select(F.inline(F.array(parsed)))
+
+
+def _valid(keys: Column, line: Column) -> Column:
+    return keys.isNotNull() & F.rtrim(line).endswith("}")
+
+
+def _reason() -> Column:
+    """First reject reason from the scanned columns (see :func:`reject_reason`)."""
+    keys, ukeys = F.col("_keys"), F.col("_ukeys")
+    missing = F.lit(False)
+    for k in REQUIRED_KEYS:
+        missing = missing | ~F.array_contains(keys, k)
+    missing = missing | (ukeys.isNotNull() & ~F.array_contains(ukeys, "name"))
+    nulls = (
+        F.col("_t.id").isNull()
+        | ukeys.isNull()
+        | F.col("_uname").isNull()
+        | F.col("_t.timestamp_ms").isNull()
+    )
+    bad_ts = ~F.coalesce(F.col("_t.timestamp_ms").rlike(r"^[0-9]+$"), F.lit(False))
+    return (
+        F.when(~_valid(keys, F.col("line")), F.lit("invalid_json"))
+        .when(missing, F.lit("missing_key"))
+        .when(nulls, F.lit("null_value"))
+        .when(bad_ts, F.lit("bad_timestamp"))
+    )
+
+
 def parse_tweet_archive(lines: DataFrame) -> DataFrame:
     """Typed tweet fields of every line; ``valid`` marks JSON objects.
 
     The schema is fixed and the id is read as a 64-bit integer by the JSON
     parser, so it is exact. Fields are null for invalid lines.
     """
-    valid = is_json_object(F.col("line"))
-    tweet = F.from_json(F.col("line"), ARCHIVE_TWEET)
-    return lines.select(
-        "source_file",
-        "line_no",
-        valid.alias("valid"),
-        F.when(valid, tweet).alias("_t"),
-    ).select(
+    scanned = _scan(lines).withColumn("valid", _valid(F.col("_keys"), F.col("line")))
+
+    def field(c: Column) -> Column:
+        return F.when(F.col("valid"), c)
+
+    return scanned.select(
         "source_file",
         "line_no",
         "valid",
-        F.col("_t.id").alias("id"),
-        F.col("_t.text").alias("text"),
-        F.col("_t.lang").alias("lang"),
-        F.col("_t.timestamp_ms").alias("timestamp_ms"),
-        F.col("_t.user.name").alias("user_name"),
+        field(F.col("_t.id")).alias("id"),
+        field(F.col("_t.text")).alias("text"),
+        field(F.col("_t.lang")).alias("lang"),
+        field(F.col("_t.timestamp_ms")).alias("timestamp_ms"),
+        field(F.col("_uname")).alias("user_name"),
     )
 
 
@@ -69,23 +115,20 @@ def reject_reason(line: Column) -> Column:
     invalid_json, then missing_key (a key absent), then null_value (id, user,
     user.name or timestamp_ms is JSON null), then bad_timestamp (not a
     non-empty run of ASCII digits). A missing key and a null value differ.
+    Prefer :func:`split_incomplete_archive` on frames: it parses each line once.
     """
     keys = F.json_object_keys(line)
-    user_raw = F.get_json_object(line, "$.user")
-    user_keys = F.json_object_keys(user_raw)
+    t = F.from_json(line, _RAW)
+    ukeys = F.json_object_keys(t["user"])
+    uname = F.from_json(t["user"], "name string")["name"]
     missing = F.lit(False)
     for k in REQUIRED_KEYS:
         missing = missing | ~F.array_contains(keys, k)
-    missing = missing | (user_keys.isNotNull() & ~F.array_contains(user_keys, "name"))
-    # A JSON null leaves get_json_object null while the key is present.
-    nulls = F.lit(False)
-    for k in NOT_NULL_KEYS:
-        nulls = nulls | F.get_json_object(line, f"$.{k}").isNull()
-    nulls = nulls | (user_keys.isNull()) | F.get_json_object(line, "$.user.name").isNull()
-    ts = F.get_json_object(line, "$.timestamp_ms")
-    bad_ts = ~F.coalesce(ts.rlike(r"^[0-9]+$"), F.lit(False))
+    missing = missing | (ukeys.isNotNull() & ~F.array_contains(ukeys, "name"))
+    nulls = t["id"].isNull() | ukeys.isNull() | uname.isNull() | t["timestamp_ms"].isNull()
+    bad_ts = ~F.coalesce(t["timestamp_ms"].rlike(r"^[0-9]+$"), F.lit(False))
     return (
-        F.when(~is_json_object(line), F.lit("invalid_json"))
+        F.when(~_valid(keys, line), F.lit("invalid_json"))
         .when(missing, F.lit("missing_key"))
         .when(nulls, F.lit("null_value"))
         .when(bad_ts, F.lit("bad_timestamp"))
@@ -94,39 +137,28 @@ def reject_reason(line: Column) -> Column:
 
 def split_incomplete_archive(lines: DataFrame) -> DataFrame:
     """Every line with ``accepted`` and the first ``reason`` it is rejected for."""
-    reason = reject_reason(F.col("line"))
-    return lines.select(
+    return _scan(lines).withColumn("reason", _reason()).select(
         "source_file",
         "line_no",
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
+        F.col("reason").isNull().alias("accepted"),
+        "reason",
     )
 
 
 def accepted_tweets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted parsed tweets, rejected lines with reason) in one pass each.
-
-    Both come from the same tagged plan; persist ``lines`` upstream when the
-    two halves are written by separate actions.
-    """
-    tagged = lines.withColumn("reason", reject_reason(F.col("line")))
+    """(accepted parsed tweets, rejected lines with reason), each line parsed once."""
+    tagged = _scan(lines).withColumn("reason", _reason())
     rejected = tagged.filter(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "line", "reason"
     )
-    ok = tagged.filter(F.col("reason").isNull()).drop("reason")
-    tweet = F.from_json(F.col("line"), ARCHIVE_TWEET)
-    parsed = ok.select(
-        "source_file",
-        "line_no",
-        tweet.alias("_t"),
-    ).select(
+    parsed = tagged.filter(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
         F.col("_t.id").alias("id"),
         F.col("_t.text").alias("text"),
         F.col("_t.lang").alias("lang"),
         F.col("_t.timestamp_ms").alias("timestamp_ms"),
-        F.col("_t.user.name").alias("user_name"),
+        F.col("_uname").alias("user_name"),
     )
     return parsed, rejected
 

@@ -53,7 +53,7 @@ def parse_extended_json(lines: DataFrame) -> DataFrame:
     results = F.from_json(F.get_json_object(line, "$.reports"), RESULTS)
     date_raw = F.get_json_object(line, "$.metadata.date")
     url_raw = F.get_json_object(line, "$.metadata.url")
-    return lines.select(
+    parsed = lines.select(
         "source_file",
         "line_no",
         reject_reason(line).alias("reason"),
@@ -69,6 +69,8 @@ def parse_extended_json(lines: DataFrame) -> DataFrame:
         body["author"].alias("author"),
         results.alias("reports"),
     )
+    # ``inline`` keeps the reason filter from being pushed below the parse.
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 
 def read_extended_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -39,7 +39,20 @@ def parse_status_feed(feed: DataFrame) -> DataFrame:
         .otherwise(F.lit("status"))
     )
     s = F.from_json(payload, STATUS)
-    parsed = feed.select("feed_file", "landed_at", kind.alias("kind"), F.when(valid, s).alias("_s"))
+    # One parse per payload; ``inline`` keeps later filters (kind, box) from
+    # being pushed below it and re-parsing the payload.
+    parsed = feed.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("feed_file"),
+                    F.col("landed_at"),
+                    kind.alias("kind"),
+                    F.when(valid, s).alias("_s"),
+                )
+            )
+        )
+    )
     is_status = F.col("kind") == "status"
     corners = F.flatten(F.col("_s.place.bounding_box.coordinates"))
     lons = F.transform(corners, lambda p: F.element_at(p, 1))
