@@ -43,7 +43,7 @@ def flatten_messages(docs: DataFrame) -> DataFrame:
         "message",
         "author",
         *[F.col(f"metadata.{f}").alias(f) for f in METADATA_FIELDS if f != "url"],
-        F.coalesce(F.col("reports"), F.array().cast(RESULTS)).alias("reports"),
+        "reports",
         *extra,
     )
 
@@ -153,6 +153,11 @@ def messages_by_url(flat: DataFrame, urls: DataFrame) -> DataFrame:
     return flat.join(urls.select("url").distinct(), "url", "left_semi")
 
 
+def _id_scores() -> Column:
+    """(id, score) of every result; extracting the two fields lets Parquet skip the rest."""
+    return F.arrays_zip(F.col("reports.id").alias("id"), F.col("reports.score").alias("score"))
+
+
 def _matching(report_id: str, lo: float | None = None, hi: float | None = None) -> Column:
     def pred(r: Column) -> Column:
         p = (r["id"] == F.lit(report_id)) & r["score"].isNotNull()
@@ -162,7 +167,7 @@ def _matching(report_id: str, lo: float | None = None, hi: float | None = None)
             p = p & (r["score"] < F.lit(hi))
         return p
 
-    return F.filter(F.col("reports"), pred)
+    return F.filter(_id_scores(), pred)
 
 
 def messages_by_score(flat: DataFrame, report_id: str, lo: float, hi: float) -> DataFrame:
@@ -239,7 +244,7 @@ def utc_day(col: Column) -> Column:
 def daily_topic_share(flat: DataFrame, report_id: str, threshold: float = 0.5) -> DataFrame:
     """Per UTC day: messages, those with a result of the report scoring >= threshold, share."""
     hit = F.exists(
-        "reports", lambda r: (r["id"] == F.lit(report_id)) & (r["score"] >= F.lit(threshold))
+        _id_scores(), lambda r: (r["id"] == F.lit(report_id)) & (r["score"] >= F.lit(threshold))
     )
     return (
         flat.filter(F.col("date").isNotNull())
