@@ -73,6 +73,17 @@ def drop_links(df: DataFrame, mode: str = "literal", col: str = "message") -> Da
     return df.filter(~tx.has_link(F.col(col), mode))
 
 
+def kept_by_cleaner(col, mode: str = "literal"):
+    """Whether the cleaner keeps a text once its mentions are masked.
+
+    Mentions are replaced by ``@0`` instead of their digest: lower-case hex
+    cannot form ``rt`` or ``http`` and a mention run ends before any letter,
+    so the verdict equals the one on the masked text.
+    """
+    neutral = F.regexp_replace(tx.text_or_empty(col), tx.MENTION, "@0")
+    return ~tx.is_retweet(neutral, mode) & ~tx.has_link(neutral, mode)
+
+
 def clean(df: DataFrame, mode: str = "literal", col: str = "message") -> DataFrame:
     """The cleaner: fill null text, require metadata, drop retweets, drop links.
 

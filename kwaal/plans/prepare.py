@@ -46,11 +46,17 @@ def prepare_messages(
 
     Other columns of ``df`` (positions, arrival order) are carried along.
     With the default ``blake2b`` algorithm the secret stays out of the plan.
+
+    The cleaner judges the masked text, but a digest is lower-case hex, which
+    can neither hold nor complete ``rt`` or ``http``; so the cleaner's verdict
+    is taken in the JVM on the text with every mention replaced by ``@0``, and
+    only the surviving rows go through the Python pseudonymisation.
     """
+    gated = filter_language(df, lang)
+    kept = gated.filter(ops_text.kept_by_cleaner(F.col("message"), mode))
     return (
-        df.transform(filter_language, lang)
+        kept.transform(ops_text.pseudonymize_mentions, secret, algo)
         .transform(ops_text.pseudonymize_authors, secret, algo)
-        .transform(ops_text.pseudonymize_mentions, secret, algo)
         .transform(ops_text.clean, mode)
         .transform(ops_text.tokenize, token_mode or mode)
     )
