@@ -379,11 +379,19 @@ def score_messages(
             cols.append(F.lit(None).cast("double").alias("cosine"))
         return msgs.select(*group, *cols).limit(0)
     if snap.reports:
-        cut = _vocabulary_cut(msgs, vectors, words_col, snap.dim)
+        # In place when the model, or else its cut to the batch's words, is
+        # under the broadcast bound. The whole model is checked first: it is
+        # independent of the messages, so they are not evaluated twice.
         max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
-        if row_count_at_most(cut, max_rows) is not None:
+        model = usable_vectors(vectors, snap.dim)
+        side = model if row_count_at_most(model, max_rows) is not None else None
+        if side is None:
+            cut = _vocabulary_cut(msgs, vectors, words_col, snap.dim)
+            side = cut if row_count_at_most(cut, max_rows) is not None else None
+        if side is not None:
             return _score_in_place(
-                msgs, snap, vectors, group, words_col, type_col, k, comment_weight, with_cosine, cut.collect()
+                msgs, snap, vectors, group, words_col, type_col, k, comment_weight, with_cosine,
+                side.select("word", "vector").collect(),
             )
     stats = message_vector_stats(msgs, group, vectors, snap, words_col)
     stats = stats.withColumn("_norm", _norm(snap.dim))
