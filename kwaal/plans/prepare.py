@@ -86,10 +86,6 @@ def apply_stage(df: DataFrame, fn: Callable[[dict], dict | None], schema=None) -
     return df.mapInPandas(run, out_schema)
 
 
-def _as_results(df: DataFrame, keys: list[str], results) -> DataFrame:
-    return df.select(*keys, results.alias("reports"))
-
-
 def topic_results(
     msgs: DataFrame, snap: TopicSnapshot, vectors: DataFrame, keys: list[str]
 ) -> DataFrame:

@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from kwaal.sources.files import read_text_lines, write_text_files
 
-ARCHIVE_GLOB = "*.jsonl.gz"
-
 # Keys every accepted archive tweet must carry (user.name is checked inside user).
 REQUIRED_KEYS = ("id", "text", "user", "timestamp_ms", "lang")
-# Keys whose JSON null rejects the line (a null text or lang is accepted).
-NOT_NULL_KEYS = ("id", "user", "timestamp_ms")
 
 
 def read_tweet_archive(

@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 from kwaal.schemas import EXPORT_CSV, EXPORT_ROW_COLUMNS
 from kwaal.sources.files import _relative_name, number_lines
 
-CSV_GLOB = "*.csv"
-
 _CSV_OPTIONS = {
     "sep": ";",
     "header": "true",

@@ -14,8 +14,6 @@ broadcast; the line rows themselves are never shuffled.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +115,3 @@ def write_text_files(
 def partition_value(path_col, key: str):
     """Decoded value of ``key=value`` in a file path written with partitionBy."""
     return F.regexp_extract(path_col, rf"/{key}=([^/]*)/", 1)
-
-
-def unquote_path_value(value: str) -> str:
-    return unquote(value)

@@ -1,6 +1,5 @@
 """Spark jobs against their DuckDB statements on the sf0.001 tables."""
 
-import math
 
 import duckdb
 import pytest

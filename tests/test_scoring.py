@@ -1,7 +1,6 @@
 """Topic score, sentiment and report checks on small made-up vectors."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from kwaal.operators import scoring, sentiment
 from kwaal.operators.reports import seed_vocabulary_check, upsert_reports

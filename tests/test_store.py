@@ -1,6 +1,5 @@
 """Store merge: first write wins, results accumulate, replays and batching do not matter."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from kwaal.operators import store
