@@ -108,7 +108,8 @@ def to_extended_json(flat: DataFrame) -> DataFrame:
     """Flat store rows -> (_id, line): one extended-JSON document per message.
 
     The date becomes ``{"$date": ISO text}``, an all-digit url
-    ``{"$numberLong": url}``; null result fields are omitted.
+    ``{"$numberLong": url}``; null fields of a result are omitted, other
+    nulls are written as JSON null.
     """
     date_json = F.when(
         F.col("date").isNull(), F.lit("null")
@@ -117,24 +118,27 @@ def to_extended_json(flat: DataFrame) -> DataFrame:
     url_json = F.when(F.col("url").isNull(), F.lit("null")).when(
         F.col("url").rlike(r"^[0-9]+$"), F.concat(F.lit('{"$numberLong":'), url_str, F.lit("}"))
     ).otherwise(url_str)
-    rest = F.to_json(F.struct("type", "source", "source_import", "lang", "message_words"))
+    keep_nulls = {"ignoreNullFields": "false"}
+    rest = F.to_json(F.struct("type", "source", "source_import", "lang", "message_words"), keep_nulls)
     rest_inner = F.regexp_extract(rest, r"^\{(.*)\}$", 1)
     meta = F.concat(
         F.lit('{"date":'),
         date_json,
         F.lit(',"url":'),
         url_json,
-        F.when(F.length(rest_inner) > 0, F.concat(F.lit(","), rest_inner)).otherwise(F.lit("")),
+        F.concat(F.lit(","), rest_inner),
         F.lit("}"),
     )
-    doc = F.to_json(F.struct("message", "author", "reports"))
-    doc_inner = F.regexp_extract(doc, r"^\{(.*)\}$", 1)
+    body = F.regexp_extract(F.to_json(F.struct("message", "author"), keep_nulls), r"^\{(.*)\}$", 1)
+    results = F.coalesce(F.to_json(F.col("reports")), F.lit("null"))
+    doc_inner = F.concat(body, F.lit(',"reports":'), results)
     line = F.concat(
         F.lit('{"_id":{"$oid":'),
         _json_string(F.col("_id")),
         F.lit('},"metadata":'),
         meta,
-        F.when(F.length(doc_inner) > 0, F.concat(F.lit(","), doc_inner)).otherwise(F.lit("")),
+        F.lit(","),
+        doc_inner,
         F.lit("}"),
     )
     return flat.select("_id", line.alias("line"))
