@@ -799,7 +799,59 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, url ASC) AS INTEGER) AS rank
 FROM b WHERE score IS NOT NULL ORDER BY score DESC, url ASC LIMIT 20
 """
 
+# One body per incoming url from its first arrival.
+FIRST_WRITE_WINS_SQL = """
+SELECT metadata.url AS url, min(arrival) AS first_arrival, count(*) AS arrivals,
+       arg_min(message, arrival) AS message, arg_min(author, arrival) AS author,
+       arg_min(metadata.date, arrival) AS date, arg_min(metadata.type, arrival) AS type,
+       arg_min(metadata.source_import, arrival) AS source_import,
+       arg_min(metadata.message_words, arrival) AS message_words
+FROM scored_batches GROUP BY metadata.url
+"""
+
+# Enabled reports with their effective type and id.
+ACTIVE_REPORTS_SQL = """
+SELECT name, coalesce(_id, substr(sha256(name), 1, 24)) AS report_id,
+       coalesce(type, 'wordvec') AS type, mode, parameters
+FROM reports WHERE enabled
+"""
+
+# Active word-vector reports with their seeds that have no vector, in order, once each.
+SEED_VOCABULARY_CHECK_SQL = """
+WITH r AS (
+  SELECT name, parameters FROM reports WHERE enabled AND coalesce(type, 'wordvec') = 'wordvec'
+),
+s AS (
+  SELECT name, unnest(parameters) AS seed, generate_subscripts(parameters, 1) AS pos FROM r
+),
+u AS (
+  SELECT name, seed, min(pos) AS pos FROM s
+  WHERE seed NOT IN (SELECT word FROM vectors) GROUP BY name, seed
+),
+l AS (SELECT name, list(seed ORDER BY pos) AS unknown_seeds FROM u GROUP BY name)
+SELECT r.name, coalesce(l.unknown_seeds, []) AS unknown_seeds,
+       CASE WHEN len(coalesce(r.parameters, [])) = 0 THEN 'no_seeds'
+            WHEN l.unknown_seeds IS NOT NULL THEN 'unknown_seeds' ELSE 'ok' END AS status
+FROM r LEFT JOIN l ON l.name = r.name
+"""
+
+# Stored messages with a topic result in [0.3, 0.6): best score and count.
+MESSAGES_BY_SCORE_SQL = """
+WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
+m AS (
+  SELECT _id, metadata.url AS url,
+         list_filter(reports, lambda r: r.id = rid.id AND r.score >= 0.3 AND r.score < 0.6) AS hits
+  FROM stored_messages, rid
+)
+SELECT _id, url, list_max(list_transform(hits, lambda r: r.score)) AS best, CAST(len(hits) AS INTEGER) AS matches
+FROM m WHERE len(hits) > 0
+"""
+
 ORACLE_SQL = {
+    "first_write_wins": FIRST_WRITE_WINS_SQL,
+    "active_reports": ACTIVE_REPORTS_SQL,
+    "seed_vocabulary_check": SEED_VOCABULARY_CHECK_SQL,
+    "messages_by_score": MESSAGES_BY_SCORE_SQL,
     "sample_every_nth": SAMPLE_EVERY_NTH_SQL,
     "drop_empty_text": DROP_EMPTY_TEXT_SQL,
     "messages_by_date": MESSAGES_BY_DATE_SQL,

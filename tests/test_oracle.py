@@ -6,7 +6,7 @@ import pytest
 
 from kwaal.plans import queries as q
 
-TABLES = ["archive_lines", "export_rows", "stored_messages", "scored_batches", "reports"]
+TABLES = ["archive_lines", "export_rows", "stored_messages", "scored_batches", "reports", "vectors"]
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +19,8 @@ def con(sf001):
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 6)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
