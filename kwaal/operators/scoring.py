@@ -63,6 +63,8 @@ class TopicSnapshot:
     reports: list[TopicReport]
     dim: int
     skipped: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
+    # Broadcast (word index, vector matrix) of the whole model, when it is small.
+    model: object = None
 
 
 def seed_rows(reports: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -329,11 +331,30 @@ def _in_place_scorer(vocab_bc, snap: TopicSnapshot, keys, words_col, type_col, k
     return run
 
 
-def _score_in_place(msgs, snap, vectors, group, words_col, type_col, k, weight, with_cosine, cut_rows):
+def _broadcast_vocabulary(spark, rows, dim: int):
+    words = [r["word"] for r in rows]
+    mat = np.asarray([r["vector"] for r in rows], dtype=np.float64).reshape(len(words), dim)
+    return spark.sparkContext.broadcast(({w: i for i, w in enumerate(words)}, mat))
+
+
+def attach_model(snap: TopicSnapshot, vectors: DataFrame) -> TopicSnapshot:
+    """Broadcast the whole model once for a job or stream, if it is under the bound.
+
+    Every later ``score_messages`` with this snapshot reuses the broadcast
+    instead of collecting the vectors again (a stream scores many batches).
+    """
+    if not snap.reports or snap.model is not None:
+        return snap
+    max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
+    model = usable_vectors(vectors, snap.dim)
+    if row_count_at_most(model, max_rows) is not None:
+        spark = vectors.sparkSession
+        snap.model = _broadcast_vocabulary(spark, model.select("word", "vector").collect(), snap.dim)
+    return snap
+
+
+def _score_in_place(msgs, snap, vectors, group, words_col, type_col, k, weight, with_cosine, vocab_bc):
     spark = msgs.sparkSession
-    words = [r["word"] for r in cut_rows]
-    mat = np.asarray([r["vector"] for r in cut_rows], dtype=np.float64).reshape(len(words), snap.dim)
-    vocab_bc = spark.sparkContext.broadcast(({w: i for i, w in enumerate(words)}, mat))
     fields = [msgs.schema[c] for c in group]
     schema = T.StructType(
         fields
@@ -382,16 +403,17 @@ def score_messages(
         # In place when the model, or else its cut to the batch's words, is
         # under the broadcast bound. The whole model is checked first: it is
         # independent of the messages, so they are not evaluated twice.
-        max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
-        model = usable_vectors(vectors, snap.dim)
-        side = model if row_count_at_most(model, max_rows) is not None else None
-        if side is None:
+        vocab_bc = attach_model(snap, vectors).model
+        if vocab_bc is None:
+            max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
             cut = _vocabulary_cut(msgs, vectors, words_col, snap.dim)
-            side = cut if row_count_at_most(cut, max_rows) is not None else None
-        if side is not None:
+            if row_count_at_most(cut, max_rows) is not None:
+                vocab_bc = _broadcast_vocabulary(
+                    msgs.sparkSession, cut.select("word", "vector").collect(), snap.dim
+                )
+        if vocab_bc is not None:
             return _score_in_place(
-                msgs, snap, vectors, group, words_col, type_col, k, comment_weight, with_cosine,
-                side.select("word", "vector").collect(),
+                msgs, snap, vectors, group, words_col, type_col, k, comment_weight, with_cosine, vocab_bc
             )
     stats = message_vector_stats(msgs, group, vectors, snap, words_col)
     stats = stats.withColumn("_norm", _norm(snap.dim))

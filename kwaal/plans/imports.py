@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kwaal.functions.ranking import global_row_number
 from kwaal.operators import ingest
-from kwaal.operators.scoring import TopicSnapshot, load_topic_snapshot
+from kwaal.operators.scoring import TopicSnapshot, attach_model, load_topic_snapshot
 from kwaal.operators.sentiment import sentiment_reports
 from kwaal.operators.store import incoming_rows, merge_store, stored_rows
 from kwaal.plans.prepare import analysis_results, prepare_messages
@@ -45,7 +45,7 @@ class Analyses:
 
     @classmethod
     def load(cls, reports: DataFrame, vectors: DataFrame, lexicon: DataFrame | None) -> "Analyses":
-        topics = load_topic_snapshot(reports, vectors)
+        topics = attach_model(load_topic_snapshot(reports, vectors), vectors)
         ids = [r["report_id"] for r in sentiment_reports(reports).select("report_id").collect()]
         return cls(topics, vectors, sorted(ids), lexicon)
 
@@ -191,6 +191,7 @@ def run_import(
     msgs = ingest.union_sources(*[m for m, _ in sources])
     quarantine = None
     for _, q in sources:
+        q = q.select(*QUARANTINE_COLUMNS)
         quarantine = q if quarantine is None else quarantine.unionByName(q)
     store, prepared = score_and_merge(msgs, stored_docs, analyses, secret, mode)
     return ImportResult(store, quarantine, prepared)
