@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwaal.operators import text as ops_text
 from kwaal.operators.ingest import filter_language
 from kwaal.operators.scoring import TopicSnapshot, score_messages
 from kwaal.operators.sentiment import score_sentiment
-from kwaal.schemas import RESULT
+from kwaal.schemas import FLAT_MESSAGE_COLUMNS, RESULT
 
 PREPARED_COLUMNS = [
     "url",
@@ -62,6 +62,39 @@ def prepare_messages(
     )
 
 
+def import_table(
+    raw: DataFrame,
+    mapping: dict[str, Column],
+    secret: str,
+    lang: str = "nl",
+    algo: str = "blake2b",
+    source: str = "twitter",
+    source_import: str = "table",
+) -> DataFrame:
+    """Map any table to messages with a column mapping, then gate and pseudonymise.
+
+    ``mapping`` gives a Column for each message field it sets (url, date,
+    type, lang, message, author, ...); missing fields are null, ``source`` and
+    ``source_import`` default to the given names, and ``reports`` starts
+    empty. Rows whose locale does not contain ``lang`` are dropped; authors
+    and mentions are replaced by their digests.
+    """
+    fields = {c: F.lit(None).cast("string") for c in FLAT_MESSAGE_COLUMNS}
+    fields["date"] = F.lit(None).cast("timestamp")
+    fields["source"] = F.lit(source)
+    fields["source_import"] = F.lit(source_import)
+    fields.update(mapping)
+    msgs = raw.select(
+        *[fields[c].alias(c) for c in FLAT_MESSAGE_COLUMNS],
+        F.array().cast(f"array<{RESULT.simpleString()}>").alias("reports"),
+    )
+    return (
+        filter_language(msgs, lang)
+        .transform(ops_text.pseudonymize_authors, secret, algo)
+        .transform(ops_text.pseudonymize_mentions, secret, algo)
+    )
+
+
 def apply_stage(df: DataFrame, fn: Callable[[dict], dict | None], schema=None) -> DataFrame:
     """Run a user step mapping one message (a dict) to one message or None.
 

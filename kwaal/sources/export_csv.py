@@ -28,18 +28,21 @@ _CSV_OPTIONS = {
 
 
 def read_csv_export(
-    spark: SparkSession, paths: str | list[str], root: str | None = None
+    spark: SparkSession, paths: str | list[str], root: str | None = None, glob: str | None = None
 ) -> DataFrame:
     """Export rows: (source_file, row_no, datum, url, type, auteur, bericht_tekst).
 
     ``row_no`` is the 0-based data row in its file; a newline inside a quoted
-    cell does not start a row. Columns are matched by header name.
+    cell does not start a row. Columns are matched by header name. With
+    ``glob`` only matching files below the paths are read.
     """
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.format("csv").options(**_CSV_OPTIONS).option("enforceSchema", "false")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     schema = EXPORT_CSV
-    if _has_partition_column(spark, paths):
+    if not glob and _has_partition_column(spark, paths):
         schema = T.StructType(EXPORT_CSV.fields + [T.StructField("source_file", T.StringType())])
     raw = reader.schema(schema).load(paths)
     raw = raw.withColumn("_file", F.col("_metadata.file_path"))

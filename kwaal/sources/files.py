@@ -72,7 +72,7 @@ def read_text_lines(
     """
     reader = spark.read.format("text")
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if isinstance(paths, str):
         paths = [paths]
     raw = reader.load(paths)

@@ -1,4 +1,4 @@
-"""Word vectors in the plain word2vec text format.
+"""Word vectors as a Parquet table, or in the plain word2vec text format.
 
 A header line ``<words> <dimension>``, then one line per word: the word and
 its values separated by single spaces. The header is written as its own
@@ -33,3 +33,15 @@ def read_vectors_text(spark: SparkSession, path: str) -> DataFrame:
         F.element_at("p", 1).alias("word"),
         F.transform(F.slice("p", 2, F.size("p") - 1), lambda x: x.cast("float")).alias("vector"),
     ).select([F.col(f.name).cast(f.dataType) for f in VECTORS.fields])
+
+
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The vectors table (word, vector array<float>) from Parquet, by the fixed schema."""
+    return spark.read.schema(VECTORS).parquet(path)
+
+
+def write_vectors(vectors: DataFrame, path: str) -> None:
+    """Save the vectors table as Parquet, the form topic scoring reads."""
+    vectors.select([F.col(f.name).cast(f.dataType) for f in VECTORS.fields]).write.mode(
+        "errorifexists"
+    ).parquet(path)

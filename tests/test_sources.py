@@ -99,3 +99,29 @@ def test_vectors_text_round_trip(spark, sf001):
     assert back.keys() == orig.keys()
     for w, v in orig.items():
         assert back[w] == v
+
+
+def test_landing_folder_picks_files_by_kind(spark, sf001, scratch):
+    import gzip
+    import os
+
+    from kwaal.sources.landing import read_landing
+
+    # Made-up landed files: one archive, one export, and a file of neither kind.
+    root = f"{scratch}/landing"
+    os.makedirs(f"{root}/twinl")
+    os.makedirs(f"{root}/coosto")
+    with gzip.open(f"{root}/twinl/a.jsonl.gz", "wt", encoding="utf-8") as f:
+        f.write('{"id": 1}\n\n{"id": 2\n')
+    with open(f"{root}/coosto/b.csv", "w", encoding="utf-8") as f:
+        f.write('datum;url;type;auteur;bericht tekst\n2017-01-02 23:56;u1;post;alice;"ziek; ""echt""\nziek"\n')
+    with open(f"{root}/notes.txt", "w", encoding="utf-8") as f:
+        f.write("not a source\n")
+    got = read_landing(spark, root)
+    assert set(got) == {"export", "archive"}
+    lines = sorted((r["source_file"], r["line_no"], r["line"]) for r in got["archive"].collect())
+    assert lines == [("twinl/a.jsonl.gz", 0, '{"id": 1}'), ("twinl/a.jsonl.gz", 1, ""), ("twinl/a.jsonl.gz", 2, '{"id": 2')]
+    rows = got["export"].collect()
+    assert [(r["source_file"], r["row_no"], r["bericht_tekst"]) for r in rows] == [
+        ("coosto/b.csv", 0, 'ziek; "echt"\nziek')
+    ]
