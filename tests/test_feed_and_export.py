@@ -89,3 +89,24 @@ def test_export_dates_and_dropped_rows(spark, tables):
         if r["bericht_tekst"] not in (None, "")
     }
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kwaal.plans import queries as q
+
+    def instants():
+        csv = q.normalize_csv_export(spark, sf001).select(F.unix_micros("date").alias("t")).collect()
+        days = q.daily_topic_share(spark, sf001).select(F.col("day").cast("string").alias("t")).collect()
+        lines = q.store_bulk_export(spark, sf001).select(F.col("line").alias("t")).collect()
+        return sorted(map(repr, csv)), sorted(map(repr, days)), sorted(map(repr, lines))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = instants()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert instants() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
