@@ -435,15 +435,66 @@ def score_messages(
     )
 
 
+# Largest word set broadcast for the vocabulary filter.
+IN_PLACE_WORDS = 2_000_000
+
+
+def _known_words_mapper(words_bc, keys, words_col, with_mean: bool, dim: int):
+    """Per-partition filter to known words (and their mean); pickles by value."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        vocab = words_bc.value
+        index, mat = vocab if with_mean else (vocab, None)
+        for pdf in batches:
+            scored = [
+                [w for w in (t if t is not None else []) if w in index] for t in pdf[words_col]
+            ]
+            out = {c: pdf[c].to_numpy() for c in keys}
+            out["scored_words"] = scored
+            out["n"] = np.fromiter((len(x) for x in scored), dtype=np.int32, count=len(scored))
+            frame = pd.DataFrame(out)
+            if with_mean:
+                keep = frame["n"].to_numpy() > 0
+                frame = frame[keep]
+                means = []
+                for words in frame["scored_words"]:
+                    idx = np.fromiter((index[w] for w in words), dtype=np.int64, count=len(words))
+                    means.append(np.add.reduce(mat[idx], axis=0) / len(words))
+                frame = frame[list(keys)].assign(mean=[m.tolist() for m in means])
+            yield frame
+
+    return run
+
+
 def vocabulary_filter(msgs: DataFrame, vectors: DataFrame, keys: list[str], words_col: str = "message_words") -> DataFrame:
-    """Tokens that have a vector, in order with repeats: keys, scored_words, n."""
+    """Tokens that have a vector, in order with repeats: keys, scored_words, n.
+
+    With a word list under the bound the set is broadcast and each partition
+    filters its own messages (no shuffle); otherwise tokens are joined to the
+    words and regrouped per message.
+    """
+    spark = msgs.sparkSession
+    words = vectors.select("word").distinct()
+    if row_count_at_most(words, IN_PLACE_WORDS) is not None:
+        words_bc = spark.sparkContext.broadcast({r["word"] for r in words.collect()})
+        fields = [msgs.schema[c] for c in keys]
+        schema = T.StructType(
+            fields
+            + [
+                T.StructField("scored_words", T.ArrayType(T.StringType())),
+                T.StructField("n", T.IntegerType()),
+            ]
+        )
+        run = _known_words_mapper(words_bc, keys, words_col, False, 0)
+        return msgs.select(*keys, words_col).mapInPandas(run, schema)
     tokens = msgs.select(*keys, F.posexplode_outer(words_col).alias("pos", "word"))
-    words = tokens.select("word").filter(F.col("word").isNotNull()).distinct()
-    cut = vectors.select("word").join(words, "word", "left_semi").select(
-        "word", F.lit(True).alias("_known")
-    )
-    small = row_count_at_most(cut, 4_000_000) is not None
-    joined = tokens.join(F.broadcast(cut) if small else cut, "word", "left")
+    cut = vectors.select("word").join(
+        tokens.select("word").filter(F.col("word").isNotNull()).distinct(), "word", "left_semi"
+    ).select("word", F.lit(True).alias("_known"))
+    joined = tokens.join(cut, "word", "left")
     out = joined.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.when(F.col("_known"), F.struct("pos", "word")))).alias("_sw")
     )
@@ -457,8 +508,18 @@ def vocabulary_filter(msgs: DataFrame, vectors: DataFrame, keys: list[str], word
 def message_mean_vectors(
     msgs: DataFrame, vectors: DataFrame, keys: list[str], snap: TopicSnapshot, words_col: str = "message_words"
 ) -> DataFrame:
-    """Mean vector (double) over each message's known tokens; none without known tokens."""
-    bare = TopicSnapshot([], snap.dim)
-    stats = message_vector_stats(msgs, keys, vectors, bare, words_col).filter(F.col("n") > 0)
+    """Mean vector (double) over each message's known tokens; none without known tokens.
+
+    Uses the broadcast model in place when it is under the bound, else one
+    per-message aggregation of the joined token vectors.
+    """
+    bare = TopicSnapshot([TopicReport("", "", tuple([0.0] * snap.dim))], snap.dim)
+    model = attach_model(bare, vectors).model
+    if model is not None:
+        fields = [msgs.schema[c] for c in keys]
+        schema = T.StructType(fields + [T.StructField("mean", T.ArrayType(T.DoubleType()))])
+        run = _known_words_mapper(model, keys, words_col, True, snap.dim)
+        return msgs.select(*keys, words_col).mapInPandas(run, schema)
+    stats = message_vector_stats(msgs, keys, vectors, TopicSnapshot([], snap.dim), words_col).filter(F.col("n") > 0)
     mean = F.expr("array(" + ", ".join(f"_s{d} / n" for d in range(snap.dim)) + ")")
     return stats.select(*keys, mean.alias("mean"))

@@ -113,3 +113,20 @@ def test_upsert_reports_by_exact_name(spark):
     import hashlib
 
     assert got["b"]["_id"] == hashlib.sha256(b"b").hexdigest()[:24]
+
+
+def test_vocabulary_filter_and_means(spark, vectors, reports, monkeypatch):
+    snap = scoring.load_topic_snapshot(reports, vectors)
+    msgs = _msgs(spark)
+    want_words = {1: ["ziek"], 4: ["ziek", "ziek", "koorts"], 5: ["griep"], 8: [], 9: []}
+    for bound in (scoring.IN_PLACE_WORDS, 0):
+        monkeypatch.setattr(scoring, "IN_PLACE_WORDS", bound)
+        got = {r["k"]: (r["scored_words"], r["n"]) for r in scoring.vocabulary_filter(msgs, vectors, ["k"]).collect()}
+        for k, w in want_words.items():
+            assert got[k] == (w, len(w))
+    for bound in (scoring.IN_PLACE_VOCAB_BYTES, 0):
+        monkeypatch.setattr(scoring, "IN_PLACE_VOCAB_BYTES", bound)
+        means = {r["k"]: r["mean"] for r in scoring.message_mean_vectors(msgs, vectors, ["k"], snap).collect()}
+        assert set(means) == {1, 2, 3, 4, 5, 6, 7}
+        assert means[4] == pytest.approx([2 / 3, 1 / 3])
+        assert means[5] == pytest.approx([3.0, 4.0])
