@@ -494,7 +494,11 @@ def vocabulary_filter(msgs: DataFrame, vectors: DataFrame, keys: list[str], word
     cut = vectors.select("word").join(
         tokens.select("word").filter(F.col("word").isNotNull()).distinct(), "word", "left_semi"
     ).select("word", F.lit(True).alias("_known"))
-    joined = tokens.join(cut, "word", "left")
+    # Salt the token side so that a very frequent word spreads over many tasks.
+    salt = VECTOR_JOIN_SALT
+    salted_tokens = tokens.withColumn("_salt", F.pmod(F.xxhash64(*keys, "pos"), F.lit(salt)).cast("int"))
+    salted_cut = cut.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    joined = salted_tokens.join(salted_cut, ["word", "_salt"], "left").drop("_salt")
     out = joined.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.when(F.col("_known"), F.struct("pos", "word")))).alias("_sw")
     )

@@ -90,3 +90,18 @@ def test_top_k_and_score_range(spark):
     assert top == [(1, "u1", 0.9), (2, "u2", 0.9)]
     rng = {x["_id"]: (x["best"], x["matches"]) for x in store.messages_by_score(flat, "k", 0.3, 0.9).collect()}
     assert rng == {"u1": (0.4, 1)}
+
+
+def test_hot_url_with_a_third_of_the_rows(spark):
+    # Made-up arrivals: one url carries a third of all rows, replayed results included.
+    rows = []
+    for i in range(300):
+        if i % 3 == 0:
+            rows.append((i, "hot", f"text {i}", [r("r1", float(i % 5)), r("r2", 0.5)]))
+        else:
+            rows.append((i, f"u{i}", f"text {i}", [r("r1", 0.1)]))
+    got = _as_dict(store.merge_store(_rows(spark, rows)))
+    assert len(got) == 201
+    message, results = got["hot"]
+    assert message == "text 0"
+    assert results == [("r1", 0.0), ("r1", 1.0), ("r1", 2.0), ("r1", 3.0), ("r1", 4.0), ("r2", 0.5)]
