@@ -130,3 +130,20 @@ def test_vocabulary_filter_and_means(spark, vectors, reports, monkeypatch):
         assert set(means) == {1, 2, 3, 4, 5, 6, 7}
         assert means[4] == pytest.approx([2 / 3, 1 / 3])
         assert means[5] == pytest.approx([3.0, 4.0])
+
+
+def test_sentiment_salted_path_matches_broadcast(spark, monkeypatch):
+    # Made-up lexicon and texts; the shuffle path must give the broadcast path's values.
+    lex = spark.createDataFrame(
+        [("nl", "goed", 0.7, 0.6, 1.0, False), ("nl", "heel", 0.0, 0.0, 1.3, False), ("nl", "niet", 0.0, 0.0, 1.0, True)],
+        "lang string, word string, polarity double, subjectivity double, intensity double, negation boolean",
+    )
+    msgs = spark.createDataFrame(
+        [(1, ["niet", "heel", "goed"], "nl_NL.UTF-8"), (2, ["goed", "goed"], "nl_NL.UTF-8"), (3, None, "nl_NL.UTF-8")],
+        "k int, message_words array<string>, lang string",
+    )
+    fast = {r["k"]: (r["polarity"], r["subjectivity"]) for r in sentiment.message_sentiment(msgs, lex, ["k"]).collect()}
+    monkeypatch.setattr(sentiment, "BROADCAST_LIMIT_BYTES", 0)
+    slow = {r["k"]: (r["polarity"], r["subjectivity"]) for r in sentiment.message_sentiment(msgs, lex, ["k"]).collect()}
+    assert fast == slow
+    assert fast[1] == pytest.approx((-0.455, 0.78))
