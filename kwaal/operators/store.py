@@ -274,3 +274,45 @@ def read_store(spark, path: str) -> DataFrame:
 
     schema = T.StructType(MESSAGE.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(path).drop("day")
+
+
+def _high_results(report_id: str, threshold: float) -> Column:
+    return F.filter(
+        F.col("reports"),
+        lambda r: (r["id"] == F.lit(report_id)) & (r["score"] >= F.lit(threshold)),
+    )
+
+
+def daily_topic_words(flat: DataFrame, report_id: str, threshold: float = 0.5, k: int = 10) -> DataFrame:
+    """Per UTC day, the k words found in most high-scoring messages of a topic report.
+
+    A word counts once per message (the union of the scored words of the
+    message's high results). Counting per (day, word) first keeps the ranking
+    window to one row per distinct word of a day.
+    """
+    words = F.array_distinct(F.flatten(F.transform(_high_results(report_id, threshold), lambda r: F.coalesce(r["scored_words"], F.array().cast("array<string>")))))
+    per = (
+        flat.filter(F.col("date").isNotNull())
+        .select(utc_day(F.col("date")).alias("day"), F.explode(words).alias("word"))
+        .groupBy("day", "word")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    w = Window.partitionBy("day").orderBy(F.col("messages").desc(), F.col("word").asc())
+    return per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+        "day", "rank", "word", "messages"
+    )
+
+
+def author_activity(flat: DataFrame, report_id: str, threshold: float = 0.5) -> DataFrame:
+    """Per pseudonymised author: stored messages, high-scoring ones and their share.
+
+    One aggregation with partial counts on the map side, so an account that
+    writes a large part of all messages costs one row per task.
+    """
+    high = F.size(_high_results(report_id, threshold)) > 0
+    return (
+        flat.select("author", F.coalesce(high, F.lit(False)).alias("_hit"))
+        .groupBy("author")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_if("_hit").alias("hits"))
+        .select("author", "messages", "hits", (F.col("hits") / F.col("messages")).alias("share"))
+    )

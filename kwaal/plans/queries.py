@@ -419,6 +419,18 @@ def daily_topic_share(spark: SparkSession, d: str) -> DataFrame:
     return store.daily_topic_share(_stored_flat(spark, d), rid, 0.5)
 
 
+def daily_topic_words(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC day, the ten words found in most stored messages scoring >= 0.5 for the topic."""
+    rid = _report_id_of(spark, d, TOPIC_REPORT)
+    return store.daily_topic_words(_stored_flat(spark, d), rid, 0.5, 10)
+
+
+def author_activity(spark: SparkSession, d: str) -> DataFrame:
+    """Per pseudonymised author: stored messages, those scoring >= 0.5 for the topic, share."""
+    rid = _report_id_of(spark, d, TOPIC_REPORT)
+    return store.author_activity(_stored_flat(spark, d), rid, 0.5)
+
+
 # --- analyses over the archive ----------------------------------------------
 
 

@@ -105,3 +105,31 @@ def test_hot_url_with_a_third_of_the_rows(spark):
     message, results = got["hot"]
     assert message == "text 0"
     assert results == [("r1", 0.0), ("r1", 1.0), ("r1", 2.0), ("r1", 3.0), ("r1", 4.0), ("r2", 0.5)]
+
+
+def test_daily_words_and_author_activity_match_python(spark, sf001):
+    from collections import Counter, defaultdict
+    from datetime import timezone
+
+    stored = store.flatten_messages(spark.read.parquet(f"{sf001}/stored_messages.parquet"))
+    rows = stored.collect()
+    rid = rows[0]["reports"][0]["id"] if rows[0]["reports"] else next(r["reports"][0]["id"] for r in rows if r["reports"])
+    per_day = defaultdict(Counter)
+    authors = defaultdict(lambda: [0, 0])
+    for r in rows:
+        high = [x for x in (r["reports"] or []) if x["id"] == rid and x["score"] is not None and x["score"] >= 0.5]
+        authors[r["author"]][0] += 1
+        authors[r["author"]][1] += 1 if high else 0
+        if r["date"] is None:
+            continue
+        day = r["date"].astimezone(timezone.utc).date() if r["date"].tzinfo else r["date"].date()
+        for w in {w for x in high for w in (x["scored_words"] or [])}:
+            per_day[day][w] += 1
+    want = set()
+    for day, c in per_day.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        want |= {(day, i + 1, w, n) for i, (w, n) in enumerate(ranked)}
+    got = {(x["day"], x["rank"], x["word"], x["messages"]) for x in store.daily_topic_words(stored, rid).collect()}
+    assert got == want
+    act = {x["author"]: (x["messages"], x["hits"]) for x in store.author_activity(stored, rid).collect()}
+    assert act == {a: tuple(v) for a, v in authors.items()}
