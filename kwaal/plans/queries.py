@@ -859,7 +859,38 @@ SELECT _id, url, list_max(list_transform(hits, lambda r: r.score)) AS best, CAST
 FROM m WHERE len(hits) > 0
 """
 
+# Per pseudonymised author: stored messages, those scoring >= 0.5 for the topic, share.
+AUTHOR_ACTIVITY_SQL = """
+WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
+m AS (
+  SELECT author,
+         coalesce(len(list_filter(reports, lambda r: r.id = rid.id AND r.score >= 0.5)) > 0, false) AS hit
+  FROM stored_messages, rid
+)
+SELECT author, count(*) AS messages, count(*) FILTER (WHERE hit) AS hits,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM m GROUP BY author
+"""
+
+# Per UTC day, the ten words in most stored messages scoring >= 0.5 for the topic.
+DAILY_TOPIC_WORDS_SQL = """
+WITH rid AS (SELECT coalesce(_id, substr(sha256(name), 1, 24)) AS id FROM reports WHERE name = 'koortsgolf'),
+m AS (
+  SELECT CAST(timezone('UTC', metadata.date) AS DATE) AS day,
+         list_distinct(flatten(list_transform(
+           list_filter(reports, lambda r: r.id = rid.id AND r.score >= 0.5),
+           lambda r: coalesce(r.scored_words, CAST([] AS VARCHAR[]))))) AS words
+  FROM stored_messages, rid WHERE metadata.date IS NOT NULL
+),
+g AS (SELECT day, word, count(*) AS messages FROM (SELECT day, unnest(words) AS word FROM m) GROUP BY day, word),
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY messages DESC, word ASC) AS INTEGER) AS rank,
+             word, messages FROM g)
+SELECT day, rank, word, messages FROM r WHERE rank <= 10
+"""
+
 ORACLE_SQL = {
+    "author_activity": AUTHOR_ACTIVITY_SQL,
+    "daily_topic_words": DAILY_TOPIC_WORDS_SQL,
     "first_write_wins": FIRST_WRITE_WINS_SQL,
     "active_reports": ACTIVE_REPORTS_SQL,
     "seed_vocabulary_check": SEED_VOCABULARY_CHECK_SQL,
