@@ -163,8 +163,8 @@ def feed_source(
     With ``box`` only statuses in the box pass; with ``raw_lang`` only statuses
     whose raw language code equals it.
     """
-    parsed = parse_status_feed(feed)
-    statuses = parsed.filter(F.col("kind") == "status")
+    parsed = parse_status_feed(feed, keep_payload=True)
+    statuses = parsed.filter(F.col("kind") == "status").drop("payload")
     if box is not None:
         statuses = filter_bbox(statuses, box)
     if raw_lang is not None:
@@ -174,7 +174,7 @@ def feed_source(
         F.lit("feed").alias("source"),
         F.col("feed_file").alias("source_file"),
         F.unix_micros("landed_at").alias("position"),
-        F.lit(None).cast("string").alias("raw"),
+        F.col("payload").alias("raw"),
         F.when(F.col("kind") == "invalid", F.lit("invalid")).otherwise(F.lit("notice")).alias("reason"),
     )
     return msgs, rejected

@@ -27,8 +27,11 @@ def created_at_instant(col: Column) -> Column:
     return F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
-def parse_status_feed(feed: DataFrame) -> DataFrame:
-    """One row per feed row: kind (status, delete, limit, invalid) and status fields."""
+def parse_status_feed(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """One row per feed row: kind (status, delete, limit, invalid) and status fields.
+
+    With ``keep_payload`` the raw payload is kept too, for quarantine rows.
+    """
     payload = F.col("payload")
     keys = F.json_object_keys(payload)
     valid = is_json_object(payload)
@@ -47,6 +50,7 @@ def parse_status_feed(feed: DataFrame) -> DataFrame:
                 F.struct(
                     F.col("feed_file"),
                     F.col("landed_at"),
+                    *([F.col("payload")] if keep_payload else []),
                     kind.alias("kind"),
                     F.when(valid, s).alias("_s"),
                 )
@@ -66,6 +70,7 @@ def parse_status_feed(feed: DataFrame) -> DataFrame:
     return parsed.select(
         "feed_file",
         "landed_at",
+        *(["payload"] if keep_payload else []),
         "kind",
         F.when(is_status, F.col("_s.id"))
         .when(F.col("kind") == "delete", F.col("_s.delete.status.id"))
