@@ -1,5 +1,7 @@
 """Store merge: first write wins, results accumulate, replays and batching do not matter."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kwaal.operators import store
@@ -133,3 +135,24 @@ def test_daily_words_and_author_activity_match_python(spark, sf001):
     assert got == want
     act = {x["author"]: (x["messages"], x["hits"]) for x in store.author_activity(stored, rid).collect()}
     assert act == {a: tuple(v) for a, v in authors.items()}
+
+
+_arrival = st.tuples(
+    st.sampled_from(["u1", "u2", "u3"]),
+    st.sampled_from(["a", "b"]),
+    st.lists(st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from([0.1, 0.5, None])), max_size=2),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(_arrival, min_size=1, max_size=8), st.integers(min_value=1, max_value=3))
+def test_batching_does_not_change_the_store(spark, arrivals, cut_count):
+    data = [(i, url, text, [r(rid, s) for rid, s in res]) for i, (url, text, res) in enumerate(arrivals)]
+    whole = _as_dict(store.merge_store(_rows(spark, data)))
+    size = max(1, len(data) // cut_count)
+    current = None
+    for start in range(0, len(data), size):
+        batch = _rows(spark, data[start:start + size])
+        rows = batch if current is None else store.stored_rows(store.nest_messages(current)).unionByName(batch)
+        current = store.merge_store(rows)
+    assert _as_dict(current) == whole
