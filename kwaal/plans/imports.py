@@ -57,7 +57,7 @@ class ImportResult:
     prepared: DataFrame  # prepared rows that reached the analyses
 
 
-def _result_rows(results: DataFrame) -> DataFrame:
+def result_merge_rows(results: DataFrame) -> DataFrame:
     """Analysis results as merge rows that never supply a body."""
     cols = []
     for c in STORE_COLUMNS:
@@ -95,7 +95,7 @@ def score_and_merge(
         prepared, ["_row", "url"], analyses.topics, analyses.vectors, analyses.sentiment_ids, analyses.lexicon
     )
     bodies = incoming_rows(prepared.select(*FLAT_MESSAGE_COLUMNS, "message_words", "_order"))
-    rows = stored_rows(stored_docs).unionByName(bodies).unionByName(_result_rows(results))
+    rows = stored_rows(stored_docs).unionByName(bodies).unionByName(result_merge_rows(results))
     return merge_store(rows), prepared
 
 

@@ -331,7 +331,7 @@ def rescore_store(spark: SparkSession, d: str) -> DataFrame:
 
     new = topic_results(words, snap, vectors, ["_id", "url"])
     rows = store.flatten_messages(stored).withColumn("_order", ingest.arrival_order(0))
-    merged = store.merge_store(rows.unionByName(imports._result_rows(new)))
+    merged = store.merge_store(rows.unionByName(imports.result_merge_rows(new)))
     out = work_dir(spark, "rescore")
     store.write_store(merged, out)
     return store.flatten_messages(store.read_store(spark, out)).select("url", "_id", "reports")
