@@ -8,16 +8,19 @@ the report's seed words::
     score = score * comment_weight                      if type = 'comment'
 
 Plan shape. Reports are a small dimension: they are read once at job start,
-checked, and their seed means become literals of the plan (``TopicSnapshot``).
-Messages are exploded to (message, position, token) rows and joined to the
-vectors on the word; the vector side is first cut to the words of the batch
-and broadcast only when that cut is measured small, otherwise both sides are
-shuffled with the message side salted so that a very frequent word spreads
-over many tasks. Each token row then carries its dot product with every
-seed mean, so one hash aggregation per message (partial on the map side;
-all tokens of a message come from one input row) yields n, the ordered
-scored words, the per-report dot sums and the vector sum for the norm.
-Means are never formed: sums give the same cosine.
+checked, and their seed means are fixed in the job (``TopicSnapshot``).
+When the model (words and vectors) is under a checked byte bound it is
+broadcast once per job or stream, and every partition scores its messages
+in place with numpy: no shuffle, and a very frequent word is a dictionary
+lookup like any other. A larger model is first cut to the words of the
+batch (a distinct with map-side partial aggregation) and the cut broadcast
+if it fits. Past the bound, tokens join the vectors by shuffle with the
+message side salted, so a hot word spreads over many tasks, and one
+aggregation per message (partial on the map side; a message's tokens come
+from one input row) yields n, the ordered scored words, per-report dot sums
+and the vector sum for the norm. Means are never formed: sums give the same
+cosine. Each score depends only on its own message's values (row-wise sums,
+no matrix product), so batching never changes a result.
 """
 
 from __future__ import annotations
