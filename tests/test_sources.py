@@ -125,3 +125,26 @@ def test_landing_folder_picks_files_by_kind(spark, sf001, scratch):
     assert [(r["source_file"], r["row_no"], r["bericht_tekst"]) for r in rows] == [
         ("coosto/b.csv", 0, 'ziek; "echt"\nziek')
     ]
+
+
+def test_line_numbers_across_many_splits_of_one_file(spark, scratch):
+    import os
+
+    from kwaal.sources.files import read_text_lines
+
+    # Made-up plain text file, large enough to be cut into many scan splits.
+    root = f"{scratch}/plain"
+    os.makedirs(root)
+    lines = [("x" * (i % 97)) + f" line {i}" for i in range(20_000)]
+    lines[5] = ""
+    with open(f"{root}/big.txt", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+        df = read_text_lines(spark, root, root=root)
+        assert df.rdd.getNumPartitions() > 4
+        got = sorted((r["line_no"], r["line"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(lines))
