@@ -148,3 +148,12 @@ def test_line_numbers_across_many_splits_of_one_file(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == list(enumerate(lines))
+
+
+def test_reject_reasons_match_python_on_dirty_tables(spark, data_dir):
+    import os
+
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "archive_lines.parquet"))
+    got = sorted((r["source_file"], r["line_no"], r["reason"] or "") for r in arc.split_incomplete_archive(lines).collect())
+    want = sorted((r["source_file"], r["line_no"], _python_reason(r["line"]) or "") for r in lines.collect())
+    assert got == want
