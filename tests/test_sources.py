@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from kwaal.plans import queries as q
@@ -157,3 +158,45 @@ def test_reject_reasons_match_python_on_dirty_tables(spark, data_dir):
     got = sorted((r["source_file"], r["line_no"], r["reason"] or "") for r in arc.split_incomplete_archive(lines).collect())
     want = sorted((r["source_file"], r["line_no"], _python_reason(r["line"]) or "") for r in lines.collect())
     assert got == want
+
+
+def _py_extended(line):
+    from datetime import datetime, timezone
+
+    try:
+        d = json.loads(line)
+    except ValueError:
+        return ("invalid_json", None)
+    if not isinstance(d, dict) or not line.rstrip().endswith("}"):
+        return ("invalid_json", None)
+    meta = d.get("metadata")
+    if not isinstance(meta, dict):
+        return ("no_metadata", None)
+    oid = d.get("_id")
+    oid = oid.get("$oid") if isinstance(oid, dict) else oid
+    url = meta.get("url")
+    url = url.get("$numberLong") if isinstance(url, dict) else url
+    date = meta.get("date")
+    date = date.get("$date") if isinstance(date, dict) else date
+    if isinstance(date, (int, float)) or (isinstance(date, str) and date.lstrip("-").isdigit()):
+        date = datetime.fromtimestamp(int(date) / 1000, tz=timezone.utc).replace(tzinfo=None)
+    elif isinstance(date, str):
+        date = datetime.strptime(date, "%Y-%m-%dT%H:%M:%S.%f%z").astimezone(timezone.utc).replace(tzinfo=None)
+    return (None, (oid, str(url) if url is not None else None, date, d.get("message"), d.get("author")))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_extended_json_reader_matches_python(spark, data_dir, folder):
+    import os
+
+    lines = spark.read.parquet(os.path.join(data_dir, folder, "store_export_lines.parquet"))
+    ok, rejected = ej.read_extended_json(lines)
+    got_ok = {(r["source_file"], r["line_no"]): (r["_id"], r["url"], r["date"], r["message"], r["author"]) for r in ok.collect()}
+    got_bad = {(r["source_file"], r["line_no"]): r["reason"] for r in rejected.collect()}
+    for r in lines.collect():
+        reason, fields = _py_extended(r["line"])
+        key = (r["source_file"], r["line_no"])
+        if reason:
+            assert got_bad[key] == reason
+        else:
+            assert got_ok[key] == fields
