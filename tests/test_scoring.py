@@ -1,6 +1,7 @@
 """Topic score, sentiment and report checks on small made-up vectors."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kwaal.operators import scoring, sentiment
 from kwaal.operators.reports import seed_vocabulary_check, upsert_reports
@@ -147,3 +148,38 @@ def test_sentiment_salted_path_matches_broadcast(spark, monkeypatch):
     slow = {r["k"]: (r["polarity"], r["subjectivity"]) for r in sentiment.message_sentiment(msgs, lex, ["k"]).collect()}
     assert fast == slow
     assert fast[1] == pytest.approx((-0.455, 0.78))
+
+
+def _py_sentiment(words, lang, lex):
+    lang = (lang or "").split("_")[0].split(".")[0]
+    ps, ss = [], []
+    words = list(words or [])
+    for i, w in enumerate(words):
+        e = lex.get((lang, w))
+        if e is None or e[2] != 1.0 or e[3]:
+            continue
+        p, s = e[0], e[1]
+        prev = lex.get((lang, words[i - 1])) if i >= 1 else None
+        intens = prev is not None and prev[2] != 1.0
+        if intens:
+            p, s = p * prev[2], s * prev[2]
+            neg_e = lex.get((lang, words[i - 2])) if i >= 2 else None
+        else:
+            neg_e = prev
+        if neg_e is not None and neg_e[3]:
+            p = p * -0.5
+        ps.append(min(max(p, -1.0), 1.0))
+        ss.append(min(max(s, 0.0), 1.0))
+    return (sum(ps) / len(ps), sum(ss) / len(ss)) if ps else (0.0, 0.0)
+
+
+def test_sentiment_matches_python_on_stored_messages(spark, sf001):
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    stored = spark.read.parquet(f"{sf001}/stored_messages.parquet").select(
+        "_id", F.col("metadata.message_words").alias("message_words"), F.col("metadata.lang").alias("lang")
+    )
+    lex = {(r["lang"], r["word"]): (r["polarity"], r["subjectivity"], r["intensity"], r["negation"]) for r in lexicon.collect()}
+    got = {r["_id"]: (r["polarity"], r["subjectivity"]) for r in sentiment.message_sentiment(stored, lexicon, ["_id"]).collect()}
+    for r in stored.collect():
+        want = _py_sentiment(r["message_words"], r["lang"], lex)
+        assert got[r["_id"]] == pytest.approx(want, abs=1e-12)
