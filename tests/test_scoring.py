@@ -183,3 +183,25 @@ def test_sentiment_matches_python_on_stored_messages(spark, sf001):
     for r in stored.collect():
         want = _py_sentiment(r["message_words"], r["lang"], lex)
         assert got[r["_id"]] == pytest.approx(want, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_upsert_reports_matches_python_fold(spark, data_dir, folder):
+    import hashlib
+    import os
+
+    d = os.path.join(data_dir, folder)
+    reports = spark.read.parquet(f"{d}/reports.parquet")
+    updates = spark.read.parquet(f"{d}/report_updates.parquet")
+    fields = ["_id", "enabled", "type", "mode", "parameters"]
+    table = {r["name"]: {f: r[f] for f in fields} for r in reports.collect()}
+    for u in sorted(updates.collect(), key=lambda u: u["update_seq"]):
+        row = table.setdefault(u["name"], {f: None for f in fields})
+        for f in fields:
+            if u[f] is not None:
+                row[f] = u[f]
+    for name, row in table.items():
+        if row["_id"] is None:
+            row["_id"] = hashlib.sha256(name.encode("utf-8")).hexdigest()[:24]
+    got = {r["name"]: {f: r[f] for f in fields} for r in upsert_reports(reports, updates).collect()}
+    assert got == table
