@@ -110,3 +110,32 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert instants() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_duplicate_audit_matches_python(spark, data_dir):
+    from collections import defaultdict
+
+    from kwaal.plans import queries as q
+
+    d = os.path.join(data_dir, "odd")
+    rows = q.union_sources(spark, d).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r["url"]].append(r)
+    want = {}
+    for url, rs in groups.items():
+        if len(rs) < 2:
+            continue
+        dates = [r["date"] for r in rs if r["date"] is not None]
+        want[url] = (
+            len(rs),
+            sorted({r["source_import"] for r in rs}),
+            len({r["message"] for r in rs if r["message"] is not None}),
+            min(dates) if dates else None,
+            max(dates) if dates else None,
+        )
+    got = {
+        r["url"]: (r["rows"], r["sources"], r["texts"], r["first_date"], r["last_date"])
+        for r in q.cross_source_duplicates(spark, d).collect()
+    }
+    assert got == want
