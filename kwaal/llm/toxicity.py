@@ -76,7 +76,7 @@ def _learn(part: pd.DataFrame) -> pd.DataFrame:
     part = part.sort_values(["id", "toxic"])
     examples = []
     for _, n_rows, rows, buckets in features(pa.array(part["text"], pa.large_string())):
-        pairs = np.unique(rows * BUCKETS + buckets)
+        pairs = word_arrays.distinct(rows * BUCKETS + buckets)
         examples += np.split(pairs % BUCKETS, np.searchsorted(pairs, np.arange(1, n_rows) * BUCKETS))
     texts = np.bincount(np.concatenate(examples), minlength=BUCKETS)
     examples = [x[texts[x] >= MIN_TEXTS] for x in examples]
@@ -103,7 +103,7 @@ class ToxicityModel:
         totals = np.zeros(len(texts))
         for first, n_rows, rows, buckets in features(texts):
             heavy = self._table[buckets] != 0
-            pairs = np.unique(rows[heavy] * BUCKETS + buckets[heavy])
+            pairs = word_arrays.distinct(rows[heavy] * BUCKETS + buckets[heavy])
             totals[first : first + n_rows] = np.bincount(
                 pairs // BUCKETS, weights=self._table[pairs % BUCKETS], minlength=n_rows
             )

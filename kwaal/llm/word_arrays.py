@@ -47,6 +47,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class Words(NamedTuple):
     """Words of ``n_rows`` texts, in order: the row of each and its hashes.
 
