@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kwaal.operators import text as ops_text
 from kwaal.operators.ingest import filter_language
@@ -98,25 +100,20 @@ def import_table(
 def apply_stage(df: DataFrame, fn: Callable[[dict], dict | None], schema=None) -> DataFrame:
     """Run a user step mapping one message (a dict) to one message or None.
 
-    The step runs in Arrow batches inside the tasks (``mapInPandas``), on
-    batch and streaming frames alike; rows it maps to None are dropped. The
-    output schema defaults to the input schema.
+    The step runs in Arrow batches inside the tasks, on batch and streaming
+    frames alike; rows it maps to None are dropped. Values are plain Python
+    ones, so that large integers, nulls and lists stay exact. The output schema
+    defaults to the input schema.
     """
     out_schema = schema or df.schema
-    names = out_schema.fieldNames()
+    same, arrow_schema = schema is None, to_arrow_schema(out_schema)
 
     def run(batches):
-        import pandas as pd
+        for batch in batches:
+            rows = [out for row in batch.to_pylist() if (out := fn(row)) is not None]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema if same else arrow_schema)
 
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                res = fn(rec)
-                if res is not None:
-                    rows.append({k: res.get(k) for k in names})
-            yield pd.DataFrame(rows, columns=names)
-
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def topic_results(

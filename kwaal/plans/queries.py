@@ -86,8 +86,11 @@ def parse_tweet_archive(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_incomplete_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Every archive line: accepted, or the first reason it is rejected."""
-    return arc.split_incomplete_archive(table(spark, d, "archive_lines"))
+    """Every archive line: accepted, or the first reason it is rejected; rejects are quarantined."""
+    lines = table(spark, d, "archive_lines")
+    _, rejected = arc.accepted_tweets(lines)
+    rejected.write.parquet(work_dir(spark, "quarantine", "archive"))
+    return arc.split_incomplete_archive(lines)
 
 
 def sample_every_nth(spark: SparkSession, d: str) -> DataFrame:

@@ -29,8 +29,12 @@ def write_tweet_archive(lines: DataFrame, root: str) -> None:
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text is one JSON object (empty, truncated or other JSON: false)."""
-    return F.json_object_keys(line).isNotNull() & F.rtrim(line).endswith("}")
+    """True when the text is one JSON object, with white space around it at most.
+
+    Empty, truncated and other JSON is false, and so are several objects in a
+    row or an object with anything behind it.
+    """
+    return _valid(F.json_object_keys(line), line)
 
 
 # Raw capture of one line: the user object is kept as JSON text so that its
@@ -57,11 +61,18 @@ def _scan(lines: DataFrame) -> DataFrame:
 
 
 def _valid(keys: Column, line: Column) -> Column:
-    return keys.isNotNull() & F.rtrim(line).endswith("}")
+    # The parser stops behind the first object; as a list the whole text must parse.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return keys.isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def _reason() -> Column:
-    """First reject reason from the scanned columns (see :func:`reject_reason`)."""
+    """First reason to reject a scanned line, or null.
+
+    invalid_json, then missing_key (a key absent), then null_value (id, user,
+    user.name or timestamp_ms is JSON null), then bad_timestamp (not a
+    non-empty run of ASCII digits). A missing key and a null value differ.
+    """
     keys, ukeys = F.col("_keys"), F.col("_ukeys")
     missing = F.lit(False)
     for k in REQUIRED_KEYS:
@@ -105,32 +116,6 @@ def parse_tweet_archive(lines: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(line: Column) -> Column:
-    """First reason the importer rejects a raw archive line, or null.
-
-    invalid_json, then missing_key (a key absent), then null_value (id, user,
-    user.name or timestamp_ms is JSON null), then bad_timestamp (not a
-    non-empty run of ASCII digits). A missing key and a null value differ.
-    Prefer :func:`split_incomplete_archive` on frames: it parses each line once.
-    """
-    keys = F.json_object_keys(line)
-    t = F.from_json(line, _RAW)
-    ukeys = F.json_object_keys(t["user"])
-    uname = F.from_json(t["user"], "name string")["name"]
-    missing = F.lit(False)
-    for k in REQUIRED_KEYS:
-        missing = missing | ~F.array_contains(keys, k)
-    missing = missing | (ukeys.isNotNull() & ~F.array_contains(ukeys, "name"))
-    nulls = t["id"].isNull() | ukeys.isNull() | uname.isNull() | t["timestamp_ms"].isNull()
-    bad_ts = ~F.coalesce(t["timestamp_ms"].rlike(r"^[0-9]+$"), F.lit(False))
-    return (
-        F.when(~_valid(keys, line), F.lit("invalid_json"))
-        .when(missing, F.lit("missing_key"))
-        .when(nulls, F.lit("null_value"))
-        .when(bad_ts, F.lit("bad_timestamp"))
-    )
-
-
 def split_incomplete_archive(lines: DataFrame) -> DataFrame:
     """Every line with ``accepted`` and the first ``reason`` it is rejected for."""
     return _scan(lines).withColumn("reason", _reason()).select(

@@ -101,7 +101,7 @@ def utc_iso_millis(ts: Column) -> Column:
 def _json_string(col: Column) -> Column:
     """A JSON string literal for a text column (escaped by the JSON writer)."""
     arr = F.to_json(F.array(col))
-    return F.regexp_extract(arr, r"^\[(.*)\]$", 1)
+    return F.regexp_extract(arr, r"(?s)^\[(.*)\]$", 1)
 
 
 def to_extended_json(flat: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def to_extended_json(flat: DataFrame) -> DataFrame:
     ).otherwise(url_str)
     keep_nulls = {"ignoreNullFields": "false"}
     rest = F.to_json(F.struct("type", "source", "source_import", "lang", "message_words"), keep_nulls)
-    rest_inner = F.regexp_extract(rest, r"^\{(.*)\}$", 1)
+    rest_inner = F.regexp_extract(rest, r"(?s)^\{(.*)\}$", 1)
     meta = F.concat(
         F.lit('{"date":'),
         date_json,
@@ -129,7 +129,7 @@ def to_extended_json(flat: DataFrame) -> DataFrame:
         F.concat(F.lit(","), rest_inner),
         F.lit("}"),
     )
-    body = F.regexp_extract(F.to_json(F.struct("message", "author"), keep_nulls), r"^\{(.*)\}$", 1)
+    body = F.regexp_extract(F.to_json(F.struct("message", "author"), keep_nulls), r"(?s)^\{(.*)\}$", 1)
     results = F.coalesce(F.to_json(F.col("reports")), F.lit("null"))
     doc_inner = F.concat(body, F.lit(',"reports":'), results)
     line = F.concat(

@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from kwaal.session import broadcast_if_small
 
 
+def _decoded(path_col):
+    """Undo the %XX escapes of a path; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+
+
 def _relative_name(path_col, root: str | None):
     """File path relative to ``root`` (URL-decoded), or the full path."""
+    path_col = _decoded(path_col)
     if not root:
         return path_col
     prefix = root.rstrip("/") + "/"
@@ -70,7 +76,8 @@ def read_text_lines(
     relative to ``root`` when given. A partition column ``source_file`` in
     the folder layout, as written by :func:`write_text_files`, wins.
     """
-    reader = spark.read.format("text")
+    # Only a line feed ends a line: a carriage return inside one belongs to it.
+    reader = spark.read.format("text").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if isinstance(paths, str):
@@ -79,7 +86,8 @@ def read_text_lines(
     raw = raw.withColumn("_file", F.col("_metadata.file_path"))
     numbered = number_lines(raw, "_file")
     if "source_file" in raw.columns:
-        name = F.col("source_file")
+        # Taken from the path, since a partition column of digits is read as a number.
+        name = partition_value(F.col("_file"), "source_file")
     else:
         name = _relative_name(F.col("_file"), root)
     return numbered.select(
@@ -114,4 +122,5 @@ def write_text_files(
 
 def partition_value(path_col, key: str):
     """Decoded value of ``key=value`` in a file path written with partitionBy."""
-    return F.regexp_extract(path_col, rf"/{key}=([^/]*)/", 1)
+    # The writer escapes the value, and the path escapes that once more.
+    return _decoded(_decoded(F.regexp_extract(path_col, rf"/{key}=([^/]*)/", 1)))
