@@ -48,12 +48,10 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield w.first_row, w.n_rows, np.concatenate([r for r, _ in found]), (hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights by bucket and intercept after EPOCHS passes over the examples' distinct buckets."""
-    z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    l1 = np.full(BUCKETS + 1, L1)
-    l1[BUCKETS] = 0  # the intercept is not pulled to zero
-    examples = [np.append(x, BUCKETS) for x in examples]
+def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+    """Weights of ``size`` features and intercept after EPOCHS passes over the examples' distinct features."""
+    z, n, l1 = np.zeros(size + 1), np.zeros(size + 1), np.full(size + 1, L1)
+    l1[size] = 0  # the intercept is not pulled to zero
 
     def weights(at):
         zs = z[at]
@@ -62,27 +60,32 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray
     order = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for i in order.permutation(len(examples)):
-            at = examples[i]
+            at = np.append(examples[i], size)
             w = weights(at)
             slope = 1 / (1 + math.exp(-max(-30.0, min(30.0, w.sum())))) - labels[i]
             rate = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / ALPHA
             z[at] += slope - rate * w
             n[at] += slope * slope
-    all_weights = weights(np.arange(BUCKETS + 1))
-    return all_weights[:BUCKETS], float(all_weights[BUCKETS])
+    all_weights = weights(np.arange(size + 1))
+    return all_weights[:size], float(all_weights[size])
 
 
 def _learn(part: pd.DataFrame) -> pd.DataFrame:
     part = part.sort_values(["id", "toxic"])
-    examples = []
+    examples, texts = [], np.zeros(BUCKETS, np.int32)
     for _, n_rows, rows, buckets in features(pa.array(part["text"], pa.large_string())):
         pairs = word_arrays.distinct(rows * BUCKETS + buckets)
-        examples += np.split(pairs % BUCKETS, np.searchsorted(pairs, np.arange(1, n_rows) * BUCKETS))
-    texts = np.bincount(np.concatenate(examples), minlength=BUCKETS)
-    examples = [x[texts[x] >= MIN_TEXTS] for x in examples]
-    weights, intercept = fit_ftrl(examples, part["toxic"].to_numpy(np.float64))
+        found = (pairs % BUCKETS).astype(np.int32)
+        np.add.at(texts, found, 1)
+        examples += np.split(found, np.searchsorted(pairs, np.arange(1, n_rows) * BUCKETS))
+    # Learn on the common buckets only, numbered anew so that the arrays are small.
+    common = np.flatnonzero(texts >= MIN_TEXTS)
+    number = np.full(BUCKETS, -1, np.int32)
+    number[common] = np.arange(len(common))
+    examples = [numbers[numbers >= 0] for numbers in (number[x] for x in examples)]
+    weights, intercept = fit_ftrl(examples, part["toxic"].to_numpy(np.float64), len(common))
     at = np.flatnonzero(weights)
-    return pd.DataFrame({"bucket": np.append(at, -1), "weight": np.append(weights[at], intercept)})
+    return pd.DataFrame({"bucket": np.append(common[at], -1), "weight": np.append(weights[at], intercept)})
 
 
 class ToxicityModel:
