@@ -61,10 +61,13 @@ class LetterModel:
 
 
 def train_letter_model(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> LetterModel:
-    """Count letter triples of documents with a known language; others are left out."""
+    """Count letter triples of documents with a known language; others are left out.
+
+    A text that many documents repeat counts once, so that the sample stays small.
+    """
     known = documents.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     every = max(1, known.count() // TRAINING_TEXTS)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -135,7 +135,8 @@ def train_toxicity(
 
     ``labels`` has the id and a 0/1 label; null labels and ids are left out,
     and an id labelled both ways counts as toxic. At most ``max_rows`` ids are
-    used. Without any labelled text every score is 0.5.
+    used, each with one text: the first in order if documents share the id.
+    Without any labelled text every score is 0.5.
     """
     chosen = (
         labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
@@ -146,7 +147,8 @@ def train_toxicity(
     )
     learners = max(1, -(-chosen.count() // LEARNER_ROWS))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    parts = texts.join(F.broadcast(chosen), "id").withColumn("learner", F.pmod(F.xxhash64("id"), F.lit(learners)))
+    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    parts = examples.withColumn("learner", F.pmod(F.xxhash64("id"), F.lit(learners)))
     learned = parts.groupBy("learner").applyInPandas(_learn, "bucket long, weight double")
     found = learned.groupBy("bucket").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).toPandas()
     if found.empty:

@@ -41,3 +41,11 @@ def test_without_labels_or_documents(spark):
     docs, labels = _tables(spark, 8)
     assert {r["score"] for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.5}
     assert toxicity_scores(docs.limit(0), labels).collect() == []
+
+
+def test_an_id_on_very_many_rows_is_one_example(spark):
+    docs, labels = _tables(spark)
+    once = train_toxicity(docs, labels)
+    repeated = docs.union(docs.where("doc_id = 3").crossJoin(spark.range(3000)).drop("id"))
+    again = train_toxicity(repeated, labels)
+    assert (again.buckets.tolist(), again.intercept) == (once.buckets.tolist(), once.intercept)
