@@ -10,42 +10,39 @@ the report's seed words::
 Plan shape. Reports are a small dimension: they are read once at job start,
 checked, and their seed means are fixed in the job (``TopicSnapshot``).
 When the model (words and vectors) is under a checked byte bound it is
-broadcast once per job or stream, and every partition scores its messages
-in place with numpy: no shuffle, and a very frequent word is a dictionary
-lookup like any other. A larger model is first cut to the words of the
-batch (a distinct with map-side partial aggregation) and the cut broadcast
-if it fits. Past the bound, tokens join the vectors by shuffle with the
-message side salted, so a hot word spreads over many tasks, and one
-aggregation per message (partial on the map side; a message's tokens come
-from one input row) yields n, the ordered scored words, per-report dot sums
-and the vector sum for the norm. Means are never formed: sums give the same
-cosine. Each score depends only on its own message's values (row-wise sums,
-no matrix product), so batching never changes a result.
+broadcast once per job or stream, and every partition looks its messages'
+words up in place: no shuffle, and a very frequent word costs no more than
+any other. Past the bound, tokens join the vectors by shuffle, salted so that
+a hot word spreads over many tasks, and each message gathers its vectors in
+the order of its words. The same code then computes the cosine from them, so
+a score is the same to the last bit whatever the size of the model, the
+partitions and the batches; the store relies on that when it drops repeated
+results. Means are never formed: sums give the same cosine.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kwaal.operators.reports import WORDVEC, active_reports
-from kwaal.session import BROADCAST_LIMIT_BYTES, row_count_at_most
+from kwaal.session import row_count_at_most
 
 log = logging.getLogger("kwaal")
 
 DAMPING = 15.0
 COMMENT_WEIGHT = 0.5
-# Upper bound on the reports and seed words a job accepts; they are plan literals.
-MAX_TOPIC_REPORTS = 1_000
-MAX_SEED_ROWS = 100_000
-# Salt buckets for the shuffle join of tokens to vectors.
-VECTOR_JOIN_SALT = 16
+# Salt buckets for shuffle joins of tokens.
+JOIN_SALT = 16
 
 
 @dataclass(frozen=True)
@@ -84,7 +81,7 @@ def seed_rows(reports: DataFrame, vectors: DataFrame) -> DataFrame:
         ),
     )
     vec = vectors.select(F.col("word").alias("seed"), "vector")
-    return seeds.join(F.broadcast(seeds.select("seed").distinct()).join(vec, "seed"), "seed", "left")
+    return seeds.join(vec.join(seeds.select("seed").distinct(), "seed", "left_semi"), "seed", "left")
 
 
 def seed_mean_vectors(reports: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -112,20 +109,16 @@ def load_topic_snapshot(reports: DataFrame, vectors: DataFrame, strict: bool = F
     """Read the reports once, check their seeds and fix the usable ones.
 
     Reports whose seeds are missing from the vectors, or that have no seeds,
-    are named in the log and skipped (``strict`` raises instead). The reports
-    and their seed vectors are a bounded dimension; the bound is checked.
+    are named in the log and skipped (``strict`` raises instead). Reports are
+    definitions that people write, so their seeds are collected; the session's
+    ``spark.driver.maxResultSize`` bounds their size.
     """
-    rows_df = seed_rows(reports, vectors)
-    if row_count_at_most(rows_df, MAX_SEED_ROWS) is None:
-        raise ValueError(f"more than {MAX_SEED_ROWS} seed words across reports")
-    rows = rows_df.collect()
+    rows = seed_rows(reports, vectors).collect()
     by_report: dict[str, dict] = {}
     for r in rows:
         rep = by_report.setdefault(r["report_id"], {"name": r["name"], "seeds": []})
         if r["seed"] is not None:
             rep["seeds"].append((r["pos"], r["seed"], r["vector"]))
-    if len(by_report) > MAX_TOPIC_REPORTS:
-        raise ValueError(f"more than {MAX_TOPIC_REPORTS} active word-vector reports")
     usable: list[TopicReport] = []
     skipped: dict[str, tuple[str, list[str]]] = {}
     dim = None
@@ -159,92 +152,6 @@ def load_topic_snapshot(reports: DataFrame, vectors: DataFrame, strict: bool = F
     return TopicSnapshot(usable, dim, skipped)
 
 
-def _vector_side(tokens: DataFrame, vectors: DataFrame, snap: TopicSnapshot) -> tuple[DataFrame, bool]:
-    """Vectors of the words in ``tokens``, with their dot product per report.
-
-    Returns the side and whether it is broadcast. The cut to the batch's
-    words is a semi join against the distinct words (partial aggregation
-    makes a hot word cost one row per task).
-    """
-    words = tokens.select("word").filter(F.col("word").isNotNull()).distinct()
-    cut = vectors.join(words, "word", "left_semi")
-    cols = [F.col("word"), F.col("vector")]
-    for i, rep in enumerate(snap.reports):
-        terms = _balanced_sum(
-            [f"CAST(vector[{d}] AS DOUBLE) * {float(x)!r}D" for d, x in enumerate(rep.seed_mean)]
-        )
-        cols.append(F.expr(f"{terms} AS _dot{i}"))
-    side = cut.select(*cols)
-    row_bytes = 64 + 4 * max(snap.dim, 1) + 8 * len(snap.reports)
-    max_rows = max(1, BROADCAST_LIMIT_BYTES // row_bytes)
-    small = row_count_at_most(cut, max_rows) is not None
-    return side, small
-
-
-def message_vector_stats(
-    msgs: DataFrame,
-    keys: list[str],
-    vectors: DataFrame,
-    snap: TopicSnapshot,
-    words_col: str = "message_words",
-) -> DataFrame:
-    """Per message (grouped by ``keys``): n, scored_words, dot sums and vector sums."""
-    tokens = msgs.select(*keys, F.posexplode_outer(words_col).alias("pos", "word"))
-    side, small = _vector_side(tokens, usable_vectors(vectors, snap.dim), snap)
-    if small:
-        joined = tokens.join(F.broadcast(side), "word", "left")
-    else:
-        salt = VECTOR_JOIN_SALT
-        salted_tokens = tokens.withColumn(
-            "_salt", F.pmod(F.xxhash64(*keys, "pos"), F.lit(salt)).cast("int")
-        )
-        salted_side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        joined = salted_tokens.join(salted_side, ["word", "_salt"], "left").drop("_salt")
-    known = F.col("vector").isNotNull()
-    aggs = [
-        F.count("vector").alias("n"),
-        F.sort_array(F.collect_list(F.when(known, F.struct("pos", "word")))).alias("_sw"),
-    ]
-    aggs += [F.expr(f"sum(_dot{i}) AS _dot{i}") for i in range(len(snap.reports))]
-    aggs += [F.expr(f"sum(CAST(vector[{d}] AS DOUBLE)) AS _s{d}") for d in range(snap.dim)]
-    stats = joined.groupBy(*keys).agg(*aggs)
-    return stats.withColumn("scored_words", F.transform("_sw", lambda x: x["word"])).drop("_sw")
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """``a + b + ...`` as a balanced tree, so generated code stays shallow."""
-    if not terms:
-        return "0D"
-    if len(terms) == 1:
-        return terms[0]
-    mid = len(terms) // 2
-    return f"({_balanced_sum(terms[:mid])} + {_balanced_sum(terms[mid:])})"
-
-
-def _norm(dim: int) -> Column:
-    """Euclidean norm of the per-message vector sum, as one SQL expression."""
-    if dim == 0:
-        return F.lit(0.0)
-    terms = _balanced_sum([f"coalesce(_s{d}, 0D) * coalesce(_s{d}, 0D)" for d in range(dim)])
-    return F.expr(f"sqrt({terms})")
-
-
-def cosine_columns(snap: TopicSnapshot) -> list[tuple[str, Column]]:
-    """(report_id, cosine) per usable report over a stats row; 0 for a zero norm."""
-    norm = F.col("_norm")
-    out = []
-    for i, rep in enumerate(snap.reports):
-        seed_norm = rep.norm
-        if seed_norm == 0:
-            cos = F.lit(0.0)
-        else:
-            cos = F.when(
-                norm > 0, F.coalesce(F.col(f"_dot{i}"), F.lit(0.0)) / (norm * F.lit(seed_norm))
-            ).otherwise(F.lit(0.0))
-        out.append((rep.report_id, cos))
-    return out
-
-
 def damp_by_length(cos: Column, n: Column, k: float = DAMPING) -> Column:
     """cos * k n / (k n + 1); 0 when n = 0."""
     kn = F.lit(k) * n.cast("double")
@@ -256,88 +163,25 @@ def weight_comments(score: Column, type_col: Column, weight: float = COMMENT_WEI
     return F.when(type_col == F.lit("comment"), score * F.lit(weight)).otherwise(score)
 
 
-# Largest vocabulary cut (words x dimensions x 8 bytes) scored in place.
+# Largest model (words x dimensions x 4 bytes) that is broadcast.
 IN_PLACE_VOCAB_BYTES = 256 * 1024 * 1024
 
 
 def usable_vectors(vectors: DataFrame, dim: int) -> DataFrame:
     """Vectors of the model's dimension; a null or malformed vector counts as none."""
-    return vectors.filter(F.col("vector").isNotNull() & (F.size("vector") == dim))
-
-
-def _vocabulary_cut(msgs: DataFrame, vectors: DataFrame, words_col: str, dim: int) -> DataFrame:
-    """Vectors of the words that occur in ``msgs`` (semi join on distinct words)."""
-    words = msgs.select(F.explode(words_col).alias("word")).distinct()
-    return usable_vectors(vectors, dim).join(words, "word", "left_semi")
-
-
-def _in_place_scorer(vocab_bc, snap: TopicSnapshot, keys, words_col, type_col, k, weight, with_cosine):
-    """Per-partition scorer over Arrow batches; self-contained so that it pickles by value."""
-    seed = [list(r.seed_mean) for r in snap.reports]
-    seed_norms = [r.norm for r in snap.reports]
-    rids = [r.report_id for r in snap.reports]
-    dim = snap.dim
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        index, mat = vocab_bc.value
-        # Row-wise products and sums only (no matrix product), so a message's
-        # score never depends on which other messages share its batch.
-        S = np.asarray(seed, dtype=np.float64).reshape(len(seed), dim)
-        snorm = np.asarray(seed_norms, dtype=np.float64)
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
-                continue
-            toks = [list(t) if t is not None else [] for t in pdf[words_col]]
-            lens = np.fromiter((len(t) for t in toks), dtype=np.int64, count=m)
-            flat = pd.Series([w for t in toks for w in t], dtype=object)
-            idx = flat.map(index).to_numpy(dtype=np.float64, na_value=np.nan)
-            known = ~np.isnan(idx)
-            owner = np.repeat(np.arange(m), lens)
-            kidx = idx[known].astype(np.int64)
-            n = np.bincount(owner[known], minlength=m)
-            sums = np.zeros((m, dim))
-            dots = np.zeros((m, len(rids)))
-            if len(kidx):
-                # Known tokens are in message order: sum contiguous segments.
-                nz = np.nonzero(n)[0]
-                starts = np.concatenate(([0], np.cumsum(n[nz])[:-1]))
-                sums[nz] = np.add.reduceat(mat[kidx], starts, axis=0)
-                for r in range(len(rids)):
-                    dots[:, r] = (sums * S[r]).sum(axis=1)
-            norm = np.sqrt((sums * sums).sum(axis=1))
-            denom = norm[:, None] * snorm[None, :]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cos = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-            kn = k * n[:, None].astype(np.float64)
-            score = np.where(n[:, None] > 0, cos * kn / (kn + 1.0), 0.0)
-            comment = (pdf[type_col] == "comment").fillna(False).to_numpy(dtype=bool)
-            score = np.where(comment[:, None], score * weight, score)
-            flat_known = flat[known].tolist()
-            scored = []
-            pos = 0
-            for cnt in n:
-                scored.append(flat_known[pos:pos + cnt])
-                pos += cnt
-            out = {c: np.repeat(pdf[c].to_numpy(), len(rids)) for c in keys}
-            out["n"] = np.repeat(n.astype(np.int32), len(rids))
-            out["scored_words"] = [w for w in scored for _ in rids]
-            out["report_id"] = rids * m
-            out["score"] = score.reshape(-1)
-            if with_cosine:
-                out["cosine"] = cos.reshape(-1)
-            yield pd.DataFrame(out)
-
-    return run
-
-
-def _broadcast_vocabulary(spark, rows, dim: int):
-    words = [r["word"] for r in rows]
-    mat = np.asarray([r["vector"] for r in rows], dtype=np.float64).reshape(len(words), dim)
-    return spark.sparkContext.broadcast(({w: i for i, w in enumerate(words)}, mat))
+    usable = vectors.filter(F.col("vector").isNotNull() & (F.size("vector") == dim))
+    return usable.select("word", F.col("vector").cast("array<float>").alias("vector"))
+
+
+def _broadcast_if_small(vectors: DataFrame, dim: int):
+    """Broadcast word index and float matrix of ``vectors``; None past the bound."""
+    max_rows = IN_PLACE_VOCAB_BYTES // (4 * max(dim, 1) + 64)
+    if row_count_at_most(vectors, max_rows) is None:
+        return None
+    table = vectors.toArrow()
+    matrix = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), dim)
+    index = {word: i for i, word in enumerate(table["word"].to_pylist())}
+    return vectors.sparkSession.sparkContext.broadcast((index, matrix))
 
 
 def attach_model(snap: TopicSnapshot, vectors: DataFrame) -> TopicSnapshot:
@@ -346,32 +190,74 @@ def attach_model(snap: TopicSnapshot, vectors: DataFrame) -> TopicSnapshot:
     Every later ``score_messages`` with this snapshot reuses the broadcast
     instead of collecting the vectors again (a stream scores many batches).
     """
-    if not snap.reports or snap.model is not None:
-        return snap
-    max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
-    model = usable_vectors(vectors, snap.dim)
-    if row_count_at_most(model, max_rows) is not None:
-        spark = vectors.sparkSession
-        snap.model = _broadcast_vocabulary(spark, model.select("word", "vector").collect(), snap.dim)
+    if snap.reports and snap.model is None:
+        snap.model = _broadcast_if_small(usable_vectors(vectors, snap.dim), snap.dim)
     return snap
 
 
-def _score_in_place(msgs, snap, vectors, group, words_col, type_col, k, weight, with_cosine, vocab_bc):
-    spark = msgs.sparkSession
-    fields = [msgs.schema[c] for c in group]
-    schema = T.StructType(
-        fields
-        + [
-            T.StructField("n", T.IntegerType()),
-            T.StructField("scored_words", T.ArrayType(T.StringType())),
-            T.StructField("report_id", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-        + ([T.StructField("cosine", T.DoubleType())] if with_cosine else [])
-    )
-    cols = list(dict.fromkeys(group + [words_col]))
-    run = _in_place_scorer(vocab_bc, snap, group, words_col, type_col, k, weight, with_cosine)
-    return msgs.select(*cols).mapInPandas(run, schema)
+def salted_join(msgs: DataFrame, keys: list[str], words_col: str, words: DataFrame) -> DataFrame:
+    """Every token of ``msgs`` (``keys``, ``pos``, ``word``) with the columns of ``words``, by a shuffle.
+
+    Only words that occur are kept, and the tokens are salted, so that a very
+    frequent word spreads over many tasks.
+    """
+    tokens = msgs.select(*keys, F.posexplode_outer(words_col).alias("pos", "word"))
+    cut = words.join(tokens.select("word").filter(F.col("word").isNotNull()).distinct(), "word", "left_semi")
+    salt = F.pmod(F.xxhash64(*keys, "pos"), F.lit(JOIN_SALT)).cast("int")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALT - 1)))
+    return tokens.withColumn("_salt", salt).join(cut.withColumn("_salt", salts), ["word", "_salt"], "left").drop("_salt")
+
+
+def _known_words(
+    msgs: DataFrame, vectors: DataFrame, dim: int, keys: list[str], words_col: str, model
+) -> tuple[DataFrame, Callable[[pd.DataFrame], tuple[list, np.ndarray]]]:
+    """Messages, and what reads their known words and those words' vectors from a batch of them.
+
+    The vectors come from the broadcast ``model``, or by a shuffle where there
+    is none; either way they stand in the order of the words.
+    """
+    if model is not None:
+
+        def look_up(batch: pd.DataFrame) -> tuple[list, np.ndarray]:
+            index, matrix = model.value
+            words = [[w for w in (t if t is not None else ()) if w in index] for t in batch[words_col]]
+            return words, matrix[[index[w] for t in words for w in t]].astype(np.float64)
+
+        return msgs.select(*dict.fromkeys([*keys, words_col])), look_up
+
+    tokens = salted_join(msgs, keys, words_col, usable_vectors(vectors, dim))
+    known = F.when(F.col("vector").isNotNull(), F.struct("pos", "word", "vector"))
+    found = tokens.groupBy(*keys).agg(F.sort_array(F.collect_list(known)).alias("_known"))
+
+    def unpack(batch: pd.DataFrame) -> tuple[list, np.ndarray]:
+        words = [list(t) for t in batch["_words"]]
+        return words, np.concatenate([np.zeros(0), *batch["_vectors"]]).reshape(sum(map(len, words)), dim)
+
+    return found.select(*keys, F.col("_known.word").alias("_words"), F.flatten("_known.vector").alias("_vectors")), unpack
+
+
+def _sums(vectors: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sum of each message's ``n`` vectors, which follow each other in ``vectors``.
+
+    Added row by row in the order of the words, so that a message's sum is the
+    same to the last bit in whatever batch it stands.
+    """
+    sums = np.zeros((len(n), vectors.shape[1]))
+    some = np.flatnonzero(n)
+    if len(some):
+        sums[some] = np.add.reduceat(vectors, (np.cumsum(n) - n)[some], axis=0)
+    return sums
+
+
+def _cosines(sums: np.ndarray, reports: list[TopicReport]) -> np.ndarray:
+    """Cosine of each message (row) to each report; 0 where a mean is zero."""
+    norms = np.sqrt((sums * sums).sum(axis=1))
+    out = np.zeros((len(sums), len(reports)))
+    for i, report in enumerate(reports):
+        # Row-wise sums, not a matrix product, whose rounding depends on the batch.
+        both = norms * report.norm
+        np.divide((sums * np.asarray(report.seed_mean)).sum(axis=1), both, out=out[:, i], where=both > 0)
+    return out
 
 
 def score_messages(
@@ -392,86 +278,43 @@ def score_messages(
     still get a row, with score 0.
     """
     group = list(dict.fromkeys(keys + [type_col]))
-    if not snap.reports:
-        cols = [
-            F.lit(None).cast("int").alias("n"),
-            F.lit(None).cast("array<string>").alias("scored_words"),
-            F.lit(None).cast("string").alias("report_id"),
-            F.lit(None).cast("double").alias("score"),
+    found = T.StructType(
+        [msgs.schema[c] for c in group]
+        + [
+            T.StructField("n", T.IntegerType()),
+            T.StructField("scored_words", T.ArrayType(T.StringType())),
+            T.StructField("report_id", T.StringType()),
+            T.StructField("cosine", T.DoubleType()),
         ]
-        if with_cosine:
-            cols.append(F.lit(None).cast("double").alias("cosine"))
-        return msgs.select(*group, *cols).limit(0)
-    if snap.reports:
-        # In place when the model, or else its cut to the batch's words, is
-        # under the broadcast bound. The whole model is checked first: it is
-        # independent of the messages, so they are not evaluated twice.
-        vocab_bc = attach_model(snap, vectors).model
-        if vocab_bc is None:
-            max_rows = max(1, IN_PLACE_VOCAB_BYTES // (8 * max(snap.dim, 1) + 64))
-            cut = _vocabulary_cut(msgs, vectors, words_col, snap.dim)
-            if row_count_at_most(cut, max_rows) is not None:
-                vocab_bc = _broadcast_vocabulary(
-                    msgs.sparkSession, cut.select("word", "vector").collect(), snap.dim
-                )
-        if vocab_bc is not None:
-            return _score_in_place(
-                msgs, snap, vectors, group, words_col, type_col, k, comment_weight, with_cosine, vocab_bc
-            )
-    stats = message_vector_stats(msgs, group, vectors, snap, words_col)
-    stats = stats.withColumn("_norm", _norm(snap.dim))
-    results = []
-    for rid, cos in cosine_columns(snap):
-        score = weight_comments(damp_by_length(cos, F.col("n"), k), F.col(type_col), comment_weight)
-        fields = [F.lit(rid).alias("report_id"), score.alias("score")]
-        if with_cosine:
-            fields.append(cos.alias("cosine"))
-        results.append(F.struct(*fields))
-    cols = [*[F.col(c) for c in group], "n", "scored_words"]
-    if not results:
-        schema = "struct<report_id:string,score:double" + (",cosine:double>" if with_cosine else ">")
-        return stats.select(*cols, F.lit(None).cast(schema).alias("_r")).filter(F.lit(False)).select(
-            *group, "n", "scored_words", "_r.*"
-        )
-    return stats.select(*cols, F.explode(F.array(*results)).alias("_r")).select(
-        *group, "n", "scored_words", "_r.*"
     )
+    if snap.reports:
+        model = attach_model(snap, vectors).model
+        rows, read = _known_words(msgs, vectors, snap.dim, group, words_col, model)
+        reports = snap.reports
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                words, known = read(batch)
+                n = np.array([len(w) for w in words], np.int64)
+                out = {c: np.repeat(batch[c].to_numpy(), len(reports)) for c in group}
+                out["n"] = np.repeat(n.astype(np.int32), len(reports))
+                out["scored_words"] = [w for w in words for _ in reports]
+                out["report_id"] = [r.report_id for r in reports] * len(batch)
+                out["cosine"] = _cosines(_sums(known, n), reports).reshape(-1)
+                yield pd.DataFrame(out)
+
+        compared = rows.mapInPandas(compare, found)
+    else:
+        compared = msgs.sparkSession.createDataFrame([], found)
+    score = weight_comments(damp_by_length(F.col("cosine"), F.col("n"), k), F.col(type_col), comment_weight)
+    cosine = ["cosine"] if with_cosine else []
+    return compared.select(*group, "n", "scored_words", "report_id", score.alias("score"), *cosine)
 
 
 # Largest word set broadcast for the vocabulary filter.
 IN_PLACE_WORDS = 2_000_000
 
 
-def _known_words_mapper(words_bc, keys, words_col, with_mean: bool, dim: int):
-    """Per-partition filter to known words (and their mean); pickles by value."""
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        vocab = words_bc.value
-        index, mat = vocab if with_mean else (vocab, None)
-        for pdf in batches:
-            scored = [
-                [w for w in (t if t is not None else []) if w in index] for t in pdf[words_col]
-            ]
-            out = {c: pdf[c].to_numpy() for c in keys}
-            out["scored_words"] = scored
-            out["n"] = np.fromiter((len(x) for x in scored), dtype=np.int32, count=len(scored))
-            frame = pd.DataFrame(out)
-            if with_mean:
-                keep = frame["n"].to_numpy() > 0
-                frame = frame[keep]
-                means = []
-                for words in frame["scored_words"]:
-                    idx = np.fromiter((index[w] for w in words), dtype=np.int64, count=len(words))
-                    means.append(np.add.reduce(mat[idx], axis=0) / len(words))
-                frame = frame[list(keys)].assign(mean=[m.tolist() for m in means])
-            yield frame
-
-    return run
-
-
 def vocabulary_filter(msgs: DataFrame, vectors: DataFrame, keys: list[str], words_col: str = "message_words") -> DataFrame:
     """Tokens that have a vector, in order with repeats: keys, scored_words, n.
 
@@ -479,54 +322,35 @@ def vocabulary_filter(msgs: DataFrame, vectors: DataFrame, keys: list[str], word
     filters its own messages (no shuffle); otherwise tokens are joined to the
     words and regrouped per message.
     """
-    spark = msgs.sparkSession
     words = vectors.select("word").distinct()
     if row_count_at_most(words, IN_PLACE_WORDS) is not None:
-        words_bc = spark.sparkContext.broadcast({r["word"] for r in words.collect()})
-        fields = [msgs.schema[c] for c in keys]
-        schema = T.StructType(
-            fields
-            + [
-                T.StructField("scored_words", T.ArrayType(T.StringType())),
-                T.StructField("n", T.IntegerType()),
-            ]
-        )
-        run = _known_words_mapper(words_bc, keys, words_col, False, 0)
-        return msgs.select(*keys, words_col).mapInPandas(run, schema)
-    tokens = msgs.select(*keys, F.posexplode_outer(words_col).alias("pos", "word"))
-    cut = vectors.select("word").join(
-        tokens.select("word").filter(F.col("word").isNotNull()).distinct(), "word", "left_semi"
-    ).select("word", F.lit(True).alias("_known"))
-    # Salt the token side so that a very frequent word spreads over many tasks.
-    salt = VECTOR_JOIN_SALT
-    salted_tokens = tokens.withColumn("_salt", F.pmod(F.xxhash64(*keys, "pos"), F.lit(salt)).cast("int"))
-    salted_cut = cut.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    joined = salted_tokens.join(salted_cut, ["word", "_salt"], "left").drop("_salt")
-    out = joined.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_known"), F.struct("pos", "word")))).alias("_sw")
-    )
-    return out.select(
-        *keys,
-        F.transform("_sw", lambda x: x["word"]).alias("scored_words"),
-        F.size("_sw").cast("int").alias("n"),
-    )
+        known = msgs.sparkSession.sparkContext.broadcast(set(words.toArrow()["word"].to_pylist()))
+
+        @F.arrow_udf("array<string>")
+        def known_words(lists: pa.Array) -> pa.Array:
+            return pa.array([[w for w in t or () if w in known.value] for t in lists.to_pylist()], pa.list_(pa.string()))
+
+        out = msgs.select(*keys, known_words.asNondeterministic()(words_col).alias("scored_words"))
+    else:
+        tokens = salted_join(msgs, keys, words_col, words.withColumn("_known", F.lit(True)))
+        kept = F.collect_list(F.when(F.col("_known"), F.struct("pos", "word")))
+        out = tokens.groupBy(*keys).agg(F.sort_array(kept)["word"].alias("scored_words"))
+    return out.withColumn("n", F.size("scored_words"))
 
 
 def message_mean_vectors(
     msgs: DataFrame, vectors: DataFrame, keys: list[str], snap: TopicSnapshot, words_col: str = "message_words"
 ) -> DataFrame:
-    """Mean vector (double) over each message's known tokens; none without known tokens.
-
-    Uses the broadcast model in place when it is under the bound, else one
-    per-message aggregation of the joined token vectors.
-    """
-    bare = TopicSnapshot([TopicReport("", "", tuple([0.0] * snap.dim))], snap.dim)
-    model = attach_model(bare, vectors).model
-    if model is not None:
-        fields = [msgs.schema[c] for c in keys]
-        schema = T.StructType(fields + [T.StructField("mean", T.ArrayType(T.DoubleType()))])
-        run = _known_words_mapper(model, keys, words_col, True, snap.dim)
-        return msgs.select(*keys, words_col).mapInPandas(run, schema)
-    stats = message_vector_stats(msgs, keys, vectors, TopicSnapshot([], snap.dim), words_col).filter(F.col("n") > 0)
-    mean = F.expr("array(" + ", ".join(f"_s{d} / n" for d in range(snap.dim)) + ")")
-    return stats.select(*keys, mean.alias("mean"))
+    """Mean vector (double) over each message's known tokens; none without known tokens."""
+    model = snap.model or _broadcast_if_small(usable_vectors(vectors, snap.dim), snap.dim)
+    rows, read = _known_words(msgs, vectors, snap.dim, keys, words_col, model)
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, known = read(batch)
+            n = np.array([len(w) for w in words], np.int64)
+            means = _sums(known, n)[n > 0] / n[n > 0, None]
+            yield batch.loc[n > 0, keys].assign(mean=list(means))
+
+    schema = T.StructType([*(msgs.schema[c] for c in keys), T.StructField("mean", T.ArrayType(T.DoubleType()))])
+    return rows.mapInPandas(average, schema)

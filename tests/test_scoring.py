@@ -60,6 +60,25 @@ def test_relational_path_matches_in_place(spark, vectors, reports, monkeypatch):
         assert out[k] == pytest.approx(want, abs=1e-6)
 
 
+def test_scores_are_the_same_bits_for_any_model_size_and_partitioning(spark, sf001, monkeypatch):
+    vectors = spark.read.parquet(f"{sf001}/vectors.parquet")
+    reports = spark.read.parquet(f"{sf001}/reports.parquet")
+    msgs = spark.read.parquet(f"{sf001}/stored_messages.parquet").select(
+        "_id", F.col("metadata.message_words").alias("message_words"), F.col("metadata.type").alias("type")
+    )
+
+    def scores(partitions):
+        snap = scoring.load_topic_snapshot(reports, vectors)
+        found = scoring.score_messages(msgs.repartition(partitions), snap, vectors, ["_id"], with_cosine=True)
+        return sorted((r["_id"], r["report_id"], r["score"], r["cosine"], tuple(r["scored_words"])) for r in found.collect())
+
+    in_place = scores(1)
+    assert len(in_place) > 100 and scores(7) == in_place
+    monkeypatch.setattr(scoring, "IN_PLACE_VOCAB_BYTES", 0)
+    assert scores(1) == in_place
+    assert scores(5) == in_place
+
+
 def test_seed_check_names_unknown_words_once(spark, vectors, reports):
     got = {r["name"]: (r["status"], r["unknown_seeds"]) for r in seed_vocabulary_check(reports, vectors).collect()}
     assert got == {"r": ("ok", []), "unknown": ("unknown_seeds", ["Ziek"]), "empty": ("no_seeds", [])}
