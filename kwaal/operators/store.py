@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kwaal.functions.hashing import object_id
 from kwaal.operators.ingest import TIER_STORED, arrival_order
-from kwaal.schemas import METADATA, RESULTS, STORE_COLUMNS
+from kwaal.schemas import MESSAGE, METADATA, RESULTS, STORE_COLUMNS
 
 BODY_COLUMNS = [
     "_id",
@@ -66,7 +67,7 @@ def sort_results(col: Column) -> Column:
 
 def stored_rows(stored_docs: DataFrame) -> DataFrame:
     """Stored documents as merge input: flat, arriving before everything else."""
-    return flatten_messages(stored_docs).withColumn("_order", arrival_order(TIER_STORED))
+    return flatten_messages(stored_docs).select(*STORE_COLUMNS, arrival_order(TIER_STORED).alias("_order"))
 
 
 def incoming_rows(flat: DataFrame, order: Column | None = None) -> DataFrame:
@@ -84,20 +85,30 @@ def incoming_rows(flat: DataFrame, order: Column | None = None) -> DataFrame:
     return df.select(*STORE_COLUMNS, "_order")
 
 
-def merge_store(rows: DataFrame) -> DataFrame:
-    """Merge rows (flat store columns + ``_order``) into one row per url."""
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """Merge rows (flat store columns + ``_order``) into one such row per url.
+
+    The result can be merged again with later or earlier rows, in any order.
+    """
     body = F.struct(*[F.col(c) for c in BODY_COLUMNS])
     merged = rows.groupBy("url").agg(
         F.min_by(body, F.col("_order")).alias("_b"),
         F.collect_set(F.coalesce(F.col("reports"), F.array().cast(RESULTS))).alias("_r"),
+        F.min("_order").alias("_order"),
     )
     return merged.select(
         "url",
         *[F.col(f"_b.{c}").alias(c) for c in BODY_COLUMNS],
         sort_results(F.array_distinct(F.flatten("_r"))).alias("reports"),
+        "_order",
     )
 
 
+def merge_store(rows: DataFrame) -> DataFrame:
+    """Merge rows (flat store columns + ``_order``) into the store: one row per url."""
+    return merge_rows(rows).drop("_order")
+
+
 def upsert_messages(stored_docs: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge incoming flat rows (with ``_order``) into the stored documents.
 
@@ -206,9 +217,15 @@ def top_k_by_score(flat: DataFrame, report_id: str, k: int = 20) -> DataFrame:
 
 
 def messages_by_date(flat: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows with start <= date < end (UTC instants); null dates never match."""
+    """Rows with start <= date < end (UTC instants); null dates never match.
+
+    Where ``flat`` has the ``day`` of a store snapshot, only the folders of the
+    days in question are read.
+    """
     s = F.to_timestamp(F.lit(start))
     e = F.to_timestamp(F.lit(end))
+    if "day" in flat.columns:
+        flat = flat.filter(F.col("day").between(utc_day(s), utc_day(e)))
     return flat.filter((F.col("date") >= s) & (F.col("date") < e)).select("_id", "url", "date")
 
 
@@ -255,25 +272,28 @@ def daily_topic_share(flat: DataFrame, report_id: str, threshold: float = 0.5) -
     )
 
 
+def by_day(df: DataFrame, date: Column) -> DataFrame:
+    """``df`` with its UTC ``day``, each day's rows in few tasks, so that it is written as few files.
+
+    Adaptive execution splits large days again.
+    """
+    return df.withColumn("day", utc_day(date)).hint("rebalance", F.col("day"))
+
+
 def write_store(flat: DataFrame, path: str) -> None:
     """Write a store snapshot as nested documents, partitioned by UTC day.
 
     Each run writes a new folder; the snapshot being read is never
     overwritten. Day partitions let date-range reads prune files.
     """
-    nest_messages(flat).withColumn("day", utc_day(F.col("metadata.date"))).write.mode(
-        "errorifexists"
-    ).partitionBy("day").parquet(path)
+    docs = by_day(nest_messages(flat), F.col("metadata.date"))
+    docs.write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
 def read_store(spark, path: str) -> DataFrame:
-    """Read a snapshot written by :func:`write_store` (nested documents)."""
-    from kwaal.schemas import MESSAGE
-
-    from pyspark.sql import types as T
-
+    """Read a snapshot written by :func:`write_store`: nested documents and their ``day``."""
     schema = T.StructType(MESSAGE.fields + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).parquet(path).drop("day")
+    return spark.read.schema(schema).parquet(path)
 
 
 def _high_results(report_id: str, threshold: float) -> Column:

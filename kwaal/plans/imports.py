@@ -14,6 +14,7 @@ Rejected input rows are set aside with a reason instead of being dropped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 
 from kwaal.functions.ranking import global_row_number
 from kwaal.operators import ingest
+from kwaal.operators.live_store import LiveStore
 from kwaal.operators.scoring import TopicSnapshot, attach_model, load_topic_snapshot
 from kwaal.operators.sentiment import sentiment_reports
 from kwaal.operators.store import incoming_rows, merge_store, stored_rows
 from kwaal.plans.prepare import analysis_results, prepare_messages
 from kwaal.schemas import FLAT_MESSAGE_COLUMNS, STORE_COLUMNS
 from kwaal.sources.archive import sample_every_nth
+from kwaal.sources.landing import read_landing
 from kwaal.sources.status_feed import NL_BOX, filter_bbox, parse_status_feed
 
 WRITE_BATCH = 100
@@ -73,18 +76,13 @@ def result_merge_rows(results: DataFrame) -> DataFrame:
     return results.select(*cols, order)
 
 
-def score_and_merge(
-    normalised: DataFrame,
-    stored_docs: DataFrame,
-    analyses: Analyses,
-    secret: str,
-    mode: str = "literal",
-    lang: str = "nl",
+def analysed_rows(
+    normalised: DataFrame, analyses: Analyses, secret: str, mode: str = "literal", lang: str = "nl"
 ) -> tuple[DataFrame, DataFrame]:
-    """Prepare, analyse and merge normalised rows (with ``_order``) into the store.
+    """Prepare and analyse normalised rows (with ``_order``): (merge rows, prepared rows).
 
-    Returns (store, prepared). ``prepared`` is persisted: the bodies and
-    every analysis read it, so the text work runs once.
+    ``prepared`` is persisted: the bodies and every analysis read it, so the
+    text work runs once. The caller unpersists it.
     """
     prepared = (
         prepare_messages(normalised, secret, lang=lang, mode=mode)
@@ -95,8 +93,7 @@ def score_and_merge(
         prepared, ["_row", "url"], analyses.topics, analyses.vectors, analyses.sentiment_ids, analyses.lexicon
     )
     bodies = incoming_rows(prepared.select(*FLAT_MESSAGE_COLUMNS, "message_words", "_order"))
-    rows = stored_rows(stored_docs).unionByName(bodies).unionByName(result_merge_rows(results))
-    return merge_store(rows), prepared
+    return bodies.unionByName(result_merge_rows(results)), prepared
 
 
 def latest_per_write_batch(prepared: DataFrame, batch_size: int = WRITE_BATCH) -> DataFrame:
@@ -189,9 +186,22 @@ def run_import(
 ) -> ImportResult:
     """Merge any number of (messages, quarantine) sources into the store in one run."""
     msgs = ingest.union_sources(*[m for m, _ in sources])
-    quarantine = None
-    for _, q in sources:
-        q = q.select(*QUARANTINE_COLUMNS)
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
-    store, prepared = score_and_merge(msgs, stored_docs, analyses, secret, mode)
-    return ImportResult(store, quarantine, prepared)
+    quarantine = reduce(DataFrame.unionByName, (q.select(*QUARANTINE_COLUMNS) for _, q in sources))
+    rows, prepared = analysed_rows(msgs, analyses, secret, mode)
+    return ImportResult(merge_store(stored_rows(stored_docs).unionByName(rows)), quarantine, prepared)
+
+
+def import_landing(landing: str, store: LiveStore, analyses: Analyses, secret: str, name: str) -> DataFrame:
+    """Import a folder of CSV exports, tweet archives and feed files into a live store in one run.
+
+    Files are told apart by their names. The import is written under ``name``,
+    so running it again changes nothing. Returns the rejected rows with reasons.
+    """
+    read = {"export": export_source, "archive": archive_source, "feed": feed_source}
+    sources = [read[kind](rows) for kind, rows in read_landing(store.spark, landing).items()]
+    if not sources:
+        return store.spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'position' else 'string'}" for c in QUARANTINE_COLUMNS))
+    rows, prepared = analysed_rows(ingest.union_sources(*[m for m, _ in sources]), analyses, secret)
+    store.write(rows, name)
+    prepared.unpersist()
+    return reduce(DataFrame.unionByName, (q.select(*QUARANTINE_COLUMNS) for _, q in sources))

@@ -1,7 +1,7 @@
 """A landing folder holding files of several kinds, picked by file extension.
 
-CSV exports (``*.csv``) and tweet archives (``*.jsonl.gz``) can land side by
-side; each kind is read by its own reader in one run and all of them feed the
+CSV exports (``*.csv``), tweet archives (``*.jsonl.gz``) and files of the live
+feed (``*.parquet``) can land side by side; each kind is read by its own reader in one run and all of them feed the
 same import. Files are selected with a name glob, so no file is opened by the
 wrong reader.
 """
@@ -12,10 +12,11 @@ from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kwaal.schemas import STATUS_FEED
 from kwaal.sources.export_csv import read_csv_export
 from kwaal.sources.files import read_text_lines
 
-KINDS = {"export": "*.csv", "archive": "*.jsonl.gz"}
+KINDS = {"export": "*.csv", "archive": "*.jsonl.gz", "feed": "*.parquet"}
 
 
 def kinds_present(spark: SparkSession, root: str) -> set[str]:
@@ -34,7 +35,7 @@ def kinds_present(spark: SparkSession, root: str) -> set[str]:
 
 
 def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Raw rows of every kind present under ``root``: export rows and archive lines.
+    """Raw rows of every kind present under ``root``: export rows, archive lines and feed rows.
 
     ``source_file`` is the path relative to ``root``. Kinds without files are
     left out of the result.
@@ -45,4 +46,7 @@ def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         out["export"] = read_csv_export(spark, root, root=root, glob=KINDS["export"])
     if "archive" in present:
         out["archive"] = read_text_lines(spark, root, root=root, glob=KINDS["archive"])
+    if "feed" in present:
+        reader = spark.read.schema(STATUS_FEED).option("pathGlobFilter", KINDS["feed"])
+        out["feed"] = reader.option("recursiveFileLookup", "true").parquet(root)
     return out
