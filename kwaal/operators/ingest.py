@@ -94,7 +94,11 @@ def archive_messages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def normalize_status(parsed: DataFrame) -> DataFrame:
-    """Parsed feed rows of kind status -> messages (source live_twitter)."""
+    """Parsed feed rows of kind status -> messages (source live_twitter).
+
+    They arrive by landing time, then file and, where there is one, ``line_no``.
+    """
+    line = F.col("line_no") if "line_no" in parsed.columns else None
     return parsed.filter(F.col("kind") == "status").select(
         "feed_file",
         "landed_at",
@@ -106,7 +110,7 @@ def normalize_status(parsed: DataFrame) -> DataFrame:
         locale_of(F.col("lang")).alias("lang"),
         F.col("text").alias("message"),
         F.col("user_name").alias("author"),
-        arrival_order(TIER_FEED, F.unix_micros(F.col("landed_at")), F.col("feed_file")).alias(
+        arrival_order(TIER_FEED, F.unix_micros(F.col("landed_at")), F.col("feed_file"), line).alias(
             "_order"
         ),
     )

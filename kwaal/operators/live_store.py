@@ -31,7 +31,8 @@ class LiveStore:
     Writes are in ``changes/<writer>/<batch>/<attempt>``; every writer numbers its
     batches upwards. Snapshots are in ``snapshots/<number>/<attempt>``, each with
     its ``rows`` by UTC day and the last batch of every writer that it holds
-    (``writers``). Clearing away old folders is left to whoever runs the store.
+    (``writers``). Urls of deleted messages, and nothing else of them, are kept in
+    ``deleted``. Clearing away old folders is left to whoever runs the store.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,6 +42,13 @@ class LiveStore:
         """Add merge rows (flat store columns and ``_order``); writing a batch again changes nothing."""
         rows.select(*STORE_COLUMNS, "_order").write.parquet(f"{self.root}/changes/{writer}/{batch}/{uuid4().hex}")
 
+    def delete(self, urls: DataFrame) -> None:
+        """Take the messages of these urls (column ``url``) out, and keep them out when they arrive again.
+
+        The next snapshot holds nothing of them; earlier folders do until they are cleared away.
+        """
+        urls.select(F.col("url").cast("string")).dropna().distinct().write.parquet(f"{self.root}/deleted/{uuid4().hex}")
+
     def messages(self) -> DataFrame:
         """The store as it stands: one flat row per url."""
         snapshot, _, new = self._state()
@@ -49,7 +57,7 @@ class LiveStore:
     def compact(self) -> DataFrame:
         """Fold all finished writes into a new snapshot; returns the snapshot: flat rows with their ``day``."""
         snapshot, held, new = self._state()
-        if new or snapshot is None:
+        if new or snapshot is None or self._finished("deleted/*"):
             number = int(snapshot.split("/")[0]) + 1 if snapshot else 0
             rows = by_day(merge_rows(self._rows(snapshot, new)), F.col("date"))
             snapshot = f"{number:09}/{uuid4().hex}"
@@ -82,8 +90,9 @@ class LiveStore:
 
     def _rows(self, snapshot: str | None, new: list[tuple[str, str, str]]) -> DataFrame:
         rows = self._snapshot(snapshot).drop("day") if snapshot else self.spark.createDataFrame([], MERGE_ROWS)
-        if not new:
-            return rows
-        return rows.unionByName(
-            self.spark.read.schema(MERGE_ROWS).parquet(*(f"{self.root}/changes/{'/'.join(w)}" for w in new))
-        )
+        if new:
+            written = (f"{self.root}/changes/{'/'.join(w)}" for w in new)
+            rows = rows.unionByName(self.spark.read.schema(MERGE_ROWS).parquet(*written))
+        if deleted := [f"{self.root}/{'/'.join(names)}" for names in self._finished("deleted/*")]:
+            rows = rows.join(self.spark.read.schema("url string").parquet(*deleted), "url", "left_anti")
+        return rows

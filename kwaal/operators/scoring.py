@@ -249,7 +249,7 @@ def _sums(vectors: np.ndarray, n: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _cosines(sums: np.ndarray, reports: list[TopicReport]) -> np.ndarray:
+def cosines(sums: np.ndarray, reports: list[TopicReport]) -> np.ndarray:
     """Cosine of each message (row) to each report; 0 where a mean is zero."""
     norms = np.sqrt((sums * sums).sum(axis=1))
     out = np.zeros((len(sums), len(reports)))
@@ -300,7 +300,7 @@ def score_messages(
                 out["n"] = np.repeat(n.astype(np.int32), len(reports))
                 out["scored_words"] = [w for w in words for _ in reports]
                 out["report_id"] = [r.report_id for r in reports] * len(batch)
-                out["cosine"] = _cosines(_sums(known, n), reports).reshape(-1)
+                out["cosine"] = cosines(_sums(known, n), reports).reshape(-1)
                 yield pd.DataFrame(out)
 
         compared = rows.mapInPandas(compare, found)

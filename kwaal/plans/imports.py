@@ -29,7 +29,7 @@ from kwaal.operators.store import incoming_rows, merge_store, stored_rows
 from kwaal.plans.prepare import analysis_results, prepare_messages
 from kwaal.schemas import FLAT_MESSAGE_COLUMNS, STORE_COLUMNS
 from kwaal.sources.archive import sample_every_nth
-from kwaal.sources.landing import read_landing
+from kwaal.sources.landing import read_landing, skipped_files
 from kwaal.sources.status_feed import NL_BOX, filter_bbox, parse_status_feed
 
 WRITE_BATCH = 100
@@ -160,7 +160,8 @@ def feed_source(
     With ``box`` only statuses in the box pass; with ``raw_lang`` only statuses
     whose raw language code equals it.
     """
-    parsed = parse_status_feed(feed, keep_payload=True)
+    lines = ["line_no"] if "line_no" in feed.columns else []
+    parsed = parse_status_feed(feed, ["payload", *lines])
     statuses = parsed.filter(F.col("kind") == "status").drop("payload")
     if box is not None:
         statuses = filter_bbox(statuses, box)
@@ -170,7 +171,7 @@ def feed_source(
     rejected = parsed.filter(F.col("kind") != "status").select(
         F.lit("feed").alias("source"),
         F.col("feed_file").alias("source_file"),
-        F.unix_micros("landed_at").alias("position"),
+        (F.col("line_no") if lines else F.unix_micros("landed_at")).alias("position"),
         F.col("payload").alias("raw"),
         F.when(F.col("kind") == "invalid", F.lit("invalid")).otherwise(F.lit("notice")).alias("reason"),
     )
@@ -191,17 +192,26 @@ def run_import(
     return ImportResult(merge_store(stored_rows(stored_docs).unionByName(rows)), quarantine, prepared)
 
 
-def import_landing(landing: str, store: LiveStore, analyses: Analyses, secret: str, name: str) -> DataFrame:
-    """Import a folder of CSV exports, tweet archives and feed files into a live store in one run.
+def import_landing(
+    landing: str | list[str], store: LiveStore, analyses: Analyses, secret: str, name: str
+) -> DataFrame:
+    """Import CSV exports, tweet archives and feed files into a live store in one run.
 
-    Files are told apart by their names. The import is written under ``name``,
-    so running it again changes nothing. Returns the rejected rows with reasons.
+    ``landing`` is a folder or a list of files; file names tell the kinds apart.
+    The import is written under ``name``, so running it again changes nothing.
+    Returns the rejected rows and the skipped files, with reasons.
     """
     read = {"export": export_source, "archive": archive_source, "feed": feed_source}
     sources = [read[kind](rows) for kind, rows in read_landing(store.spark, landing).items()]
-    if not sources:
-        return store.spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'position' else 'string'}" for c in QUARANTINE_COLUMNS))
-    rows, prepared = analysed_rows(ingest.union_sources(*[m for m, _ in sources]), analyses, secret)
-    store.write(rows, name)
-    prepared.unpersist()
-    return reduce(DataFrame.unionByName, (q.select(*QUARANTINE_COLUMNS) for _, q in sources))
+    skipped = skipped_files(store.spark, landing).select(
+        F.lit("landing").alias("source"),
+        "source_file",
+        F.lit(None).cast("bigint").alias("position"),
+        F.lit(None).cast("string").alias("raw"),
+        F.lit("unknown_kind").alias("reason"),
+    )
+    if sources:
+        rows, prepared = analysed_rows(ingest.union_sources(*[m for m, _ in sources]), analyses, secret)
+        store.write(rows, name)
+        prepared.unpersist()
+    return reduce(DataFrame.unionByName, (q.select(*QUARANTINE_COLUMNS) for _, q in sources), skipped)

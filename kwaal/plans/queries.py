@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwaal.operators import ingest, reports as rep_ops, scoring, sentiment, store
+from kwaal.operators import ingest, reports as rep_ops, scoring, sentiment, store, topics
 from kwaal.operators import text as text_ops
 from kwaal.plans import imports
-from kwaal.plans.prepare import analysis_results, prepare_messages
+from kwaal.plans.prepare import analysis_results, prepare_messages, topic_results
 from kwaal.plans.tables import table
 from kwaal.schemas import FLAT_MESSAGE_COLUMNS, STORE_COLUMNS
 from kwaal.session import work_dir
@@ -321,25 +321,35 @@ def run_analyses(spark: SparkSession, d: str) -> DataFrame:
 
 def rescore_store(spark: SparkSession, d: str) -> DataFrame:
     """Every stored message rescored with the current reports and vectors; old results stay."""
-    vectors = table(spark, d, "vectors")
+    return _rescored(spark, d, table(spark, d, "vectors"))
+
+
+def rescore_with_trained_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Every stored message rescored with vectors trained on the wiki dump; old results stay."""
+    return _rescored(spark, d, wiki_to_vectors(spark, d))
+
+
+def _rescored(spark: SparkSession, d: str, vectors: DataFrame) -> DataFrame:
     snap = scoring.load_topic_snapshot(table(spark, d, "reports"), vectors)
     stored = table(spark, d, "stored_messages")
-    words = stored.select(
-        "_id",
-        F.col("metadata.url").alias("url"),
-        F.col("metadata.message_words").alias("message_words"),
-        F.col("metadata.type").alias("type"),
-    )
-    from kwaal.plans.prepare import topic_results
-
+    words = _stored_flat(spark, d).select("_id", "url", "message_words", "type")
     new = topic_results(words, snap, vectors, ["_id", "url"])
-    rows = store.flatten_messages(stored).withColumn("_order", ingest.arrival_order(0))
-    merged = store.merge_store(rows.unionByName(imports.result_merge_rows(new)))
+    merged = store.merge_store(store.stored_rows(stored).unionByName(imports.result_merge_rows(new)))
     out = work_dir(spark, "rescore")
     store.write_store(merged, out)
     return store.flatten_messages(store.read_store(spark, out)).select("url", "_id", "reports")
 
 
+def author_topic_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Authors by the topic that their stored messages lie closest to."""
+    return topics.author_topic_groups(_stored_flat(spark, d), table(spark, d, "reports"), table(spark, d, "vectors"))
+
+
+def suggest_seed_words(spark: SparkSession, d: str) -> DataFrame:
+    """For each topic report the twenty words closest to its seeds, to widen the topic."""
+    return topics.suggest_seed_words(table(spark, d, "reports"), table(spark, d, "vectors"), _stored_flat(spark, d), 20)
+
+
 # --- store ------------------------------------------------------------------
 
 

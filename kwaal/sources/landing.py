@@ -1,52 +1,56 @@
 """A landing folder holding files of several kinds, picked by file extension.
 
 CSV exports (``*.csv``), tweet archives (``*.jsonl.gz``) and files of the live
-feed (``*.parquet``) can land side by side; each kind is read by its own reader in one run and all of them feed the
+feed (``*.json``) can land side by side; each kind is read by its own reader in one run and all of them feed the
 same import. Files are selected with a name glob, so no file is opened by the
 wrong reader.
 """
 
 from __future__ import annotations
 
-from fnmatch import fnmatch
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kwaal.schemas import STATUS_FEED
 from kwaal.sources.export_csv import read_csv_export
 from kwaal.sources.files import read_text_lines
 
-KINDS = {"export": "*.csv", "archive": "*.jsonl.gz", "feed": "*.parquet"}
+KINDS = {"export": "*.csv", "archive": "*.jsonl.gz", "feed": "*.json"}
 
 
-def kinds_present(spark: SparkSession, root: str) -> set[str]:
-    """The kinds with at least one file below ``root`` (one recursive listing)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found: set[str] = set()
-    files = fs.listFiles(path, True)
-    while files.hasNext() and len(found) < len(KINDS):
-        name = files.next().getPath().getName()
-        for kind, glob in KINDS.items():
-            if fnmatch(name, glob):
-                found.add(kind)
-    return found
+def _files(spark: SparkSession, landing: str | list[str]) -> DataFrame:
+    """Paths of all files below the folder, or of the listed ones; their contents are not read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing).select("path")
 
 
-def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Raw rows of every kind present under ``root``: export rows, archive lines and feed rows.
+def _is_kind(kind: str) -> Column:
+    return F.col("path").endswith(KINDS[kind].lstrip("*"))
 
-    ``source_file`` is the path relative to ``root``. Kinds without files are
-    left out of the result.
+
+def skipped_files(spark: SparkSession, landing: str | list[str]) -> DataFrame:
+    """Files of no known kind, as ``source_file``."""
+    known = reduce(Column.__or__, map(_is_kind, KINDS))
+    return _files(spark, landing).where(~known).select(F.col("path").alias("source_file"))
+
+
+def read_landing(spark: SparkSession, landing: str | list[str]) -> dict[str, DataFrame]:
+    """Raw rows of every kind present: export rows, archive lines and feed rows.
+
+    ``landing`` is a folder or a list of files. ``source_file`` is the path
+    relative to the folder, or the whole path of a listed file. Feed files hold
+    a payload a line and no landing times, so their rows arrive by file and
+    line. Kinds without files are left out of the result.
     """
-    present = kinds_present(spark, root)
+    root = landing if isinstance(landing, str) else None
+    present = _files(spark, landing).agg(*(F.coalesce(F.max(_is_kind(k)), F.lit(False)).alias(k) for k in KINDS)).first()
     out: dict[str, DataFrame] = {}
-    if "export" in present:
-        out["export"] = read_csv_export(spark, root, root=root, glob=KINDS["export"])
-    if "archive" in present:
-        out["archive"] = read_text_lines(spark, root, root=root, glob=KINDS["archive"])
-    if "feed" in present:
-        reader = spark.read.schema(STATUS_FEED).option("pathGlobFilter", KINDS["feed"])
-        out["feed"] = reader.option("recursiveFileLookup", "true").parquet(root)
+    if present["export"]:
+        out["export"] = read_csv_export(spark, landing, root=root, glob=KINDS["export"])
+    if present["archive"]:
+        out["archive"] = read_text_lines(spark, landing, root=root, glob=KINDS["archive"])
+    if present["feed"]:
+        lines = read_text_lines(spark, landing, root=root, glob=KINDS["feed"])
+        landed_at = F.lit(0).cast("timestamp").alias("landed_at")
+        out["feed"] = lines.select(F.col("source_file").alias("feed_file"), landed_at, F.col("line").alias("payload"), "line_no")
     return out

@@ -7,6 +7,8 @@ of the public v1.1 layout or a ``delete`` / ``limit`` notice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def created_at_instant(col: Column) -> Column:
     return F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
-def parse_status_feed(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
+def parse_status_feed(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per feed row: kind (status, delete, limit, invalid) and status fields.
 
-    With ``keep_payload`` the raw payload is kept too, for quarantine rows.
+    The columns of ``feed`` named in ``keep`` are kept too.
     """
     payload = F.col("payload")
     keys = F.json_object_keys(payload)
@@ -50,7 +52,7 @@ def parse_status_feed(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
                 F.struct(
                     F.col("feed_file"),
                     F.col("landed_at"),
-                    *([F.col("payload")] if keep_payload else []),
+                    *keep,
                     kind.alias("kind"),
                     F.when(valid, s).alias("_s"),
                 )
@@ -70,7 +72,7 @@ def parse_status_feed(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
     return parsed.select(
         "feed_file",
         "landed_at",
-        *(["payload"] if keep_payload else []),
+        *keep,
         "kind",
         F.when(is_status, F.col("_s.id"))
         .when(F.col("kind") == "delete", F.col("_s.delete.status.id"))

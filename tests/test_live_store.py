@@ -64,12 +64,31 @@ def test_landing_folder_gives_the_store_of_its_tables(spark, sf001, scratch):
         path = Path(scratch, "landing", "archive", name.removesuffix(".jsonl.gz") + ".jsonl.gz")
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
-    feed.write.parquet(f"{scratch}/landing/feed")
+    payloads = [r["payload"] for r in feed.orderBy("landed_at", "payload").collect()]
+    Path(scratch, "landing", "feed.json").write_text("".join(f"{p}\n" for p in payloads))
+    Path(scratch, "landing", "notes.txt").write_text("not a source")
     live = LiveStore(spark, f"{scratch}/store")
     rejected = imports.import_landing(f"{scratch}/landing", live, analyses, SECRET, "january")
     sources = [imports.export_source(export), imports.archive_source(archive), imports.feed_source(feed)]
     want = imports.run_import(sources, read("stored_messages").limit(0), analyses, SECRET)
     assert _rows(live.messages()) == _rows(want.store)
+    assert [r["source_file"].split("/")[-1] for r in rejected.filter("source = 'landing'").collect()] == ["notes.txt"]
+    rejected = rejected.filter("source != 'landing'")
     assert rejected.groupBy("source", "reason").count().orderBy("source", "reason").collect() == (
         want.quarantine.groupBy("source", "reason").count().orderBy("source", "reason").collect()
     )
+
+
+def test_deleted_messages_stay_away(spark, scratch):
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("http://x/1", "c"), (None, "d")], "url string, message string")
+    for name in ("author", "type", "source", "source_import", "lang"):
+        rows = rows.withColumn(name, F.lit(None).cast("string"))
+    rows = store.incoming_rows(rows.withColumn("date", F.lit(None).cast("timestamp")), store.arrival_order(1))
+    live = LiveStore(spark, f"{scratch}/store")
+    live.delete(spark.createDataFrame([(2,), (2,), (9,), (None,)], "url long"))  # before its message
+    live.write(rows, "one", 0)
+    live.compact()
+    live.delete(spark.createDataFrame([("1",)], "url string"))
+    assert {r["message"] for r in live.messages().collect()} == {"c", "d"}
+    live.write(rows, "one", 1)
+    assert {r["message"] for r in live.compact().collect()} == {"c", "d"}
