@@ -73,6 +73,12 @@ LABELLED_BLOCKS = [
     (12, 0.5, 40, 0.0, 30, 0.1, 1, 0, True),
     (3, 0.0, 2, 1.0, 40, 0.0, 1, 0, True),
     (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, True),
+    # right after a menu and before a short block or none
+    (220, 0.0, 3, 1.0, 5, 0.0, 1, 0, True),
+    (90, 0.0, 2, 1.0, 0, 0.0, 1, 0, True),
+    (7, 0.0, 2, 1.0, 3, 0.0, 1, 0, True),
+    (4, 0.0, 1, 1.0, 0, 0.0, 1, 0, True),
+    (5, 0.0, 2, 1.0, 2, 1.0, 1, 0, True),
     # the same in pages that don't mark their article
     (60, 0.0, 45, 0.0, 70, 0.0, 0, 0, True),
     (40, 0.1, 7, 0.0, 3, 1.0, 0, 0, True),
@@ -80,6 +86,21 @@ LABELLED_BLOCKS = [
     (9, 0.0, 2, 1.0, 55, 0.0, 0, 0, True),
     (6, 0.0, 40, 0.0, 65, 0.0, 0, 0, True),
     (180, 0.0, 0, 0.0, 0, 0.0, 0, 0, True),
+    (220, 0.0, 3, 1.0, 5, 0.0, 0, 0, True),
+    (90, 0.0, 2, 1.0, 0, 0.0, 0, 0, True),
+    (30, 0.0, 2, 1.0, 0, 0.0, 0, 0, True),
+    (25, 0.0, 4, 1.0, 3, 1.0, 0, 0, True),
+    (7, 0.0, 2, 1.0, 3, 0.0, 0, 0, True),
+    (4, 0.0, 3, 1.0, 5, 0.0, 0, 0, True),
+    (6, 0.0, 2, 1.0, 2, 0.0, 0, 0, True),
+    (5, 0.0, 3, 1.0, 1, 0.0, 0, 0, True),
+    (3, 0.0, 2, 1.0, 2, 0.0, 0, 0, True),
+    (4, 0.0, 2, 1.0, 1, 0.0, 0, 0, True),
+    (4, 0.0, 2, 1.0, 40, 0.0, 0, 0, True),
+    (3, 0.0, 60, 0.0, 50, 0.0, 0, 0, True),
+    (2, 0.0, 40, 0.0, 3, 0.0, 0, 0, True),
+    (4, 0.0, 35, 0.0, 0, 0.0, 0, 0, True),
+    (5, 0.0, 30, 0.1, 2, 1.0, 0, 0, True),
     # menus and link lists
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, False),
     (2, 1.0, 0, 0.0, 1, 1.0, 0, 1, False),
@@ -104,7 +125,7 @@ LABELLED_BLOCKS = [
 ]
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6):
+def fit_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8):
     """Decision tree by Gini impurity: a label, or ``(feature, limit, up to it, above it)``."""
     share = labels.mean()
     if depth == 0 or share in (0, 1):

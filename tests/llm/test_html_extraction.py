@@ -24,6 +24,33 @@ def test_page_without_an_article_element():
     assert main_text(f"<body><ul>{menu}</ul><div><p>{body}</p><p>{body}</p></div>") == f"{body.strip()}\n\n{body.strip()}"
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize("footer", ["", "<footer>&copy; 2020 Site</footer>", "<div>Site of 2020</div>"])
+def test_one_paragraph_right_after_a_menu(element, footer):
+    body = "One long paragraph is all there is. " * 20
+    page = f"<body><ul><li><a href=/a>Home</a><li><a href=/b>All news</a></ul><{element}><p>{body}</p></{element}>{footer}"
+    assert main_text(page).startswith(body.strip())
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_headline_between_menu_and_byline(element):
+    body = "The story goes on for some time. " * 9
+    page = f"<nav><a href=/a>All news</a></nav><{element}><h1>Harbour bridge opens again today</h1><p>By Ann</p><p>{body}</p></{element}>"
+    assert main_text(page) == f"Harbour bridge opens again today\n\nBy Ann\n\n{body.strip()}"
+
+
+@pytest.mark.parametrize("before", [(0, 0.0), (1, 1.0), (3, 1.0), (9, 0.6), (2, 0.0), (80, 0.0)])
+@pytest.mark.parametrize("after", [(0, 0.0), (2, 1.0), (3, 0.0), (16, 0.0), (80, 0.0)])
+def test_plain_text_is_kept_whatever_stands_around_it(before, after):
+    def block(words, linked):
+        n = round(words * linked)
+        return f"<p><a href=/x>{'link ' * n}</a>{'plain ' * (words - n)}</p>"
+
+    for n, element in ((1, "article"), (6, "article"), (300, "article"), (25, "div"), (300, "div")):
+        text = " ".join(["story"] * n)
+        assert text in main_text(f"<{element}>{block(*before)}<p>{text}</p>{block(*after)}</{element}>").split("\n\n")
+
+
 @pytest.mark.parametrize("html,text", [(None, ""), ("", ""), ("<p", ""), ("<article>a < b &lt;i&gt;</article>", "a < b <i>"), ("<script>x", "")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
