@@ -37,12 +37,19 @@ BLOCK_TAGS = frozenset(
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav ol section table ul".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 SIDE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
-# Words in a class or id that mark things beside the article.
+# Words in a class, id or role that mark things beside the article.
 SIDE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer form login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "replies reply responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say which part of a page a name is for, or that it is a box: "site-nav", "comment-list".
+PLACE_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container entry group header icons inner item items links list "
+    "main outer overlay post posts primary secondary section site slot text title top unit wrap wrapper".split()
+)
+# Their own names often tell of the page's layout or state.
+PAGE_TAGS = frozenset("html body main article".split())
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAMES = re.compile(r"[A-Za-z]+")
 _SPACE = re.compile(r"\s+")
@@ -152,9 +159,19 @@ def block_tree():
     return fit_tree(table[:, :-1], table[:, -1])
 
 
-def _is_side(name: str, attributes: str) -> bool:
-    words = {w.lower() for value in _CLASS.findall(attributes) for w in _NAMES.findall(value)}
-    return name in SIDE_TAGS or bool(words & SIDE_WORDS)
+def _is_side_name(name: str) -> bool:
+    # All of its words count: "has-sidebar" and "comments-open" tell of the page, not of the element.
+    words = {w.lower() for w in _NAMES.findall(name)}
+    return bool(words & SIDE_WORDS) and words <= SIDE_WORDS | PLACE_WORDS
+
+
+def _is_side(name: str, attributes: str, in_article: bool) -> bool:
+    if name in SIDE_TAGS:
+        return True
+    # An article within an article is a comment or the like, if its names say so.
+    if name in PAGE_TAGS and not (name == "article" and in_article):
+        return False
+    return any(_is_side_name(n) for value in _CLASS.findall(attributes) for n in value.strip("\"'").split())
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -188,7 +205,7 @@ def text_blocks(html: str) -> list[Block]:
                 pieces.append(" ")
             elif name in BLOCK_TAGS:
                 end_block()
-                side_block = name not in CONTAINERS and not closes and _is_side(name, m["attributes"])
+                side_block = name not in CONTAINERS and not closes and _is_side(name, m["attributes"], False)
                 if name in CONTAINERS and closes:
                     at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), None)
                     if at is not None:
@@ -196,7 +213,7 @@ def text_blocks(html: str) -> list[Block]:
                 elif name in CONTAINERS and not m["attributes"].endswith("/"):
                     _, article, beside = open_[-1]
                     # A page's own header is beside the article, an article's is part of it.
-                    beside = beside or _is_side(name, m["attributes"]) or (name == "header" and not article)
+                    beside = beside or _is_side(name, m["attributes"], any(o[0] == "article" for o in open_)) or (name == "header" and not article)
                     open_.append((name, article or name in ARTICLE_TAGS, beside))
         elif m["hidden"]:
             pieces.append(" ")

@@ -51,6 +51,27 @@ def test_plain_text_is_kept_whatever_stands_around_it(before, after):
         assert text in main_text(f"<{element}>{block(*before)}<p>{text}</p>{block(*after)}</{element}>").split("\n\n")
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<body class="single has-sidebar"><article>',
+        '<html class="cookies"><body id=social><main class="widget"><article class="post comments-open">',
+        '<body><div class="layout has-sidebar"><div class="post comments-open">',
+        "<body><div class='content-sidebar-wrap no-ads'><div id=story>",
+    ],
+)
+def test_names_that_tell_of_the_page_do_not_hide_the_article(start):
+    body = "The story goes on for some time. " * 9
+    assert main_text(f"{start}<h1>Harbour bridge opens again</h1><p>{body}</p>") == f"Harbour bridge opens again\n\n{body.strip()}"
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "site-nav", "cookie-notice", "box related-posts", "ad_slot-3", "Newsletter-signup"])
+def test_named_boxes_beside_the_article_are_left_out(name):
+    body, other = "The story goes on for some time. " * 9, "Something else stands here in quite a few words. " * 3
+    assert main_text(f'<main><p>{body}</p><div class="{name}"><p>{other}</p></div></main>') == body.strip()
+    assert main_text(f'<article><p>{body}</p><article class="comment"><p>{other}</p></article></article>') == body.strip()
+
+
 @pytest.mark.parametrize("html,text", [(None, ""), ("", ""), ("<p", ""), ("<article>a < b &lt;i&gt;</article>", "a < b <i>"), ("<script>x", "")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
