@@ -26,6 +26,8 @@ ACCOUNT_CUES = (
     "account", "acct", "api key", "api_key", "apikey", "iban", "passport", "password",
     "secret", "ssn", "token", "user id", "user_id", "username",
 )
+# After these a colon or equals sign is enough: names and secrets may have no digits.
+NAMED_CUES = frozenset(["password", "secret", "username"])
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,7 +35,12 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/?#@]+@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"""\s{0,3}[=:#]?\s{0,3}["']?([A-Za-z0-9][A-Za-z0-9_-]{5,})""")
+# What may stand between a cue and its item: "number", "no." and "is", then a sign and a quote.
+_FILLER = re.compile(r"(?:[\s_-]{0,3}(?:number|no|nr|is)\b\.?){0,2}", re.IGNORECASE)
+_SIGN = re.compile(r"""["']?\s{0,3}[=:#]?\s{0,3}["']?""")
+_ACCOUNT = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{5,}")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+_NAMED = re.compile(r"""["']?[ \t]{0,3}[=:][ \t]{0,3}(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?!&\w+=)[^\s"'<>])*[^\s"'<>.,:;)&]))""")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[A-Za-z0-9_]")
 
@@ -71,6 +78,33 @@ def _is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def _iban_end(text: str, at: int) -> int | None:
+    """End of the IBAN that begins at ``at``, in one piece or in groups, if its check digits are right."""
+    if not (m := _IBAN.match(text, at)):
+        return None
+    for end in range(m.end(), at + 14, -1):
+        if text[end - 1].isalnum() and not _WORD.match(text, end):
+            code = re.sub("[ -]", "", text[at:end])
+            if len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                return end
+    return None
+
+
+def _account(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Where the name, number or secret stands whose cue ends at ``at``."""
+    at = _FILLER.match(text, at).end()
+    if _WORD.match(text, at):
+        return None
+    if cue in NAMED_CUES and (m := _NAMED.match(text, at)) and m[m.lastindex].lower() not in ACCOUNT_CUES:
+        return m.span(m.lastindex)
+    at = _SIGN.match(text, at).end()
+    if end := _iban_end(text, at):
+        return at, end
+    if (m := _ACCOUNT.match(text, at)) and len(_NOT_DIGIT.sub("", m[0])) >= 4:
+        return m.span()
+    return None
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All personal data of a text, by kind as listed in KINDS, then by start.
 
@@ -110,9 +144,9 @@ def find_spans(text: str | None) -> list[Span]:
                 start -= 1
             if start < at and (m := _LOGIN.match(text, at)):
                 take("login", start, m.end())
-        elif at >= done["account"] and not (at and _WORD.match(text, at - 1)) and not _WORD.match(text, last + 1):
-            if (m := _ACCOUNT.match(text, last + 1)) and len(_NOT_DIGIT.sub("", m[1])) >= 4:
-                take("account", m.start(1), m.end(1))
+        elif at >= done["account"] and not (at and _WORD.match(text, at - 1)):
+            if found := _account(text, text[at : last + 1].lower(), last + 1):
+                take("account", *found)
     return sorted(spans, key=lambda s: (KINDS.index(s.kind), s.start))
 
 
