@@ -36,6 +36,8 @@ UNWANTED_HOST_WORDS = (
 # The trees are fitted on at most so many URLs of each label, chosen by hash.
 MAX_EXAMPLES = 10_000
 TREES, DEPTH = 10, 4
+# Up to so many host suffixes are sent to every task; more are joined by a shuffle.
+MAX_SENT_SUFFIXES = 100_000
 # A host suffix starts with this many imaginary URLs of the average label.
 PRIOR_URLS = 20.0
 
@@ -108,7 +110,7 @@ def examples_by_host_words(urls: DataFrame, url_column: str, words: Sequence[str
 
 
 class UrlModel:
-    """Boosted trees and the blocked share of the host suffixes they were fitted on."""
+    """Boosted trees and the blocked share of every labelled host suffix."""
 
     def __init__(self, trees, assembler: VectorAssembler, suffixes: DataFrame, average: float):
         self.trees, self.assembler, self.suffixes, self.average = trees, assembler, suffixes, average
@@ -122,15 +124,16 @@ class UrlModel:
 
 
 def _with_features(rows: DataFrame, suffixes: DataFrame, average: float) -> DataFrame:
-    # The suffixes of at most 2 * MAX_EXAMPLES labelled URLs: small by construction.
-    out = rows.withColumn("suffix", _suffix(F.col("url"))).join(F.broadcast(suffixes), "suffix", "left")
+    out = rows.withColumn("suffix", _suffix(F.col("url"))).join(suffixes, "suffix", "left")
     return out.withColumns(lexical_features(F.col("url"))).fillna(average, ["suffix_blocked"])
 
 
 def train_url_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> UrlModel | None:
     """Fit the trees on distinct ``url`` and ``label`` (0 or 1); None without examples.
 
-    Both labels weigh the same in total. Null URLs and labels are left out.
+    Both labels weigh the same in total. Null URLs and labels are left out. The
+    trees see at most ``max_examples`` URLs of each label; suffixes are counted
+    on all URLs.
     """
     known = examples.where("url is not null and label is not null").distinct()
     order = F.xxhash64("url")
@@ -141,11 +144,12 @@ def train_url_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Ur
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes:
         return None
-    average = sizes.get(1.0, 0) / sum(sizes.values())
-    blocked = (F.sum("label") + PRIOR_URLS * average) / (F.count("*") + PRIOR_URLS)
-    suffixes = written(
-        sample.groupBy(_suffix(F.col("url")).alias("suffix")).agg(blocked.alias("suffix_blocked")), "url_suffixes"
-    )
+    counted = known.groupBy(_suffix(F.col("url")).alias("suffix")).agg(F.sum("label").alias("blocked"), F.count("*").alias("urls"))
+    counted = written(counted, "url_suffixes")
+    average, n_suffixes = counted.agg(F.sum("blocked") / F.sum("urls"), F.count("*")).first()
+    share = (F.col("blocked") + PRIOR_URLS * average) / (F.col("urls") + PRIOR_URLS)
+    suffixes = counted.select("suffix", share.alias("suffix_blocked"))
+    suffixes = F.broadcast(suffixes) if n_suffixes <= MAX_SENT_SUFFIXES else suffixes.hint("merge")
     weight = F.element_at(F.create_map(*(F.lit(x) for y, n in sizes.items() for x in (y, 1.0 / n))), F.col("label"))
     assembler = VectorAssembler(inputCols=[*lexical_features(F.lit("")), "suffix_blocked"], outputCol="features")
     ready = assembler.transform(_with_features(sample, suffixes, average)).withColumn("weight", weight * sum(sizes.values()))

@@ -1,3 +1,5 @@
+import pytest
+
 from kwaal.llm import url_filter as uf
 
 SCHEMA = "page_id long, url string, host string, verdict int"
@@ -36,6 +38,16 @@ def test_model_blocks_unseen_hosts_of_the_unwanted_kind(spark):
     assert [g[3] for g in got][:2] == ["block", "allow"]
 
 
+@pytest.mark.parametrize("sent", [uf.MAX_SENT_SUFFIXES, 0])
+def test_suffixes_are_counted_on_all_urls(spark, monkeypatch, sent):
+    monkeypatch.setattr(uf, "MAX_SENT_SUFFIXES", sent)
+    rows = [(f"http://h{i}.site{i % 50}.net/{i}", float(i % 50 < 10)) for i in range(1000)] + [(None, 1.0), ("http://x.net/", None)]
+    model = uf.train_url_model(spark.createDataFrame(rows, "url string, label double"), max_examples=5)
+    want = {f"site{i}.net": pytest.approx((20 * (i < 10) + 20 * 0.2) / 40) for i in range(50)}
+    assert {r["suffix"]: r["suffix_blocked"] for r in model.suffixes.collect()} == want
+    assert len(_judge(spark, [r[0] for r in rows], model)) == len(rows)
+
+
 def test_pages_without_urls_and_empty_table(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "", None, 1)], SCHEMA)
     assert [r["verdict"] for r in uf.page_url_verdicts(pages).collect()] == ["allow", "allow"]
