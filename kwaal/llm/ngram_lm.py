@@ -27,8 +27,8 @@ from kwaal.llm.elias_fano import EliasFano
 from kwaal.llm.shared import held_out, written
 from kwaal.session import work_dir
 
-# Bigrams seen once are left to the back-off.
-MIN_COUNT = 2
+# Taken off the count of every bigram and given to the back-off, so that new successors keep a fair share.
+DISCOUNT = 0.75
 # Each shard covers about this many characters of training text.
 SHARD_CHARS = 1 << 25
 # A task counts up so many words before it passes the counts on.
@@ -126,9 +126,7 @@ class Shard(NamedTuple):
         word_bits = len(words).bit_length() + (64 - len(words).bit_length()) // 8 * 8
         first = np.searchsorted(words >> np.uint64(32), pairs >> np.uint64(32))
         total = np.bincount(first, weights=pair_counts, minlength=len(words))
-        kept = pair_counts >= MIN_COUNT
-        first, pairs, pair_counts = first[kept], pairs[kept], pair_counts[kept]
-        shares = quantise(pair_counts / (total[first] + PRIOR_WORDS))
+        shares = quantise((pair_counts - DISCOUNT) / (total[first] + PRIOR_WORDS))
         used = np.bincount(first, weights=_SHARES[shares], minlength=len(words))
         return cls(
             EliasFano.encode(words >> np.uint64(64 - word_bits)),

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kwaal.llm import ngram_lm
@@ -60,10 +61,17 @@ def test_shares_after_a_word_and_its_back_off_sum_to_one():
     shard = ngram_lm.Shard.build(words, np.ones(50, np.int64), pairs, counts)
     count, weight, low, end = shard.entries(words[3:4])
     shares = shard.successor_shares(*(np.repeat(x, 8).astype(np.int64) for x in (low, end)), pairs << np.uint64(32))
-    assert shares.argmax() == 5 and (shares > 0).sum() == 6
+    assert shares.argmax() == 5 and (shares > 0).all()
     assert shares.sum() + weight[0] == pytest.approx(1, abs=0.02)
 
 
+def test_a_phrase_seen_once_is_known(spark):
+    texts = ["the quartz heron sleeps", *(f"the w{i} x{i} y{i}" for i in range(200))]
+    model = ngram_lm.train_ngram_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    seen, mixed = (r["score"] for r in model.score(pa.array(["quartz heron", "quartz x7"])).to_pylist())
+    assert seen > mixed + 0.3
+
+
 def test_empty_table(docs):
     assert ngram_lm.language_model_scores(docs.limit(0)).collect() == []
     only_out = ngram_lm.language_model_scores(docs.where("doc_id = 1001")).collect()
