@@ -1,8 +1,9 @@
 """Training-data jobs over a folder of tables, one function of (spark, tables_dir) each.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding).
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
+text).
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from kwaal.llm import (
     decontamination,
     html_extraction,
     language_id,
+    lexical_search,
     ngram_lm,
     personal_data,
+    prefix_trie,
     simhash_dedup,
     source_mixing,
     toxicity,
+    uniform_sharding,
     url_filter,
     vector_search,
 )
@@ -72,3 +76,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extraction.page_articles(table(spark, tables_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in 24 uniformly shuffled shards of equal row counts."""
+    return uniform_sharding.shard_report(table(spark, tables_dir, "documents"))
+
+
+def item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return lexical_search.best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def conversation_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every opening that conversations share, as the nodes of a trie."""
+    return prefix_trie.conversation_trie(table(spark, tables_dir, "conversations"))
