@@ -13,6 +13,8 @@ a url that arrives very often costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,8 +72,8 @@ def stored_rows(stored_docs: DataFrame) -> DataFrame:
     return flatten_messages(stored_docs).select(*STORE_COLUMNS, arrival_order(TIER_STORED).alias("_order"))
 
 
-def incoming_rows(flat: DataFrame, order: Column | None = None) -> DataFrame:
-    """Incoming flat rows as merge input; a missing ``_id`` derives from the url."""
+def incoming_rows(flat: DataFrame, order: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Incoming flat rows as merge input, and the columns in ``keep``; a missing ``_id`` derives from the url."""
     df = flat
     if "_id" not in df.columns:
         df = df.withColumn("_id", F.lit(None).cast("string"))
@@ -82,7 +84,7 @@ def incoming_rows(flat: DataFrame, order: Column | None = None) -> DataFrame:
         df = df.withColumn("reports", F.array().cast(RESULTS))
     if "message_words" not in df.columns:
         df = df.withColumn("message_words", F.lit(None).cast("array<string>"))
-    return df.select(*STORE_COLUMNS, "_order")
+    return df.select(*STORE_COLUMNS, "_order", *keep)
 
 
 def merge_rows(rows: DataFrame) -> DataFrame:
@@ -118,10 +120,10 @@ def upsert_messages(stored_docs: DataFrame, incoming: DataFrame) -> DataFrame:
     return merge_store(stored_rows(stored_docs).unionByName(incoming_rows(incoming)))
 
 
-def batches_as_incoming(batches: DataFrame) -> DataFrame:
-    """Scored write batches (nested documents) as merge input, ordered by arrival."""
+def batches_as_incoming(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Scored write batches (nested documents) as merge input, ordered by arrival, and the columns in ``keep``."""
     flat = flatten_messages(batches.withColumn("_id", F.lit(None).cast("string")))
-    return incoming_rows(flat, arrival_order(1, F.col("arrival")))
+    return incoming_rows(flat, arrival_order(1, F.col("arrival")), keep)
 
 
 def first_write_wins(rows: DataFrame) -> DataFrame:
