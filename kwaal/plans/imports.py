@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -76,26 +77,43 @@ def result_merge_rows(results: DataFrame) -> DataFrame:
     return results.select(*cols, order)
 
 
-def analysed_rows(
-    normalised: DataFrame, analyses: Analyses, secret: str, mode: str = "literal", lang: str = "nl"
+def _analysed(
+    normalised: DataFrame, analyses: Analyses, secret: str, mode: str, lang: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Prepare and analyse normalised rows (with ``_order``): (merge rows, prepared rows).
-
-    ``prepared`` is persisted: the bodies and every analysis read it, so the
-    text work runs once. The caller unpersists it.
-    """
+    """Prepared rows (persisted, numbered by ``_row``) and the results of each: ``_row``, ``url``, ``reports``."""
     prepared = (
         prepare_messages(normalised, secret, lang=lang, mode=mode)
         .withColumn("_row", F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    results = analysis_results(
+    return prepared, analysis_results(
         prepared, ["_row", "url"], analyses.topics, analyses.vectors, analyses.sentiment_ids, analyses.lexicon
     )
+
+
+def analysed_rows(
+    normalised: DataFrame, analyses: Analyses, secret: str, mode: str = "literal", lang: str = "nl"
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare and analyse normalised rows (with ``_order``): (merge rows, prepared rows).
+
+    ``prepared`` is persisted: the bodies and every analysis read it, so the
+    text work runs once. The caller unpersists it.
+    """
+    prepared, results = _analysed(normalised, analyses, secret, mode, lang)
     bodies = incoming_rows(prepared.select(*FLAT_MESSAGE_COLUMNS, "message_words", "_order"))
     return bodies.unionByName(result_merge_rows(results)), prepared
 
 
+def scored_messages(
+    normalised: DataFrame, analyses: Analyses, secret: str, mode: str = "literal", lang: str = "nl"
+) -> tuple[DataFrame, DataFrame]:
+    """As ``analysed_rows``, with all results of a message in its own merge row."""
+    prepared, results = _analysed(normalised, analyses, secret, mode, lang)
+    results = results.groupBy("_row").agg(F.flatten(F.collect_list("reports")).alias("reports"))
+    bodies = prepared.select(*FLAT_MESSAGE_COLUMNS, "message_words", "_order", "_row").join(results, "_row", "left")
+    return incoming_rows(bodies), prepared
+
+
 def latest_per_write_batch(prepared: DataFrame, batch_size: int = WRITE_BATCH) -> DataFrame:
     """The last message of every write batch of ``batch_size`` rows in arrival order."""
     ranked = global_row_number(prepared.select("url", "message", "_order"), ["_order"], "_rank")
@@ -198,8 +216,9 @@ def import_landing(
     """Import CSV exports, tweet archives and feed files into a live store in one run.
 
     ``landing`` is a folder or a list of files; file names tell the kinds apart.
-    The import is written under ``name``, so running it again changes nothing.
-    Returns the rejected rows and the skipped files, with reasons.
+    Each import is a write of its own, whose folder begins with ``name``. It adds
+    what is new and changes no text that the store has, so running it again
+    changes nothing. Returns the rejected rows and the skipped files, with reasons.
     """
     read = {"export": export_source, "archive": archive_source, "feed": feed_source}
     sources = [read[kind](rows) for kind, rows in read_landing(store.spark, landing).items()]
@@ -212,6 +231,6 @@ def import_landing(
     )
     if sources:
         rows, prepared = analysed_rows(ingest.union_sources(*[m for m, _ in sources]), analyses, secret)
-        store.write(rows, name)
+        store.write(rows, f"{name}-{uuid4().hex}")
         prepared.unpersist()
     return reduce(DataFrame.unionByName, (q.select(*QUARANTINE_COLUMNS) for _, q in sources), skipped)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kwaal.schemas import EXPORT_CSV, EXPORT_ROW_COLUMNS
-from kwaal.sources.files import _relative_name, number_lines
+from kwaal.sources.files import relative_name, number_lines
 
 _CSV_OPTIONS = {
     "sep": ";",
@@ -47,7 +47,7 @@ def read_csv_export(
     raw = reader.schema(schema).load(paths)
     raw = raw.withColumn("_file", F.col("_metadata.file_path"))
     numbered = number_lines(raw, "_file")
-    name = F.col("source_file") if "source_file" in raw.columns else _relative_name(F.col("_file"), root)
+    name = F.col("source_file") if "source_file" in raw.columns else relative_name(F.col("_file"), root)
     return numbered.select(
         name.alias("source_file"),
         F.col("line_no").alias("row_no"),

@@ -25,7 +25,7 @@ def _decoded(path_col):
     return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
 
 
-def _relative_name(path_col, root: str | None):
+def relative_name(path_col, root: str | None):
     """File path relative to ``root`` (URL-decoded), or the full path."""
     path_col = _decoded(path_col)
     if not root:
@@ -89,7 +89,7 @@ def read_text_lines(
         # Taken from the path, since a partition column of digits is read as a number.
         name = partition_value(F.col("_file"), "source_file")
     else:
-        name = _relative_name(F.col("_file"), root)
+        name = relative_name(F.col("_file"), root)
     return numbered.select(
         name.alias("source_file"), "line_no", F.col("value").alias("line")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwaal.sources.export_csv import read_csv_export
-from kwaal.sources.files import read_text_lines
+from kwaal.sources.files import read_text_lines, relative_name
 
 KINDS = {"export": "*.csv", "archive": "*.jsonl.gz", "feed": "*.json"}
 
@@ -28,21 +28,28 @@ def _is_kind(kind: str) -> Column:
     return F.col("path").endswith(KINDS[kind].lstrip("*"))
 
 
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """All files below a folder: ``path``, ``source_file`` (relative to the folder) and ``kind``, null if unknown."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+    kind = F.coalesce(*(F.when(_is_kind(k), F.lit(k)) for k in KINDS))
+    return files.select("path", relative_name(F.col("_metadata.file_path"), landing).alias("source_file"), kind.alias("kind"))
+
+
 def skipped_files(spark: SparkSession, landing: str | list[str]) -> DataFrame:
     """Files of no known kind, as ``source_file``."""
     known = reduce(Column.__or__, map(_is_kind, KINDS))
     return _files(spark, landing).where(~known).select(F.col("path").alias("source_file"))
 
 
-def read_landing(spark: SparkSession, landing: str | list[str]) -> dict[str, DataFrame]:
+def read_landing(spark: SparkSession, landing: str | list[str], root: str | None = None) -> dict[str, DataFrame]:
     """Raw rows of every kind present: export rows, archive lines and feed rows.
 
     ``landing`` is a folder or a list of files. ``source_file`` is the path
-    relative to the folder, or the whole path of a listed file. Feed files hold
+    relative to the folder or ``root``, else the whole path of a listed file. Feed files hold
     a payload a line and no landing times, so their rows arrive by file and
     line. Kinds without files are left out of the result.
     """
-    root = landing if isinstance(landing, str) else None
+    root = root or (landing if isinstance(landing, str) else None)
     present = _files(spark, landing).agg(*(F.coalesce(F.max(_is_kind(k)), F.lit(False)).alias(k) for k in KINDS)).first()
     out: dict[str, DataFrame] = {}
     if present["export"]:

@@ -28,7 +28,7 @@ def test_any_order_of_writes_and_compactions_gives_one_merge(spark, sf001, scrat
     live = LiveStore(spark, f"{scratch}/store")
     assert live.messages().collect() == [] and live.compact().collect() == []
     for i, part in enumerate(parts):
-        live.write(part, "one" if i % 2 else "two", i)
+        live.write(part, "one", i)
         if i == 1:
             live.write(part, "one", i)  # a retried write
         if i in (1, 2):
@@ -79,6 +79,49 @@ def test_landing_folder_gives_the_store_of_its_tables(spark, sf001, scratch):
     )
 
 
+def _row(spark, url, text, tier):
+    """A merge row with a made-up text."""
+    rows = spark.createDataFrame([(url, text)], "url string, message string")
+    for name in ("author", "type", "source", "source_import", "lang"):
+        rows = rows.withColumn(name, F.lit(None).cast("string"))
+    return store.incoming_rows(rows.withColumn("date", F.lit(None).cast("timestamp")), store.arrival_order(tier))
+
+
+def test_later_writers_add_messages_and_change_no_text(spark, scratch):
+    live = LiveStore(spark, f"{scratch}/store")
+    live.write(_row(spark, "1", "archive text", 2), "feed", 5)
+    live.compact()
+    live.write(_row(spark, "1", "export text", 1), "import", 0)
+    live.write(_row(spark, "2", "new", 1), "feed", 0)  # a stream that began again from 0
+    want = {"1": "archive text", "2": "new"}
+    assert {r["url"]: r["message"] for r in live.messages().collect()} == want
+    assert {r["url"]: r["message"] for r in live.compact().collect()} == want
+    live.write(_row(spark, "1", "earlier arrival", 1), "feed", 1)  # a stream's own order still decides
+    live.write(_row(spark, "3", "more", 1), "import", 0)
+    want |= {"1": "earlier arrival", "3": "more"}
+    assert {r["url"]: r["message"] for r in live.compact().collect()} == want
+
+
+def test_importing_twice_under_one_name_keeps_both(spark, sf001, scratch):
+    analyses = imports.Analyses.load(*(spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("reports", "vectors", "lexicon")))
+    live = LiveStore(spark, f"{scratch}/store")
+    for i, url in enumerate(("a", "b")):
+        Path(scratch, f"landing{i}").mkdir()
+        Path(scratch, f"landing{i}", "x.csv").write_text(f"datum;url;type;auteur;bericht tekst\n2017-01-01 10:00;{url};post;ik;hallo daar\n")
+        imports.import_landing(f"{scratch}/landing{i}", live, analyses, SECRET, "daily")
+        live.compact()
+    assert {r["url"] for r in live.messages().collect()} == {"a", "b"}
+
+
+def test_nothing_new_writes_no_snapshot(spark, scratch):
+    live = LiveStore(spark, f"{scratch}/store")
+    live.write(_row(spark, "1", "a", 1), "one")
+    live.delete(spark.createDataFrame([("2",)], "url string"))
+    live.compact()
+    live.compact()
+    assert len(list(Path(scratch, "store", "snapshots").iterdir())) == 1
+
+
 def test_deleted_messages_stay_away(spark, scratch):
     rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("http://x/1", "c"), (None, "d")], "url string, message string")
     for name in ("author", "type", "source", "source_import", "lang"):
