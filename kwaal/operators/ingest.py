@@ -8,6 +8,8 @@ uses to decide which body arrived first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +95,8 @@ def archive_messages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return normalize_archive(tweets), rejected
 
 
-def normalize_status(parsed: DataFrame) -> DataFrame:
-    """Parsed feed rows of kind status -> messages (source live_twitter).
+def normalize_status(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed feed rows of kind status -> messages (source live_twitter), and the columns in ``keep``.
 
     They arrive by landing time, then file and, where there is one, ``line_no``.
     """
@@ -113,6 +115,7 @@ def normalize_status(parsed: DataFrame) -> DataFrame:
         arrival_order(TIER_FEED, F.unix_micros(F.col("landed_at")), F.col("feed_file"), line).alias(
             "_order"
         ),
+        *keep,
     )
 
 
