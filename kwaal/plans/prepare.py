@@ -16,6 +16,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kwaal.operators import text as ops_text
@@ -116,6 +117,45 @@ def apply_stage(df: DataFrame, fn: Callable[[dict], dict | None], schema=None) -
     return df.mapInArrow(run, out_schema)
 
 
+def stage_outcomes(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType | None = None) -> DataFrame:
+    """Run a user step as ``apply_stage`` does, but set messages aside on which it fails.
+
+    One row per message, and one call of the step: ``row`` (the message as it
+    came), ``outcome`` (``kept``, ``dropped`` when the step gave None, ``failed``
+    when it raised or gave what the schema can't hold), ``result`` (of a kept
+    message) and ``error`` (of a failed one). Write the frame once, partitioned
+    by ``outcome``, to get kept and failed messages from one pass; a stream can
+    write it in the same way.
+    """
+    made = T.StructType(
+        [
+            T.StructField("row", df.schema),
+            T.StructField("result", schema or df.schema),
+            T.StructField("error", T.StringType()),
+            T.StructField("outcome", T.StringType()),
+        ]
+    )
+    arrow_schema = to_arrow_schema(made)
+    result_type = arrow_schema.field("result").type
+
+    def call(row: dict) -> tuple[dict | None, str | None, str]:
+        try:
+            out = fn(row)
+            pa.array([out], result_type)
+        except Exception as error:  # whatever a user's step raises
+            return None, f"{type(error).__name__}: {error}", "failed"
+        return out, None, "dropped" if out is None else "kept"
+
+    def run(batches):
+        for batch in batches:
+            results, errors, outcomes = zip(*map(call, batch.to_pylist()), strict=True) if len(batch) else ((), (), ())
+            rows = pa.StructArray.from_arrays(batch.columns, fields=list(batch.schema)).cast(arrow_schema.field("row").type)
+            columns = [rows, pa.array(results, result_type), pa.array(errors, pa.string()), pa.array(outcomes, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return df.mapInArrow(run, made)
+
+
 def topic_results(
     msgs: DataFrame, snap: TopicSnapshot, vectors: DataFrame, keys: list[str]
 ) -> DataFrame:
