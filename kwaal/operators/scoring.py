@@ -12,9 +12,10 @@ checked, and their seed means are fixed in the job (``TopicSnapshot``).
 When the model (words and vectors) is under a checked byte bound it is
 broadcast once per job or stream, and every partition looks its messages'
 words up in place: no shuffle, and a very frequent word costs no more than
-any other. Past the bound, tokens join the vectors by shuffle, salted so that
-a hot word spreads over many tasks, and each message gathers its vectors in
-the order of its words. The same code then computes the cosine from them, so
+any other. Past the bound, partitions look words up in sorted files on shared
+storage, which they map into memory. Only where tasks can't open files there,
+tokens join the vectors by shuffle, salted so that a hot word spreads over many
+tasks, and each message gathers its vectors in the order of its words. The same code then computes the cosine from them, so
 a score is the same to the last bit whatever the size of the model, the
 partitions and the batches; the store relies on that when it drops repeated
 results. Means are never formed: sums give the same cosine.
@@ -34,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kwaal.operators.mapped_vectors import MappedVectors, map_vectors
 from kwaal.operators.reports import WORDVEC, active_reports
 from kwaal.session import row_count_at_most
 
@@ -63,7 +65,7 @@ class TopicSnapshot:
     reports: list[TopicReport]
     dim: int
     skipped: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
-    # Broadcast (word index, vector matrix) of the whole model, when it is small.
+    # The whole model for look-ups inside tasks, see ``_model``.
     model: object = None
 
 
@@ -184,14 +186,20 @@ def _broadcast_if_small(vectors: DataFrame, dim: int):
     return vectors.sparkSession.sparkContext.broadcast((index, matrix))
 
 
+def _model(vectors: DataFrame, dim: int):
+    """The model as tasks look words up in it: broadcast or, past the bound, in mapped files; None if neither can be."""
+    usable = usable_vectors(vectors, dim)
+    return _broadcast_if_small(usable, dim) or map_vectors(usable, dim)
+
+
 def attach_model(snap: TopicSnapshot, vectors: DataFrame) -> TopicSnapshot:
-    """Broadcast the whole model once for a job or stream, if it is under the bound.
+    """Make the whole model ready for look-ups once for a job or stream.
 
-    Every later ``score_messages`` with this snapshot reuses the broadcast
-    instead of collecting the vectors again (a stream scores many batches).
+    Every later ``score_messages`` with this snapshot reuses it instead of
+    reading the vectors again (a stream scores many batches).
     """
     if snap.reports and snap.model is None:
-        snap.model = _broadcast_if_small(usable_vectors(vectors, snap.dim), snap.dim)
+        snap.model = _model(vectors, snap.dim)
     return snap
 
 
@@ -213,9 +221,12 @@ def _known_words(
 ) -> tuple[DataFrame, Callable[[pd.DataFrame], tuple[list, np.ndarray]]]:
     """Messages, and what reads their known words and those words' vectors from a batch of them.
 
-    The vectors come from the broadcast ``model``, or by a shuffle where there
-    is none; either way they stand in the order of the words.
+    The vectors come from the ``model``, or by a shuffle where there is none;
+    either way they stand in the order of the words.
     """
+    if isinstance(model, MappedVectors):
+        return msgs.select(*dict.fromkeys([*keys, words_col])), lambda batch: model.look_up(batch[words_col])
+
     if model is not None:
 
         def look_up(batch: pd.DataFrame) -> tuple[list, np.ndarray]:
@@ -342,7 +353,7 @@ def message_mean_vectors(
     msgs: DataFrame, vectors: DataFrame, keys: list[str], snap: TopicSnapshot, words_col: str = "message_words"
 ) -> DataFrame:
     """Mean vector (double) over each message's known tokens; none without known tokens."""
-    model = snap.model or _broadcast_if_small(usable_vectors(vectors, snap.dim), snap.dim)
+    model = snap.model or _model(vectors, snap.dim)
     rows, read = _known_words(msgs, vectors, snap.dim, keys, words_col, model)
 
     def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwaal.operators.reports import WORDVEC, active_reports
-from kwaal.operators.scoring import cosines, load_topic_snapshot, score_messages, usable_vectors
+from kwaal.operators.scoring import cosines, load_topic_snapshot, score_messages, usable_vectors, vocabulary_filter
 
 # Means and cosines this close count as equal.
 TIE = 1e-9
@@ -33,6 +33,9 @@ def author_topic_groups(msgs: DataFrame, reports: DataFrame, vectors: DataFrame)
     highest = F.array_max(F.transform("topics", lambda t: t["mean"]))
     best = F.array_min(F.filter("topics", lambda t: t["mean"] >= highest - TIE))
     topics = topics.select(F.col("author").alias("_author"), "scored", best.alias("best"))
+    if not snap.reports:  # no topic, but messages may still have known words
+        known = vocabulary_filter(msgs, usable_vectors(vectors, snap.dim), ["author"]).where(F.col("n") > 0)
+        topics = known.groupBy(F.col("author").alias("_author")).agg(F.count("*").alias("scored")).join(topics.drop("scored"), "_author", "left")
     counts = msgs.groupBy("author").agg(F.count("*").alias("messages"))
     return counts.join(topics, F.col("author").eqNullSafe(F.col("_author")), "left").select(
         "author",

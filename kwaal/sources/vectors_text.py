@@ -1,9 +1,8 @@
 """Word vectors as a Parquet table, or in the plain word2vec text format.
 
 A header line ``<words> <dimension>``, then one line per word: the word and
-its values separated by single spaces. The header is written as its own
-file and recognised on read by having exactly two fields, so word lines can
-be written and read by many tasks in parallel.
+its values separated by single spaces. The header is written in a folder of
+its own, so word lines can be written and read by many tasks in parallel.
 """
 
 from __future__ import annotations
@@ -25,10 +24,15 @@ def write_vectors_text(vectors: DataFrame, path: str) -> None:
 
 
 def read_vectors_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read word2vec text files back into (word, vector array<float>)."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    """Read word2vec text files back into (word, vector array<float>).
+
+    In files written elsewhere, which begin with their header, a line of two
+    fields is taken for one.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select("value", F.col("_metadata.file_path").alias("file"))
     parts = F.split(F.col("value"), " ", -1)
-    body = lines.select(parts.alias("p")).filter(F.size("p") > 2)
+    words = F.col("file").contains("/words/part-") & (F.size("p") == 2)
+    body = lines.select(parts.alias("p"), "file").filter((F.size("p") > 2) | words)
     return body.select(
         F.element_at("p", 1).alias("word"),
         F.transform(F.slice("p", 2, F.size("p") - 1), lambda x: x.cast("float")).alias("vector"),

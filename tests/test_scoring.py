@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kwaal.operators import scoring, sentiment
+from kwaal.operators import mapped_vectors, scoring, sentiment
 from kwaal.operators.reports import seed_vocabulary_check, upsert_reports
 
 REPORT_SCHEMA = "name string, _id string, enabled boolean, type string, mode string, parameters array<string>"
@@ -52,9 +52,18 @@ def test_fixture_scores_in_place(spark, vectors, reports):
     assert out[5]["scored_words"] == ["griep"]
 
 
-def test_relational_path_matches_in_place(spark, vectors, reports, monkeypatch):
-    snap = scoring.load_topic_snapshot(reports, vectors)
+@pytest.fixture(params=["mapped", "shuffle"])
+def large_model(request, monkeypatch):
+    """Treat any model as too large to broadcast: it lies in many mapped files, or can't be mapped."""
     monkeypatch.setattr(scoring, "IN_PLACE_VOCAB_BYTES", 0)
+    monkeypatch.setattr(mapped_vectors, "SHARD_BYTES", 20_000)
+    if request.param == "shuffle":
+        monkeypatch.setattr(scoring, "map_vectors", lambda *_: None)
+    return request.param
+
+
+def test_large_model_matches_in_place(spark, vectors, reports, large_model):
+    snap = scoring.load_topic_snapshot(reports, vectors)
     out = {r["k"]: r["score"] for r in scoring.score_messages(_msgs(spark), snap, vectors, ["k"]).collect()}
     for k, _, _, want in CASES:
         assert out[k] == pytest.approx(want, abs=1e-6)
@@ -75,6 +84,12 @@ def test_scores_are_the_same_bits_for_any_model_size_and_partitioning(spark, sf0
     in_place = scores(1)
     assert len(in_place) > 100 and scores(7) == in_place
     monkeypatch.setattr(scoring, "IN_PLACE_VOCAB_BYTES", 0)
+    monkeypatch.setattr(mapped_vectors, "SHARD_BYTES", 50_000)
+    assert scores(5) == in_place
+    snap = scoring.load_topic_snapshot(reports, vectors)
+    plan = scoring.score_messages(msgs, snap, vectors, ["_id"])._jdf.queryExecution().executedPlan().toString()
+    assert len(snap.model.paths) > 5 and "Exchange" not in plan
+    monkeypatch.setattr(scoring, "map_vectors", lambda *_: None)
     assert scores(1) == in_place
     assert scores(5) == in_place
 
@@ -144,8 +159,9 @@ def test_vocabulary_filter_and_means(spark, vectors, reports, monkeypatch):
         got = {r["k"]: (r["scored_words"], r["n"]) for r in scoring.vocabulary_filter(msgs, vectors, ["k"]).collect()}
         for k, w in want_words.items():
             assert got[k] == (w, len(w))
-    for bound in (scoring.IN_PLACE_VOCAB_BYTES, 0):
+    for bound, mapped in ((scoring.IN_PLACE_VOCAB_BYTES, True), (0, True), (0, False)):
         monkeypatch.setattr(scoring, "IN_PLACE_VOCAB_BYTES", bound)
+        monkeypatch.setattr(scoring, "map_vectors", mapped_vectors.map_vectors if mapped else lambda *_: None)
         means = {r["k"]: r["mean"] for r in scoring.message_mean_vectors(msgs, vectors, ["k"], snap).collect()}
         assert set(means) == {1, 2, 3, 4, 5, 6, 7}
         assert means[4] == pytest.approx([2 / 3, 1 / 3])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kwaal.plans import queries as q
 from kwaal.sources import archive as arc
 from kwaal.sources import extended_json as ej
+from kwaal.sources.vectors_text import read_vectors_text, write_vectors_text
 from kwaal.sources.export_csv import read_csv_export, write_csv_export
 from kwaal.operators.store import flatten_messages
 
@@ -102,6 +103,12 @@ def test_vectors_text_round_trip(spark, sf001):
         assert back[w] == v
 
 
+def test_vectors_of_one_value_round_trip(spark, scratch):
+    vectors = spark.createDataFrame([("a", [1.5]), ("2", [2.0])], "word string, vector array<float>")
+    write_vectors_text(vectors, f"{scratch}/vectors")
+    assert sorted(map(tuple, read_vectors_text(spark, f"{scratch}/vectors").collect())) == [("2", [2.0]), ("a", [1.5])]
+
+
 def test_landing_folder_picks_files_by_kind(spark, sf001, scratch):
     import gzip
     import os

@@ -33,7 +33,7 @@ def test_author_topics(tables):
     assert got[None] == (1, 0, None, None)
     none = author_topic_groups(msgs, reports.limit(0), vectors).collect()
     assert {(r["author"], r["messages"], r["scored"], r["topic"]) for r in none} == {
-        ("ann", 3, 0, None), ("bob", 1, 0, None), ("eve", 1, 0, None), (None, 1, 0, None)
+        ("ann", 3, 2, None), ("bob", 1, 1, None), ("eve", 1, 1, None), (None, 1, 0, None)
     }
 
 
