@@ -34,12 +34,25 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot "
     "th thead tr ul".split()
 )
-CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav ol section table ul".split())
+CONTAINERS = frozenset(
+    "article aside body dd details dialog div dl dt fieldset footer form header li main menu nav ol section table td th ul".split()
+)
+# Elements that a tag ends where their own end tag is left out, unless one of the last ones was opened since.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dd": (("dd", "dt"), ("dl",)),
+    "dt": (("dd", "dt"), ("dl",)),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("td", "th"), ("table",)),
+}
+# Elements inside a block that can be an advert or the like on their own.
+INLINE_TAGS = frozenset("a b em font i ins label small span strong".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 SIDE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 # Words in a class, id or role that mark things beside the article.
 SIDE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer form login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "replies reply responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
@@ -48,10 +61,15 @@ PLACE_WORDS = frozenset(
     "area article bar block body bottom box button buttons container entry group header icons inner item items links list "
     "main outer overlay post posts primary secondary section site slot text title top unit wrap wrapper".split()
 )
+# Words that make a name tell of the page's layout or state: "has-sidebar", "comments-open".
+STATE_WORDS = frozenset(
+    "active body closed disabled enabled free has hide is layout no not off on open page show template theme with without".split()
+)
 # Their own names often tell of the page's layout or state.
 PAGE_TAGS = frozenset("html body main article".split())
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_NAMES = re.compile(r"[A-Za-z]+")
+_LINK = re.compile(r"(?:^|\s)href\s*=", re.IGNORECASE)
+_NAMES = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
@@ -160,9 +178,12 @@ def block_tree():
 
 
 def _is_side_name(name: str) -> bool:
-    # All of its words count: "has-sidebar" and "comments-open" tell of the page, not of the element.
-    words = {w.lower() for w in _NAMES.findall(name)}
-    return bool(words & SIDE_WORDS) and words <= SIDE_WORDS | PLACE_WORDS
+    """Whether a class, id or role such as "site-nav", "related-articles" or "userComments" is for something beside the article."""
+    words = [w.lower() for w in _NAMES.findall(name)]
+    if not SIDE_WORDS.intersection(words) or STATE_WORDS.intersection(words):
+        return False
+    # "long-form" is a kind of article.
+    return SIDE_WORDS.issuperset(words[:1]) or (words[-1] in SIDE_WORDS and words[-1] != "form") or SIDE_WORDS.union(PLACE_WORDS).issuperset(words)
 
 
 def _is_side(name: str, attributes: str, in_article: bool) -> bool:
@@ -174,47 +195,95 @@ def _is_side(name: str, attributes: str, in_article: bool) -> bool:
     return any(_is_side_name(n) for value in _CLASS.findall(attributes) for n in value.strip("\"'").split())
 
 
+class _Open:
+    """The containers that are open, with whether they are in an article and beside it.
+
+    Where each name is open is kept beside the stack, so that deep pages take
+    no longer for each tag than flat ones.
+    """
+
+    def __init__(self):
+        self.stack = [("", False, False)]
+        self.places: dict[str, list[int]] = {}
+
+    def last(self, names: tuple[str, ...]) -> int:
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=0)
+
+    def push(self, name: str, in_article: bool, beside: bool) -> None:
+        self.places.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, in_article, beside))
+
+    def close(self, at: int) -> None:
+        while at and len(self.stack) > at:
+            self.places[self.stack.pop()[0]].pop()
+
+
 def text_blocks(html: str) -> list[Block]:
-    """The page's text in blocks, with references decoded and white space made single."""
+    """The page's text in blocks, with references decoded and white space made single.
+
+    Text in links counts as linked until the link ends, or the block that it
+    began in. Adverts and the like inside a block are left out.
+    """
     blocks: list[Block] = []
     pieces: list[str] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in an article, beside it
+    open_ = _Open()
     words = linked = 0
-    in_link = side_block = False
+    side_block = False
+    link_blocks: int | None = None  # blocks opened inside the open link
+    link_text = False  # the link has text outside of these
+    muted, nested = "", 0  # element inside a block that is left out, and how many of its name are open in it
 
     def end_block() -> None:
         nonlocal words, linked
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
-            _, article, beside = open_[-1]
+            _, article, beside = open_.stack[-1]
             blocks.append(Block(text, linked / max(1, words), article, beside or side_block))
         pieces.clear()
         words = linked = 0
 
     for m in _TOKEN.finditer(html):
         if text := m["text"]:
+            if muted:
+                continue
             pieces.append(text)
             n = len(text.split())
             words += n
-            linked += n * in_link
+            if link_blocks is not None:
+                linked += n
+                link_text |= link_blocks == 0 and n > 0
         elif name := (m["name"] or "").lower():
             closes = bool(m["close"])
-            if name == "a":
-                in_link = not closes
-            elif name == "br":
+            if name == "br":
                 pieces.append(" ")
             elif name in BLOCK_TAGS:
                 end_block()
+                muted = ""
+                if link_blocks is not None:
+                    inside = link_blocks > 0 if closes else not link_text or link_blocks > 0
+                    link_blocks = link_blocks + (-1 if closes else 1) if inside else None
                 side_block = name not in CONTAINERS and not closes and _is_side(name, m["attributes"], False)
                 if name in CONTAINERS and closes:
-                    at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), None)
-                    if at is not None:
-                        del open_[at:]
-                elif name in CONTAINERS and not m["attributes"].endswith("/"):
-                    _, article, beside = open_[-1]
-                    # A page's own header is beside the article, an article's is part of it.
-                    beside = beside or _is_side(name, m["attributes"], any(o[0] == "article" for o in open_)) or (name == "header" and not article)
-                    open_.append((name, article or name in ARTICLE_TAGS, beside))
+                    open_.close(open_.last((name,)))
+                elif not closes:
+                    if name in ENDS:
+                        left_open, around = ENDS[name]
+                        if (at := open_.last(left_open)) > open_.last(around):
+                            open_.close(at)
+                    if name in CONTAINERS and not m["attributes"].endswith("/"):
+                        _, article, beside = open_.stack[-1]
+                        # A page's own header is beside the article, an article's is part of it.
+                        side = _is_side(name, m["attributes"], bool(open_.places.get("article"))) or (name == "header" and not article)
+                        open_.push(name, article or name in ARTICLE_TAGS, beside or side)
+            else:
+                if name == "a":
+                    link_blocks = 0 if not closes and _LINK.search(m["attributes"]) else None
+                    link_text = False
+                if muted == name:
+                    nested += -1 if closes else 1
+                    muted = muted if nested else ""
+                elif not muted and not closes and name in INLINE_TAGS and _is_side(name, m["attributes"], False):
+                    muted, nested = name, 1
         elif m["hidden"]:
             pieces.append(" ")
     end_block()

@@ -125,7 +125,8 @@ def identify_languages(
         ),
         "language_evidence",
     )
-    guess = F.array_position("text", F.array_max("text"))
+    # A page without text gives no guess, or it would count for the first language.
+    guess = F.when(F.array_max("text") > F.array_min("text"), F.array_position("text", F.array_max("text")))
     pages_of = F.array(*(F.count(F.when(guess == i + 1, 1)) for i in range(n)))
     counts = written(
         evidence.groupBy("host", "domain", "suffix", "declared").agg(pages_of.alias("pages")), "language_counts"

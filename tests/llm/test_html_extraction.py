@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from kwaal.llm.html_extraction import main_text, page_articles
@@ -65,7 +67,10 @@ def test_names_that_tell_of_the_page_do_not_hide_the_article(start):
     assert main_text(f"{start}<h1>Harbour bridge opens again</h1><p>{body}</p>") == f"Harbour bridge opens again\n\n{body.strip()}"
 
 
-@pytest.mark.parametrize("name", ["comments", "comment-list", "site-nav", "cookie-notice", "box related-posts", "ad_slot-3", "Newsletter-signup"])
+LEAKING = ["ad-300x250", "related-articles", "cookie-policy", "sidebar-left", "user-comments", "adsbygoogle", "navMenu"]
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "site-nav", "cookie-notice", "box related-posts", "ad_slot-3", "Newsletter-signup", *LEAKING])
 def test_named_boxes_beside_the_article_are_left_out(name):
     body, other = "The story goes on for some time. " * 9, "Something else stands here in quite a few words. " * 3
     assert main_text(f'<main><p>{body}</p><div class="{name}"><p>{other}</p></div></main>') == body.strip()
@@ -82,3 +87,37 @@ def test_pages_table(spark):
     rows = page_articles(pages).collect()
     assert [r["n_chars"] for r in rows] == [0, len(main_text(PAGE)), 20_000 * 5 - 2]
     assert page_articles(pages.limit(0)).collect() == []
+
+
+def test_anchor_that_is_never_closed_hides_nothing():
+    body = "The story goes on for some time. " * 9
+    for anchor in ('<a name="top">', "<p>See <a href=/x>this</p>", "<p>See <a href=/x>this<p>"):
+        assert body.strip() in main_text(f"<body>{anchor}<div><p>{body}</p><p>{body}</p></div>")
+
+
+def test_link_around_blocks_counts_as_link():
+    cards = "".join(f"<a href=/{i}><h3>Other story {i}</h3><p>More here</p></a>" for i in range(6))
+    body = "The story goes on for some time. " * 9
+    assert main_text(f"<div><p>{body}</p></div><div>{cards}</div>") == body.strip()
+
+
+def test_cells_and_items_beside_the_article():
+    body, other = "The story goes on for some time. " * 9, "Something else stands here in quite a few words. " * 3
+    cells = f"<table><tr><td class=sidebar><p>{other}</p><td><p>{body}</p><table><tr><td>In</table><p>After</p></table>"
+    assert main_text(f"<article>{cells}</article>") == f"{body.strip()}\n\nIn\n\nAfter"
+    items = f"<ul><li class=comment><p>{other}</p><ul><li><p>{other}</p></ul><p>{other}</p><li><p>{body}</p></ul>"
+    assert main_text(f"<article>{items}</article>") == body.strip()
+    assert main_text(f"<article><dl><dd class=advert><p>{other}</p></dd><dt>Term</dl></article>") == "Term"
+
+
+def test_advert_inside_a_block():
+    page = "<article><p>One <span class=ad>Buy <span>this</span> now</span>two <ins class='adsbygoogle'>x</ins> three<p>four</article>"
+    assert main_text(page) == "One two three\n\nfour"
+    assert main_text("<article><p>One <span class=ad>never closed</p><p>two</p></article>") == "One\n\ntwo"
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div><p>a", "<li>", "<article class=x><td>", "</p><div></ul>", '<a href="'])
+def test_deep_pages_take_no_longer_than_flat_ones(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 15  # seconds; searching all open elements for each tag takes minutes

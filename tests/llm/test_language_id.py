@@ -29,3 +29,12 @@ def test_text_then_host_and_declaration_decide(spark):
     assert (found[100]["lang"], found[101]["lang"]) == ("bb", "aa")
     assert page_languages(table.limit(0), documents).collect() == []
     assert {r["lang"] for r in page_languages(table, documents.limit(0)).collect()} == {None}
+
+
+def test_pages_without_text_count_for_no_language(spark):
+    rng = random.Random(4)
+    documents = spark.createDataFrame([(lang, _text(lang, 60, rng)) for lang in LETTERS for _ in range(40)], "lang string, text string")
+    pages = [(i, "http://one.example.com/x", f"<main><p>{_text('bb', 50, rng)}</p></main>") for i in range(10)]
+    pages += [(100 + i, "http://one.example.com/x", "<main></main>" if i % 2 else None) for i in range(60)]
+    found = page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), documents).collect()
+    assert {r["lang"] for r in found} == {"bb"}
