@@ -641,6 +641,13 @@ def _articles(spark: SparkSession, d: str) -> DataFrame:
     return wiki_article_tokens(table(spark, d, "wiki_pages"))
 
 
+def _saved_articles(spark: SparkSession, d: str) -> DataFrame:
+    """Article tokens, written once for jobs that read them several times."""
+    path = work_dir(spark, "article_tokens")
+    _articles(spark, d).write.parquet(path)
+    return spark.read.schema("id bigint, tokens array<string>").parquet(path)
+
+
 def wiki_article_tokens(spark: SparkSession, d: str) -> DataFrame:
     """One lower-case token list per main-namespace wiki article."""
     return _articles(spark, d)
@@ -665,7 +672,7 @@ def corpus_tfidf(spark: SparkSession, d: str) -> DataFrame:
     from kwaal.operators.corpus import corpus_dictionary as dictionary
     from kwaal.operators.corpus import corpus_tfidf as tfidf
 
-    docs = _articles(spark, d)
+    docs = _saved_articles(spark, d)
     return tfidf(docs, dictionary(docs, 20, 0.1, 100_000))
 
 
@@ -676,6 +683,13 @@ def wiki_to_vectors(spark: SparkSession, d: str) -> DataFrame:
     return train(spark, table(spark, d, "wiki_pages"), model_dir(spark, d))
 
 
+def wiki_to_factorised_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Word vectors of the wiki dump by a solver that never holds the whole model in one place."""
+    from kwaal.operators.corpus import factorised_word_vectors
+
+    return factorised_word_vectors(_saved_articles(spark, d))
+
+
 def score_with_trained_vectors(spark: SparkSession, d: str) -> DataFrame:
     """Stored messages scored with vectors trained on the wiki dump."""
     from kwaal.plans.models import wiki_to_vectors as train
