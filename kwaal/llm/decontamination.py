@@ -30,45 +30,59 @@ BLOCK_BYTES = 8 << 20
 
 
 class ItemIndex:
-    """Signatures and shingles of some benchmark items."""
+    """Signatures and shingles of some benchmark items.
 
-    def __init__(self, ids: list[int], texts: list[str | None], shingle_words: int, containment: float):
-        self.shingle_words, self.containment = shingle_words, containment
+    With ``short_inside`` items of fewer words than a shingle are also looked for
+    inside longer texts, as whole word sequences.
+    """
+
+    def __init__(
+        self, ids: list[int], texts: list[str | None], shingle_words: int, containment: float, short_inside: bool = False
+    ):
+        self.containment = containment
+        items = pa.array(texts, pa.large_string())
+        sizes = {int(n) for found in _words(items) for n in np.bincount(found.rows, minlength=found.n_rows)}
+        short = [n for n in range(1, shingle_words) if n in sizes] if short_inside else []
+        self.lengths = [shingle_words, *short]
         item, shingle = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for first, rows, hashes in _text_shingles(pa.array(texts, pa.large_string()), shingle_words):
+        for first, rows, hashes in _text_shingles(items, [shingle_words]):
             item.append(rows + first)
             shingle.append(hashes)
         pairs = np.unique(np.rec.fromarrays([np.concatenate(item), np.concatenate(shingle)], names="item,shingle"))
         self.ids = np.array(ids)
+        # Shingles stand by item and, within one, by hash, so its signature comes first.
+        self.shingles = np.ascontiguousarray(pairs["shingle"])
         self.sizes = np.bincount(pairs["item"], minlength=len(ids))
-        # Pairs are ordered by hash within an item, so its signature comes first.
-        place = np.arange(len(pairs)) - (np.cumsum(self.sizes) - self.sizes)[pairs["item"]]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        place = np.arange(len(pairs)) - self.starts[pairs["item"]]
         largest = 2 ** np.ceil(np.log2(np.maximum(self.sizes, 1) + 1)) - 1
-        signed = place <= np.floor((1 - containment) * largest + 1e-9)[pairs["item"]]
-        by_hash = np.argsort(pairs["shingle"], kind="stable")
-        self.items, self.shingles = pairs["item"][by_hash], np.ascontiguousarray(pairs["shingle"][by_hash])
-        self.signed = signed[by_hash]
+        signed = np.flatnonzero(place <= np.floor((1 - containment) * largest + 1e-9)[pairs["item"]])
+        signed = signed[np.argsort(self.shingles[signed], kind="stable")]
+        self.signature, self.signed_items = self.shingles[signed], pairs["item"][signed]
         self.bits = np.zeros(1 << 20, bool)
-        self.bits[self.shingles >> np.uint64(44)] = True
+        self.bits[self.signature >> np.uint64(44)] = True
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-        """Row, item and containment of every item that a text contains."""
-        for first, rows, hashes in _text_shingles(texts, self.shingle_words):
-            maybe = self.bits[hashes >> np.uint64(44)]
-            rows, hashes = rows[maybe], hashes[maybe]
-            begin, end = (np.searchsorted(self.shingles, hashes, side) for side in ("left", "right"))
+        """Row, item and containment of every item that a text contains.
+
+        Texts that share a signature hash with an item are candidates; only for
+        these are all of the item's shingles looked up.
+        """
+        for first, rows, hashes in _text_shingles(texts, self.lengths):
+            maybe = np.flatnonzero(self.bits[hashes >> np.uint64(44)])
+            begin, end = (np.searchsorted(self.signature, hashes[maybe], side) for side in ("left", "right"))
             counts = end - begin
-            row = np.repeat(rows, counts)
             at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(begin, counts)
-            # One entry for each row and shingle of an item, whatever its repeats.
-            found = np.unique(row * len(self.shingles) + at)
-            row, at = np.divmod(found, max(1, len(self.shingles)))
-            pair, which = np.unique(row * len(self.ids) + self.items[at], return_inverse=True)
-            candidate = np.bincount(which, weights=self.signed[at], minlength=len(pair)) > 0
-            row, item = np.divmod(pair, max(1, len(self.ids)))
-            share = np.bincount(which, minlength=len(pair)) / np.maximum(self.sizes[item], 1)
-            for i in np.flatnonzero(candidate & (share >= self.containment - 1e-9)):
-                yield first + int(row[i]), int(self.ids[item[i]]), float(share[i])
+            candidates = np.unique(np.repeat(rows[maybe], counts) * len(self.ids) + self.signed_items[at])
+            last, have = -1, hashes[:0]
+            for row, item in zip(*np.divmod(candidates, max(1, len(self.ids))), strict=True):
+                if row != last:
+                    last, have = row, np.sort(hashes[rows == row])
+                wanted = self.shingles[self.starts[item] : self.starts[item] + self.sizes[item]]
+                place = np.minimum(np.searchsorted(have, wanted), len(have) - 1)
+                share = np.count_nonzero(have[place] == wanted) / len(wanted)
+                if share >= self.containment - 1e-9:
+                    yield first + int(row), int(self.ids[item]), float(share)
 
     def holds_none(self, text: Column) -> Column:
         """True for texts without any of the items."""
@@ -82,13 +96,19 @@ class ItemIndex:
         return clean(text)
 
 
-def _text_shingles(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for found in word_arrays.words(pc.utf8_lower(texts)):
-        yield found.first_row, *word_arrays.shingles(found, length)
+def _words(texts: pa.Array) -> Iterator[word_arrays.Words]:
+    return word_arrays.words(pc.utf8_lower(texts))
+
+
+def _text_shingles(texts: pa.Array, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, and rows and hashes of all shingles of these lengths, for a few texts at a time."""
+    for found in _words(texts):
+        rows, hashes = zip(*(word_arrays.shingles(found, n) for n in lengths), strict=True)
+        yield found.first_row, np.concatenate(rows), np.concatenate(hashes)
 
 
 def item_blocks(
-    benchmark: DataFrame, item_column: str, text_column: str, shingle_words: int, containment: float
+    benchmark: DataFrame, item_column: str, text_column: str, shingle_words: int, containment: float, short_inside: bool = False
 ) -> Iterator[ItemIndex]:
     """Indexes over all benchmark items, a bounded number of bytes at a time."""
     items = benchmark.select(F.col(item_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
@@ -97,7 +117,7 @@ def item_blocks(
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().toPandas()
         if len(part):
-            yield ItemIndex(part["id"].tolist(), part["text"].tolist(), shingle_words, containment)
+            yield ItemIndex(part["id"].tolist(), part["text"].tolist(), shingle_words, containment, short_inside)
 
 
 def contained_items(
@@ -114,15 +134,14 @@ def contained_items(
 
     Returns ``doc_id``, ``item_id`` and ``containment``, the share of the item's
     distinct shingles that the document has, for shares of at least
-    ``containment``. Words are runs of letters and digits in lower case. Fewer
-    words than a shingle make one shingle, so a very short item is found only
-    as a whole very short document. Null and wordless texts match nothing;
+    ``containment``. Words are runs of letters and digits in lower case. An item of
+    fewer words than a shingle is found wherever its words stand in a row. Null and wordless texts match nothing;
     repeated documents are reported again. Item ids are integers.
     """
     schema = "doc_id long, item_id long, containment double"
     out = documents.sparkSession.createDataFrame([], schema)
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column))
-    for index in item_blocks(benchmark, item_column, item_text_column, shingle_words, containment):
+    for index in item_blocks(benchmark, item_column, item_text_column, shingle_words, containment, short_inside=True):
 
         def find(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -144,7 +163,11 @@ def without_benchmark_items(
     shingle_words: int = SHINGLE_WORDS,
     containment: float = CONTAINMENT,
 ) -> DataFrame:
-    """Documents that contain no benchmark item, with all their columns as they are."""
+    """Documents that contain no benchmark item, with all their columns as they are.
+
+    An item of fewer words than a shingle takes only documents that say nothing
+    else: within longer ones, a phrase that short is mostly there by chance.
+    """
     for index in item_blocks(benchmark, item_column, item_text_column, shingle_words, containment):
         documents = documents.where(index.holds_none(F.col(text_column)))
     return documents

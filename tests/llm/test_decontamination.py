@@ -29,12 +29,15 @@ def _tables(spark):
     )
 
 
-def _plain(docs, items):
+def _plain(docs, items, short_inside):
     out = []
     for d in docs.collect():
-        have = _shingles(d["text"])
         for i in items.where("item_id is not null").collect():
             want = _shingles(i["text"])
+            if short_inside and want and len(min(want)) < 5:
+                have = _shingles(d["text"], len(min(want)))
+            else:
+                have = _shingles(d["text"])
             if want and len(want & have) / len(want) >= 0.8 - 1e-9:
                 out.append((d["doc_id"], i["item_id"], round(len(want & have) / len(want), 9)))
     return sorted(out)
@@ -42,7 +45,8 @@ def _plain(docs, items):
 
 def test_same_matches_as_brute_force_in_one_and_in_many_blocks(spark, monkeypatch):
     docs, items = _tables(spark)
-    want = _plain(docs, items)
+    want = _plain(docs, items, short_inside=True)
+    gone = {d for d, _, _ in _plain(docs, items, short_inside=False)}
     assert len({d for d, _, _ in want}) > 30
     for size in (dc.BLOCK_BYTES, 1500):
         monkeypatch.setattr(dc, "BLOCK_BYTES", size)
@@ -50,8 +54,7 @@ def test_same_matches_as_brute_force_in_one_and_in_many_blocks(spark, monkeypatc
         assert sorted((r[0], r[1], round(r[2], 9)) for r in found) == want
         clean = dc.without_benchmark_items(docs, items)
         assert clean.columns == docs.columns
-        hit = {d for d, _, _ in want}
-        assert sorted(r["doc_id"] for r in clean.collect()) == sorted(r["doc_id"] for r in docs.collect() if r["doc_id"] not in hit)
+        assert sorted(r["doc_id"] for r in clean.collect()) == sorted(r["doc_id"] for r in docs.collect() if r["doc_id"] not in gone)
 
 
 def test_empty_tables(spark):
@@ -59,3 +62,12 @@ def test_empty_tables(spark):
     assert dc.contained_items(docs.limit(0), items).collect() == []
     assert dc.contained_items(docs, items.limit(0)).collect() == []
     assert dc.without_benchmark_items(docs, items.limit(0)).count() == docs.count()
+
+
+def test_candidates_come_from_signatures():
+    item = " ".join(f"w{i}" for i in range(70))
+    index = dc.ItemIndex([1], [item], 5, 0.8)
+    assert len(index.signature) < len(index.shingles) / 2
+    assert [m[:2] for m in index.matches(dc.pa.array([item, "x " * 9]))] == [(0, 1)]
+    index.signature = index.signature[:0]  # without them nothing is looked up
+    assert list(index.matches(dc.pa.array([item]))) == []
