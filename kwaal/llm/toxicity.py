@@ -13,7 +13,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,9 @@ BUCKETS = 1 << 22
 # Word beginnings, in bytes of UTF-8: compounds share them with their stems.
 STEMS = (4, 5, 6, 7, 8)
 
+# Texts are read so many bytes at a time; each byte takes about a hundred while features are made.
+GROUP_BYTES = 1 << 19
+
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.0
 EPOCHS = 6
 # The model is fitted on at most so many labelled texts, chosen by the hash of
@@ -38,7 +40,7 @@ MIN_TEXTS = 3
 
 def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First row, number of rows, then the row and bucket of every feature, repeats included."""
-    for w in word_arrays.words(pc.utf8_lower(texts), stems=STEMS):
+    for w in word_arrays.words(pc.utf8_lower(texts), stems=STEMS, group_bytes=GROUP_BYTES):
         rows, word = w.rows, w.hashes[0]
         found = [(rows, h) for h in w.hashes]
         for gap in (1, 2):
@@ -70,22 +72,28 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, size: int) -> tuple
     return all_weights[:size], float(all_weights[size])
 
 
-def _learn(part: pd.DataFrame) -> pd.DataFrame:
-    part = part.sort_values(["id", "toxic"])
-    examples, texts = [], np.zeros(BUCKETS, np.int32)
-    for _, n_rows, rows, buckets in features(pa.array(part["text"], pa.large_string())):
-        pairs = word_arrays.distinct(rows * BUCKETS + buckets)
-        found = (pairs % BUCKETS).astype(np.int32)
-        np.add.at(texts, found, 1)
-        examples += np.split(found, np.searchsorted(pairs, np.arange(1, n_rows) * BUCKETS))
-    # Learn on the common buckets only, numbered anew so that the arrays are small.
+def _learn(part: pa.Table) -> pa.Table:
+    part = part.sort_by("id")
+    text, texts = part["text"].combine_chunks(), np.zeros(BUCKETS, np.int32)
+
+    def distinct() -> Iterator[tuple[int, np.ndarray]]:
+        for _, n_rows, rows, buckets in features(text):
+            yield n_rows, word_arrays.distinct(rows * BUCKETS + buckets)
+
+    for _, pairs in distinct():
+        np.add.at(texts, pairs % BUCKETS, 1)
+    # Learn on the common buckets only, numbered anew so that the arrays are small. Features are
+    # worked out a second time for this, as those of all texts take far more memory than these.
     common = np.flatnonzero(texts >= MIN_TEXTS)
     number = np.full(BUCKETS, -1, np.int32)
     number[common] = np.arange(len(common))
-    examples = [numbers[numbers >= 0] for numbers in (number[x] for x in examples)]
-    weights, intercept = fit_ftrl(examples, part["toxic"].to_numpy(np.float64), len(common))
+    examples = []
+    for n_rows, pairs in distinct():
+        pairs = pairs[number[pairs % BUCKETS] >= 0]
+        examples += np.split(number[pairs % BUCKETS], np.searchsorted(pairs, np.arange(1, n_rows) * BUCKETS))
+    weights, intercept = fit_ftrl(examples, part["toxic"].to_numpy().astype(np.float64), len(common))
     at = np.flatnonzero(weights)
-    return pd.DataFrame({"bucket": np.append(common[at], -1), "weight": np.append(weights[at], intercept)})
+    return pa.table({"bucket": np.append(common[at], -1), "weight": np.append(weights[at], intercept)})
 
 
 class ToxicityModel:
@@ -149,7 +157,7 @@ def train_toxicity(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
     parts = examples.withColumn("learner", F.pmod(F.xxhash64("id"), F.lit(learners)))
-    learned = parts.groupBy("learner").applyInPandas(_learn, "bucket long, weight double")
+    learned = parts.groupBy("learner").applyInArrow(_learn, "bucket long, weight double")
     found = learned.groupBy("bucket").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).toPandas()
     if found.empty:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)

@@ -76,11 +76,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def row_groups(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about GROUP_BYTES each; a longer row stands alone."""
+def row_groups(bounds: np.ndarray, size: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes each; a longer row stands alone."""
     first, n = 0, len(bounds) - 1
     while first < n:
-        last = int(np.searchsorted(bounds, bounds[first] + GROUP_BYTES, "right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
         last = min(max(last, first + 1), n)
         yield first, last
         first = last
@@ -105,14 +105,16 @@ def _hash_piece(data: np.ndarray, row_starts: np.ndarray, letters: np.ndarray, s
     return start, np.stack(hashes)
 
 
-def words(column: pa.Array, letters: np.ndarray = LETTERS, stems: tuple[int, ...] = ()) -> Iterator[Words]:
-    """Hashed words of whole texts, a bounded group of rows at a time.
+def words(
+    column: pa.Array, letters: np.ndarray = LETTERS, stems: tuple[int, ...] = (), group_bytes: int = GROUP_BYTES
+) -> Iterator[Words]:
+    """Hashed words of whole texts, a bounded group of rows at a time (``group_bytes``, at most GROUP_BYTES).
 
     ASCII letters are hashed in lower case. A text longer than a group is read
     in pieces that end between words.
     """
     data, bounds = text_buffer(column)
-    for first, last in row_groups(bounds):
+    for first, last in row_groups(bounds, group_bytes):
         part = data[bounds[first] : bounds[last]]
         starts = bounds[first : last + 1] - bounds[first]
         if len(part) <= GROUP_BYTES:
