@@ -1,4 +1,4 @@
-"""Topic reports applied to authors and to the vocabulary."""
+"""Topic reports applied to authors, to cases of illness, to changes of the reports and to the vocabulary."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwaal.operators.reports import WORDVEC, active_reports
-from kwaal.operators.scoring import cosines, load_topic_snapshot, score_messages, usable_vectors, vocabulary_filter
+from kwaal.operators.scoring import TopicSnapshot, cosines, load_topic_snapshot, score_messages, usable_vectors, vocabulary_filter
+from kwaal.operators.store import utc_day
 
 # Means and cosines this close count as equal.
 TIE = 1e-9
@@ -46,6 +47,69 @@ def author_topic_groups(msgs: DataFrame, reports: DataFrame, vectors: DataFrame)
     )
 
 
+def _hits(msgs: DataFrame, topics: TopicSnapshot, vectors: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """``keys`` and ``name`` of every message that scores at least ``threshold`` for a report."""
+    if not topics.reports:
+        return msgs.select(*keys, F.lit("").alias("name")).limit(0)
+    names = F.create_map(*(F.lit(x) for r in topics.reports for x in (r.report_id, r.name)))
+    scores = score_messages(msgs, topics, vectors, keys).where(F.col("score") >= threshold)
+    return scores.select(*keys, names[F.col("report_id")].alias("name"))
+
+
+def topic_episodes(
+    msgs: DataFrame, reports: DataFrame, vectors: DataFrame, report: str, threshold: float = 0.5, gap_days: int = 7
+) -> DataFrame:
+    """Each author's posts about a topic, joined to episodes: author, first_post, last_post, posts.
+
+    A post that comes more than ``gap_days`` times 24 hours after the author's
+    last one begins a new episode. ``msgs`` has ``_id``, ``author``, ``type``,
+    ``date`` and ``message_words``; undated ones are left out. Posts of one day
+    always belong together and are counted before the sorting, so an author has
+    a row for each day, however much they post.
+    """
+    topics = load_topic_snapshot(reports.where(F.col("name") == report), vectors)
+    ill = _hits(msgs.where("date IS NOT NULL"), topics, vectors, ["_id", "author", "date"], threshold)
+    days = ill.groupBy("author", utc_day(F.col("date")).alias("day")).agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.count("*").alias("posts")
+    )
+    in_order = Window.partitionBy("author").orderBy("day")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.coalesce(pause > gap_days * 86_400_000_000, F.lit(True)).cast("int")
+    numbered = days.withColumn("begins", begins).withColumn("episode", F.sum("begins").over(in_order))
+    return numbered.groupBy("author", "episode").agg(
+        F.min("first").alias("first_post"), F.max("last").alias("last_post"), F.sum("posts").alias("posts")
+    ).drop("episode")
+
+
+def report_change_impact(
+    msgs: DataFrame, old: DataFrame, new: DataFrame, vectors: DataFrame, threshold: float = 0.5
+) -> DataFrame:
+    """What changed report definitions would do to the hits of stored messages, without storing anything.
+
+    Per name of a report that is usable in the ``old`` or ``new`` definitions:
+    hits_before, hits_after (null where it isn't usable), and the messages
+    gained and lost. ``msgs`` has ``_id``, ``type`` and ``message_words``.
+    Reports that aren't usable are named in the log with their unknown seeds.
+    """
+    topics = [load_topic_snapshot(reports, vectors) for reports in (old, new)]
+    before, after = (_hits(msgs, t, vectors, ["_id"], threshold) for t in topics)
+    sides = before.withColumn("side", F.lit(1)).union(after.withColumn("side", F.lit(2)))
+    # 1: only before, 2: only after, 3: both
+    messages = sides.groupBy("name", "_id").agg(F.bit_or("side").alias("sides"))
+    counts = messages.groupBy("name").agg(*(F.count_if(F.col("sides") == n).alias(f"n{n}") for n in (1, 2, 3)))
+    usable = [{r.name for r in t.reports} for t in topics]
+    rows = [(name, name in usable[0], name in usable[1]) for name in sorted(usable[0] | usable[1])]
+    names = msgs.sparkSession.createDataFrame(rows, "name string, before boolean, after boolean")
+    told = names.join(counts, "name", "left").na.fill(0, ["n1", "n2", "n3"])
+    return told.select(
+        "name",
+        F.when(F.col("before"), F.col("n1") + F.col("n3")).alias("hits_before"),
+        F.when(F.col("after"), F.col("n2") + F.col("n3")).alias("hits_after"),
+        F.col("n2").alias("gained"),
+        F.col("n1").alias("lost"),
+    )
+
+
 def suggest_seed_words(reports: DataFrame, vectors: DataFrame, msgs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` words closest to each usable report's seeds: name, rank, word, cosine, messages.
 
