@@ -169,7 +169,7 @@ class Shard(NamedTuple):
         arrays = [
             *(a.reshape(-1) for a in (*self.words.arrays, *self.starts.arrays)),
             self.counts, self.back_off, self.successors, self.shares, np.array([self.word_bits, *low[0], *low[1]]),
-        ]
+        ]
         columns = [pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), pa.array(a)) for a in arrays]
         table = pa.table(columns, [str(i) for i in range(len(columns))])
         storage, place = fs.FileSystem.from_uri(path)

@@ -25,7 +25,7 @@ KINDS = (*BASE_KINDS, "login", "account")
 ACCOUNT_CUES = (
     "account", "acct", "api key", "api_key", "apikey", "iban", "passport", "password",
     "secret", "ssn", "token", "user id", "user_id", "username",
-)
+)
 # After these a colon or equals sign is enough: names and secrets may have no digits.
 NAMED_CUES = frozenset(["password", "secret", "username"])
 

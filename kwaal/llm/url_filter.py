@@ -31,7 +31,7 @@ RULES = (
 UNWANTED_HOST_WORDS = (
     "ads", "banner", "bet", "bets", "bonus", "casino", "cheap", "click", "free", "loan",
     "loans", "pills", "poker", "promo", "spam", "tracker", "track", "win", "xxx",
-)
+)
 
 # The trees are fitted on at most so many URLs of each label, chosen by hash.
 MAX_EXAMPLES = 10_000

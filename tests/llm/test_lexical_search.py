@@ -43,7 +43,10 @@ def _plain(docs, items, k=10):
 def rows():
     rng = random.Random(5)
     words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(4000)] + ["É", "é", "ÀB", "x_y", "a-b", "it's", " "]
-    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+
+    def text(n):
+        return " ".join(rng.choice(words) for _ in range(n))
+
     docs = [(i, text(rng.choice([0, 1, 5, 40, 200]))) for i in range(400)]
     docs += [(1000 + i, docs[7][1] or "w1") for i in range(60)] + [(5, "w1 w2"), (None, "w3 W3"), (2000, None), (2001, "w1 " * 300_000)]
     items = [(i, text(rng.choice([1, 8, 30]))) for i in range(40)] + [(40, None), (41, ""), (42, "only-here?"), (3, "w9 w9")]
