@@ -17,7 +17,7 @@ from kwaal.sources.files import read_text_lines, write_text_files
     "line,one",
     [('{"a":1}', True), ('{"a":1}\t', True), (' {"a":{}}\r', True), ("{}", True), ('{"a":1}{"b":2}', False),
      ('{"a":1} junk}', False), ('{"a":', False), ("", False), ("[1]", False), ("3", False), (None, False)],
-)
+)
 def test_one_json_object(spark, line, one):
     df = spark.createDataFrame([(line,)], "line string")
     assert bool(df.select(is_json_object(F.col("line"))).first()[0]) is one

@@ -54,7 +54,10 @@ def test_seed_suggestions(tables):
 
 def test_posts_within_a_week_are_one_episode(spark, tables):
     reports, vectors, _ = tables
-    day = lambda d, h=0, s=0: dt.datetime(2017, 1, d, h, 0, s)
+
+    def day(d, h=0, s=0):
+        return dt.datetime(2017, 1, d, h, 0, s)
+
     posts = [("ann", day(1), "up"), ("ann", day(1, 23), "up"), ("ann", day(8, 23), "up"), ("ann", day(15, 23, 1), "up")]
     posts += [("ann", day(10), "right"), ("ann", None, "up"), ("bob", day(3), "high"), ("bob", day(3), "high"), (None, day(4), "up")]
     rows = [(i, author, "post", date, [word]) for i, (author, date, word) in enumerate(posts)]
