@@ -2,14 +2,16 @@
 
 Every source's documents stand in a shuffled queue. A document's virtual finish
 time is the number of its source's words up to its end, divided by the source's
-target; a source that is to give more than it has starts its queue again.
-Taking documents in the order of their finish times keeps all sources at their
-shares all along, and the budget is spent when the time reaches 1.
+target; a source that is to give more than it has starts its queue again. All
+documents are then sorted by finish time, whatever their source, and taken until
+the budget of the whole mix is spent. This keeps all sources at their shares all
+along, and leaves each within about a document of its target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
-# A source's queue is cut into so many runs, so that a large source is summed
-# up by many tasks and no task holds a whole queue.
-RUNS = 4096
+# Queues and the sorted mix are summed up in pieces of about this many rows, so
+# that no task holds a whole queue and pieces stay alike as the corpus grows.
+PIECE_ROWS = 1 << 17
 
 
 def _queue(source: Column) -> Column:
@@ -64,6 +66,57 @@ def source_targets(
     )
 
 
+def _with_ends(rows: DataFrame, runs: DataFrame, *ties: Column) -> DataFrame:
+    """``rows`` (``queue``, ``run``, ``key``, ``size``) with the words of their queue up to their end."""
+    queue = (
+        Window.partitionBy("queue", "run")
+        .orderBy("key", "size", *ties)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return rows.join(runs, ["queue", "run"]).withColumn("end", F.col("before_run") + F.sum("size").over(queue))
+
+
+def _finish(copy: Column | int) -> Column:
+    """Virtual time at which a copy ends: the first copy is 0, the next one a whole queue later."""
+    return F.try_divide(F.col("end") + copy * F.col("source_size"), "target")
+
+
+class Cut(NamedTuple):
+    """The last copy that the budget reaches, and how many of its words fit in."""
+
+    time: float
+    key: int
+    queue: str
+    words: int
+
+    def words_taken(self, copy: Column | int) -> Column:
+        """Words that the mix takes from a copy of each row."""
+        place = F.struct(_finish(copy).alias("time"), "key", "queue")
+        last = F.struct(F.lit(self.time).alias("time"), F.lit(self.key).alias("key"), F.lit(self.queue).alias("queue"))
+        return F.when(place < last, F.col("size")).when(place == last, F.lit(self.words)).otherwise(0).cast("long")
+
+
+def _find_cut(ended: DataFrame, budget: int, max_repeats: int, pieces: int) -> Cut:
+    """Sort all copies by finish time and sum up their words until ``budget`` is spent."""
+    copies = (
+        ended.where("size > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+        .select(_finish(F.col("copy")).alias("time"), "key", "queue", "size")
+    )
+    order = ["time", "key", "queue"]
+    # Pieces are ranges of the sorted order; they are numbered as they are written, once.
+    ranged = copies.repartitionByRange(pieces, *order).withColumn("piece", F.spark_partition_id())
+    ranged = written(ranged, "finish_times")
+    up_to = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces_summed = ranged.groupBy("piece").agg(F.sum("size").alias("words")).withColumn("total", F.sum("words").over(up_to))
+    piece = pieces_summed.where(F.col("total") >= budget).orderBy("piece").first()
+    left = budget - (piece["total"] - piece["words"])
+    within = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.where(F.col("piece") == piece["piece"]).withColumn("total", F.sum("size").over(within))
+    last = summed.where(F.col("total") >= left).orderBy(*order).first()
+    return Cut(last["time"], last["key"], last["queue"], left - (last["total"] - last["size"]))
+
+
 def mix_sources(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -77,73 +130,68 @@ def mix_sources(
 
     Returns a row for every input row: ``doc`` (all its columns as a struct),
     ``size`` (words), ``source_size``, ``target``, ``taken`` (words the mix
-    takes, repeats counted) and ``finish``, the virtual time at which its first
-    copy ends. Each source gives its target to the word: whole rounds of its
-    queue, then the documents up to the target, the last one in part.
+    takes, repeats counted), ``copies`` (the words taken from each copy) and
+    ``finishes``, the virtual times at which the copies end. The mix has
+    ``budget_share`` times the words of all documents, to the word: the last
+    copy is taken in part.
 
     The shuffle goes by a hash of the id and text, so reruns agree. Null ids,
     texts and sources are ordinary values; a source without words has target 0.
     """
-    size = word_count(F.col(text_column))
-    key = F.xxhash64(id_column, text_column)
-    run = F.pmod(F.shiftright(key, 16), F.lit(RUNS)).cast("int")
-    loads = written(
-        documents.groupBy(F.col(source_column).alias("source"), run.alias("run")).agg(F.sum(size).alias("words")),
-        "source_runs",
+    # Queues are ordered and cut on these few numbers; texts are joined once, afterwards.
+    numbers = (
+        _queue(F.col(source_column)).alias("queue"),
+        F.xxhash64(id_column, text_column).alias("key"),
+        word_count(F.col(text_column)).alias("size"),
     )
+    sized = written(documents.select(F.col(source_column).alias("source"), *numbers), "document_sizes")
+    rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    pieces = 1 + rows // PIECE_ROWS
+    # Runs are ranges of the key, so that the order is the same for any number of them.
+    run = F.least(F.floor((F.col("key") / 2.0**64 + 0.5) * pieces), F.lit(pieces - 1)).alias("run")
+    loads = written(sized.groupBy("source", "queue", run).agg(F.sum("size").alias("words")), "source_runs")
     targets = source_targets(
         loads.groupBy("source").agg(F.sum("words").alias("source_size")), weights, budget_share, max_repeats
     )
-    earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = loads.withColumn("before_run", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    plan = runs.join(targets, runs["source"].eqNullSafe(targets["source"])).select(
-        _queue(runs["source"]).alias("queue"), "run", "before_run", "source_size", "target"
-    )
-    rows = documents.select(
-        F.struct("*").alias("doc"),
-        size.alias("size"),
-        key.alias("key"),
-        _queue(F.col(source_column)).alias("queue"),
-        run.alias("run"),
-    )
-    queued = rows.join(plan, ["queue", "run"])
-    queue = (
-        Window.partitionBy("queue", "run")
-        .orderBy("key", F.col("doc").getField(id_column), "size")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    end = F.col("before_run") + F.sum("size").over(queue)
-    # A source without words has target 0, and so takes nothing.
-    whole = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
-    rest = F.floor(F.col("target")) - whole * F.col("source_size")
-    part = F.least(F.col("size"), F.greatest(F.lit(0), rest - (F.col("end") - F.col("size"))))
-    return queued.withColumn("end", end).select(
+    earlier = Window.partitionBy("queue").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    before = loads.select("queue", "run", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before_run"))
+    targets = targets.select(_queue(F.col("source")).alias("queue"), "source_size", "target")
+    runs = written(before.join(targets, "queue"), "queue_runs")
+
+    budget = int(min(budget_share, max_repeats) * words)
+    cut = Cut(0.0, 0, "", 0)
+    if budget:
+        cut = _find_cut(_with_ends(sized.select("*", run), runs), budget, max_repeats, pieces)
+    queued = documents.select(F.struct("*").alias("doc"), *numbers).select("*", run)
+    ended = _with_ends(queued, runs, F.col("doc").getField(id_column))
+    copies = F.array(*(F.when(F.col("size") > 0, cut.words_taken(i)).otherwise(0) for i in range(max_repeats)))
+    return ended.select(
         "doc",
         "size",
         "source_size",
         "target",
-        (whole * F.col("size") + part).cast("long").alias("taken"),
-        F.try_divide("end", "target").alias("finish"),
+        F.aggregate(copies, F.lit(0).cast("long"), lambda total, n: total + n).alias("taken"),
+        copies.alias("copies"),
+        F.array(*map(_finish, range(max_repeats))).alias("finishes"),
     )
 
 
 def taken_documents(documents: DataFrame, text_column: str = "text", **settings) -> DataFrame:
     """The mix itself: a row for every copy taken, in the order of virtual finish times.
 
-    Has the columns of ``documents``; the text of a source's last document ends
-    with the last word taken. ``settings`` are those of ``mix_sources``.
-    Documents without words are not taken.
+    Has the columns of ``documents``; the text of the very last copy ends with
+    the last word that the budget allows. ``settings`` are those of
+    ``mix_sources``. Documents without words are not taken.
     """
     mixed = mix_sources(documents, text_column=text_column, **settings).where("taken > 0")
-    copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-    words = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int")
-    time = F.col("finish") + F.col("copy") * F.col("source_size") / F.col("target")
+    copies = mixed.select("doc", "size", F.explode(F.arrays_zip("copies", "finishes")).alias("copy")).where("copy.copies > 0")
+    words = F.col("copy.copies").cast("int")
     text = F.col("doc").getField(text_column)
-    # Cut behind the last word taken; most copies are whole.
+    # Cut behind the last word taken; all copies but one are whole.
     cut = F.when(words == F.col("size"), text).otherwise(
         F.array_join(F.slice(F.regexp_extract_all(text, F.lit("[\\x20\\x09-\\x0D]*" + WORD), F.lit(0)), F.lit(1), words), "")
     )
-    ordered = copies.withColumn("time", time).withColumn("cut", cut).orderBy("time", F.xxhash64(text), "copy")
+    ordered = copies.withColumn("cut", cut).orderBy("copy.finishes", F.xxhash64(text))
     return ordered.select(*(F.col("cut").alias(c) if c == text_column else F.col("doc").getField(c).alias(c) for c in documents.columns))
 
 

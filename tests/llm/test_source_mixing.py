@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from kwaal.llm import source_mixing
 from kwaal.llm.source_mixing import mix_sources, source_mix_report, taken_documents
 
 SCHEMA = "doc_id long, text string, source string, size string, queue string, run int"
@@ -28,7 +30,38 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_targets_are_met_to_the_word(docs):
+def _fair_order(rows):
+    """Sources' words when copies are taken one after the other by finish time, until the budget is spent."""
+    queues = {}
+    for r in sorted(rows, key=lambda r: (r["key"], r["size"])):
+        if r["size"]:
+            queues.setdefault(r["source"], []).append(r)
+    copies = []
+    for source, queue in queues.items():
+        end = 0
+        for copy in range(2):
+            for r in queue:
+                end += r["size"]
+                copies.append((end / r["target"], r["key"], "" if source is None else "=" + source, source, r["size"]))
+    left, taken = int(1.5 * sum(r["size"] for r in rows)), {}
+    for *_, source, size in sorted(copies, key=lambda c: c[:3]):
+        taken[source] = taken.get(source, 0) + min(size, left)
+        left -= min(size, left)
+    return taken
+
+
+@pytest.mark.parametrize("piece_rows", [source_mixing.PIECE_ROWS, 50])
+def test_documents_are_taken_by_finish_time_until_the_budget_is_spent(docs, monkeypatch, piece_rows):
+    monkeypatch.setattr(source_mixing, "PIECE_ROWS", piece_rows)
+    key = F.xxhash64("doc.doc_id", "doc.text").alias("key")
+    rows = mix_sources(docs).select("doc.source", key, "size", "target", "taken").collect()
+    got = {}
+    for r in rows:
+        got[r["source"]] = got.get(r["source"], 0) + r["taken"]
+    assert {s: n for s, n in got.items() if n} == _fair_order(rows)
+
+
+def test_sources_come_within_a_document_of_their_targets(docs):
     rows = mix_sources(docs).select("doc.source", "size", "source_size", "target", "taken").collect()
     assert len(rows) == docs.count()
     sizes, taken = {}, {}
@@ -39,7 +72,8 @@ def test_targets_are_met_to_the_word(docs):
     want = _targets(sizes)
     for r in rows:
         assert r["target"] == pytest.approx(want[r["source"]]) and r["source_size"] == sizes[r["source"]]
-    assert taken == {s: int(t + 1e-6) for s, t in want.items()}
+    assert sum(taken.values()) == int(1.5 * sum(sizes.values()))
+    assert all(abs(taken[s] - t) <= 23 for s, t in want.items())  # the longest document has 23 words
 
 
 def test_reruns_agree_however_rows_are_spread(docs):
