@@ -11,6 +11,7 @@ along, and leaves each within about a document of its target.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +23,9 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
-# Queues and the sorted mix are summed up in pieces of about this many rows, so
-# that no task holds a whole queue and pieces stay alike as the corpus grows.
-PIECE_ROWS = 1 << 17
+# A queue is summed up in runs of at most about this many rows, so that no task
+# holds a whole queue and runs stay alike as the corpus grows.
+RUN_ROWS = 1 << 14
 
 
 def _queue(source: Column) -> Column:
@@ -66,11 +67,16 @@ def source_targets(
     )
 
 
-def _with_ends(rows: DataFrame, runs: DataFrame, *ties: Column) -> DataFrame:
+def _run(key: Column, runs: int) -> Column:
+    """Runs are ranges of the key, so that the order is the same for any number of them."""
+    return F.least(F.floor((key / 2.0**64 + 0.5) * runs), F.lit(runs - 1))
+
+
+def _with_ends(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """``rows`` (``queue``, ``run``, ``key``, ``size``) with the words of their queue up to their end."""
     queue = (
         Window.partitionBy("queue", "run")
-        .orderBy("key", "size", *ties)
+        .orderBy("key", "size")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return rows.join(runs, ["queue", "run"]).withColumn("end", F.col("before_run") + F.sum("size").over(queue))
@@ -96,7 +102,7 @@ class Cut(NamedTuple):
         return F.when(place < last, F.col("size")).when(place == last, F.lit(self.words)).otherwise(0).cast("long")
 
 
-def _find_cut(ended: DataFrame, budget: int, max_repeats: int, pieces: int) -> Cut:
+def _find_cut(ended: DataFrame, budget: int, max_repeats: int, rows: int) -> Cut:
     """Sort all copies by finish time and sum up their words until ``budget`` is spent."""
     copies = (
         ended.where("size > 0")
@@ -104,7 +110,9 @@ def _find_cut(ended: DataFrame, budget: int, max_repeats: int, pieces: int) -> C
         .select(_finish(F.col("copy")).alias("time"), "key", "queue", "size")
     )
     order = ["time", "key", "queue"]
-    # Pieces are ranges of the sorted order; they are numbered as they are written, once.
+    # Pieces are ranges of the sorted order, numbered as they are written. Both their number and
+    # their size grow with the root of the rows: 100 billion documents make 20,000 pieces.
+    pieces = 1 + isqrt(rows) // 16
     ranged = copies.repartitionByRange(pieces, *order).withColumn("piece", F.spark_partition_id())
     ranged = written(ranged, "finish_times")
     up_to = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -125,10 +133,11 @@ def mix_sources(
     weights: Sequence[float] = WEIGHTS,
     budget_share: float = BUDGET_SHARE,
     max_repeats: int = MAX_REPEATS,
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
     """How much of every document the mix takes.
 
-    Returns a row for every input row: ``doc`` (all its columns as a struct),
+    Returns a row for every input row: ``doc`` (its columns ``keep`` as a struct),
     ``size`` (words), ``source_size``, ``target``, ``taken`` (words the mix
     takes, repeats counted), ``copies`` (the words taken from each copy) and
     ``finishes``, the virtual times at which the copies end. The mix has
@@ -138,18 +147,16 @@ def mix_sources(
     The shuffle goes by a hash of the id and text, so reruns agree. Null ids,
     texts and sources are ordinary values; a source without words has target 0.
     """
-    # Queues are ordered and cut on these few numbers; texts are joined once, afterwards.
-    numbers = (
-        _queue(F.col(source_column)).alias("queue"),
-        F.xxhash64(id_column, text_column).alias("key"),
-        word_count(F.col(text_column)).alias("size"),
+    key, size = F.xxhash64(id_column, text_column), word_count(F.col(text_column))
+    queue = _queue(F.col(source_column)).alias("queue")
+    # Queues are ordered and cut on these few numbers; the texts join in afterwards.
+    sized = written(
+        documents.select(F.col(source_column).alias("source"), queue, key.alias("key"), size.alias("size")), "document_sizes"
     )
-    sized = written(documents.select(F.col(source_column).alias("source"), *numbers), "document_sizes")
     rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    pieces = 1 + rows // PIECE_ROWS
-    # Runs are ranges of the key, so that the order is the same for any number of them.
-    run = F.least(F.floor((F.col("key") / 2.0**64 + 0.5) * pieces), F.lit(pieces - 1)).alias("run")
-    loads = written(sized.groupBy("source", "queue", run).agg(F.sum("size").alias("words")), "source_runs")
+    n_runs = 1 + rows // RUN_ROWS
+    sized = sized.withColumn("run", _run(F.col("key"), n_runs))
+    loads = written(sized.groupBy("source", "queue", "run").agg(F.sum("size").alias("words")), "source_runs")
     targets = source_targets(
         loads.groupBy("source").agg(F.sum("words").alias("source_size")), weights, budget_share, max_repeats
     )
@@ -161,9 +168,11 @@ def mix_sources(
     budget = int(min(budget_share, max_repeats) * words)
     cut = Cut(0.0, 0, "", 0)
     if budget:
-        cut = _find_cut(_with_ends(sized.select("*", run), runs), budget, max_repeats, pieces)
-    queued = documents.select(F.struct("*").alias("doc"), *numbers).select("*", run)
-    ended = _with_ends(queued, runs, F.col("doc").getField(id_column))
+        cut = _find_cut(_with_ends(sized, runs), budget, max_repeats, rows)
+    queued = documents.select(
+        F.struct(*keep).alias("doc"), queue, key.alias("key"), size.alias("size"), _run(key, n_runs).alias("run")
+    )
+    ended = _with_ends(queued, runs)
     copies = F.array(*(F.when(F.col("size") > 0, cut.words_taken(i)).otherwise(0) for i in range(max_repeats)))
     return ended.select(
         "doc",
@@ -197,4 +206,4 @@ def taken_documents(documents: DataFrame, text_column: str = "text", **settings)
 
 def source_mix_report(documents: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
-    return mix_sources(documents).select("doc.doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(documents, keep=["doc_id"]).select("doc.doc_id", "size", "source_size", "target", "taken")

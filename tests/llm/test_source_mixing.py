@@ -50,9 +50,9 @@ def _fair_order(rows):
     return taken
 
 
-@pytest.mark.parametrize("piece_rows", [source_mixing.PIECE_ROWS, 50])
-def test_documents_are_taken_by_finish_time_until_the_budget_is_spent(docs, monkeypatch, piece_rows):
-    monkeypatch.setattr(source_mixing, "PIECE_ROWS", piece_rows)
+@pytest.mark.parametrize("run_rows", [source_mixing.RUN_ROWS, 50])
+def test_documents_are_taken_by_finish_time_until_the_budget_is_spent(docs, monkeypatch, run_rows):
+    monkeypatch.setattr(source_mixing, "RUN_ROWS", run_rows)
     key = F.xxhash64("doc.doc_id", "doc.text").alias("key")
     rows = mix_sources(docs).select("doc.source", key, "size", "target", "taken").collect()
     got = {}
