@@ -1,8 +1,8 @@
 """Allow or block URLs by rules, and by gradient-boosted trees where no rule fits.
 
-The trees see lexical features only: lengths, depth, digit share, character
-entropy, parameter counts, hyphens, and how often labelled URLs with the same
-host suffix were blocked.
+The trees learn from the URLs that rules judge. They see lexical features only:
+lengths, depth, digit share, character entropy, parameter counts, hyphens, and how
+often other labelled URLs with the same host suffix were blocked.
 """
 
 from __future__ import annotations
@@ -26,12 +26,6 @@ RULES = (
     ("com/fr/", ALLOW),
     ("com/de/", BLOCK),
 )
-# Names of hosts that serve adverts, betting, pills and the like; URLs of such
-# hosts are the examples to block.
-UNWANTED_HOST_WORDS = (
-    "ads", "banner", "bet", "bets", "bonus", "casino", "cheap", "click", "free", "loan",
-    "loans", "pills", "poker", "promo", "spam", "tracker", "track", "win", "xxx",
-)
 
 # The trees are fitted on at most so many URLs of each label, chosen by hash.
 MAX_EXAMPLES = 10_000
@@ -102,15 +96,15 @@ def _suffix(url: Column) -> Column:
     return F.substring_index(url_host(F.coalesce(url, F.lit(""))), ".", -2)
 
 
-def examples_by_host_words(urls: DataFrame, url_column: str, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Labelled URLs: ``label`` 1 for hosts that have one of ``words`` between dots and hyphens."""
-    names = F.split(url_host(F.col(url_column)), "[.-]")
-    label = F.arrays_overlap(names, F.array(*map(F.lit, words))).cast("double")
-    return urls.where(F.col(url_column).contains("://")).select(F.col(url_column).alias("url"), label.alias("label"))
+def examples_by_rules(urls: DataFrame, url_column: str, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+    """Labelled URLs: ``label`` is 1 where a rule blocks the URL, 0 where one allows it."""
+    url = F.col(url_column)
+    verdict = longest_rule(url_host(url), url_path(url), rules).getField("verdict")
+    return urls.select(url.alias("url"), (verdict == BLOCK).cast("double").alias("label")).dropna()
 
 
 class UrlModel:
-    """Boosted trees and the blocked share of every labelled host suffix."""
+    """Boosted trees, and how many labelled and blocked URLs every host suffix has."""
 
     def __init__(self, trees, assembler: VectorAssembler, suffixes: DataFrame, average: float):
         self.trees, self.assembler, self.suffixes, self.average = trees, assembler, suffixes, average
@@ -124,8 +118,13 @@ class UrlModel:
 
 
 def _with_features(rows: DataFrame, suffixes: DataFrame, average: float) -> DataFrame:
+    """Features of each ``url``; a row with a ``label`` is left out of its own suffix's share."""
     out = rows.withColumn("suffix", _suffix(F.col("url"))).join(suffixes, "suffix", "left")
-    return out.withColumns(lexical_features(F.col("url"))).fillna(average, ["suffix_blocked"])
+    blocked, urls = (F.coalesce(c, F.lit(0)) for c in ("blocked", "urls"))
+    if "label" in rows.columns:
+        blocked, urls = blocked - F.col("label"), urls - 1
+    share = (blocked + PRIOR_URLS * average) / (urls + PRIOR_URLS)
+    return out.withColumns(lexical_features(F.col("url"))).withColumn("suffix_blocked", share)
 
 
 def train_url_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> UrlModel | None:
@@ -147,9 +146,7 @@ def train_url_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Ur
     counted = known.groupBy(_suffix(F.col("url")).alias("suffix")).agg(F.sum("label").alias("blocked"), F.count("*").alias("urls"))
     counted = written(counted, "url_suffixes")
     average, n_suffixes = counted.agg(F.sum("blocked") / F.sum("urls"), F.count("*")).first()
-    share = (F.col("blocked") + PRIOR_URLS * average) / (F.col("urls") + PRIOR_URLS)
-    suffixes = counted.select("suffix", share.alias("suffix_blocked"))
-    suffixes = F.broadcast(suffixes) if n_suffixes <= MAX_SENT_SUFFIXES else suffixes.hint("merge")
+    suffixes = F.broadcast(counted) if n_suffixes <= MAX_SENT_SUFFIXES else counted.hint("merge")
     weight = F.element_at(F.create_map(*(F.lit(x) for y, n in sizes.items() for x in (y, 1.0 / n))), F.col("label"))
     assembler = VectorAssembler(inputCols=[*lexical_features(F.lit("")), "suffix_blocked"], outputCol="features")
     ready = assembler.transform(_with_features(sample, suffixes, average)).withColumn("weight", weight * sum(sizes.values()))
@@ -178,5 +175,5 @@ def judge_urls(
 
 def page_url_verdicts(pages: DataFrame) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``."""
-    model = train_url_model(examples_by_host_words(pages, "url"))
+    model = train_url_model(examples_by_rules(pages, "url"))
     return judge_urls(pages, model).select("page.page_id", "host", "path", "rule", "verdict")
