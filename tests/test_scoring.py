@@ -1,5 +1,6 @@
 """Topic score, sentiment and report checks on small made-up vectors."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,16 @@ def test_fixture_scores_in_place(spark, vectors, reports):
     assert out[5]["scored_words"] == ["griep"]
 
 
+def test_only_some_vectors_of_a_large_batch_are_held_at_a_time(spark, vectors, reports):
+    model = scoring.attach_model(scoring.load_topic_snapshot(reports, vectors), vectors).model
+    _, read = scoring._known_words(_msgs(spark), vectors, 2, ["k"], "message_words", model)
+    batch = pd.DataFrame({"k": range(5_000), "message_words": [["ziek"] * 10, None] * 2_500})
+    pieces = list(read(iter([batch])))
+    assert pd.concat(piece for piece, _, _ in pieces).equals(batch)
+    assert sum(len(known) for _, _, known in pieces) == 25_000
+    assert max(len(known) for _, _, known in pieces) < scoring.PIECE_WORDS + 10
+
+
 @pytest.fixture(params=["mapped", "shuffle"])
 def large_model(request, monkeypatch):
     """Treat any model as too large to broadcast: it lies in many mapped files, or can't be mapped."""
