@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from kwaal.functions.ranking import running_total
 from kwaal.operators import ingest
 from kwaal.operators.bucket_store import BucketStore, change_counts
 from kwaal.plans.imports import QUARANTINE_COLUMNS, Analyses, archive_source, export_source, feed_source, scored_messages
+from kwaal.sources.archive import tagged_tweets
 from kwaal.sources.landing import landed_files, read_landing
 
 FILES = "source_file string, kind string, rows long, rejected long, part string, run int"
@@ -53,6 +55,10 @@ def import_new_files(landing: str, store: BucketStore, analyses: Analyses, secre
         return 0
     paths, part = [f["path"] for f in files if f["kind"]], uuid4().hex
     raw = read_landing(spark, paths, landing) if paths else {}
+    if "archive" in raw:
+        raw["archive"] = tagged_tweets(raw["archive"])
+    # Quarantine, messages and counts all come from one reading of the files.
+    raw = {kind: rows.persist(StorageLevel.MEMORY_AND_DISK) for kind, rows in raw.items()}
     sources = {kind: SOURCES[kind](rows) for kind, rows in raw.items()}
     listed = spark.createDataFrame([(f["source_file"], f["kind"]) for f in files], "source_file string, kind string")
     rows = rejected = spark.createDataFrame([], "source_file string, n long")
@@ -71,6 +77,8 @@ def import_new_files(landing: str, store: BucketStore, analyses: Analyses, secre
     noted = listed.join(rows.withColumnRenamed("n", "rows"), "source_file", "left")
     noted = noted.join(rejected.withColumnRenamed("n", "rejected"), "source_file", "left").na.fill(0, ["rows", "rejected"])
     noted.select("*", F.lit(part).alias("part"), F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{store.root}/imports")
+    for held in raw.values():
+        held.unpersist()
     return len(files)
 
 

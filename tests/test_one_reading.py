@@ -1,5 +1,9 @@
 """Imports read and parse landed files once."""
 
+import gzip
+
+from kwaal.operators.bucket_store import BucketStore
+from kwaal.plans import import_runs, imports
 from kwaal.sources.archive import accepted_tweets
 
 
@@ -8,3 +12,20 @@ def test_a_line_is_parsed_once(spark):
     for rows in accepted_tweets(lines):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(") == 2  # the line, and the user object in it
+
+
+def test_an_import_run_holds_what_it_reads(spark, sf001, tmp_path, monkeypatch):
+    landing, held = tmp_path / "landing", []
+    landing.mkdir()
+    with gzip.open(landing / "t.jsonl.gz", "wt") as f:
+        f.write("{broken")  # deliberately malformed, made up for the test
+
+    def source(rows):
+        held.append(rows.is_cached)
+        return imports.archive_source(rows)
+
+    monkeypatch.setitem(import_runs.SOURCES, "archive", source)
+    analyses = imports.Analyses.load(*(spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("reports", "vectors", "lexicon")))
+    store = BucketStore(spark, str(tmp_path / "store"), buckets=4)
+    assert import_runs.import_new_files(str(landing), store, analyses, "key") == 1 and held == [True]
+    assert [(r["source_file"], r["reason"]) for r in import_runs.rejected_rows(store).collect()] == [("t.jsonl.gz", "invalid_json")]
